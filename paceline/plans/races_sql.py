@@ -197,3 +197,10 @@ MARATHON_RESULTS_VALIDATION_SQL = (
     "no_age, repeated FROM f) "
     "SELECT * FROM h WHERE bad_total OR bad_split OR not_increasing OR no_age OR repeated"
 )
+
+HOME_CITY_HEAVY_HITTERS_SQL = """
+SELECT city, CAST(c AS DOUBLE) / n AS share
+FROM (SELECT city, COUNT(*) AS c FROM marathon_results WHERE city IS NOT NULL GROUP BY city) x,
+     (SELECT COUNT(*) AS n FROM marathon_results) t
+WHERE c >= 0.01 * n
+"""
