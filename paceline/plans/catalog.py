@@ -99,14 +99,14 @@ def parsed_result_pages(pages: DataFrame) -> DataFrame:
     return parsed.join(_chosen(pages, RESULT_KEYS), "page_id", "left_semi")
 
 
-def results_from_parsed(parsed: DataFrame) -> DataFrame:
+def results_from_parsed(parsed: DataFrame, keep=()) -> DataFrame:
     """One row per result element: ids, page_no, pos and the 14 cleaned fields ('' if absent)."""
     usable = parsed.where(F.col("status") != "missing")
     rows = usable.select(
-        "race_id", "event_id", "page_no", F.posexplode("results").alias("_pos", "_fields")
+        *keep, "race_id", "event_id", "page_no", F.posexplode("results").alias("_pos", "_fields")
     )
     return rows.select(
-        "race_id", "event_id",
+        *keep, "race_id", "event_id",
         F.col("page_no").cast("int").alias("page_no"),
         (F.col("_pos") + 1).cast("int").alias("pos"),
         *[clean_text(field_value("_fields", n)).alias(n) for n in RESULT_FIELDS],

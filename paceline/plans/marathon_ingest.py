@@ -117,14 +117,14 @@ def raw_records(pages: DataFrame, chosen_only: bool = True) -> DataFrame:
     return records.join(chosen, "page_id", "left_semi")
 
 
-def name_cells(records: DataFrame, names=RAW_RECORD_CELLS) -> DataFrame:
+def name_cells(records: DataFrame, names=RAW_RECORD_CELLS, keep=()) -> DataFrame:
     """Positional cells -> named text columns; missing tail cells are NULL, extras dropped."""
     return records.select(
-        "year", "page_no", "record_no", *[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)]
+        *keep, "year", "page_no", "record_no", *[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)]
     )
 
 
-def conform_results(named: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def conform_results(named: DataFrame, page_size: int = PAGE_SIZE, keep=()) -> DataFrame:
     """Named raw cells -> the 23 typed result columns plus year.
 
     ``Name`` is ``Last, First``: lname is the text before the first comma
@@ -136,6 +136,7 @@ def conform_results(named: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     lname = F.when(comma > 0, F.substring_index(name, ",", 1)).otherwise(name)
     fname = F.when(comma > 0, unicode_strip(F.expr("substring(Name, instr(Name, ',') + 1)")))
     out = named.select(
+        *keep,
         (F.col("page_no") * page_size + F.col("record_no")).cast("int").alias("rowid"),
         F.col("Bib").alias("bib"),
         lname.alias("lname"),
@@ -161,7 +162,7 @@ def conform_results(named: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         F.col("Division").try_cast("int").alias("place_division"),
         F.col("year").cast("int").alias("year"),
     )
-    return out.select(*MARATHON_COLUMNS)
+    return out.select(*keep, *MARATHON_COLUMNS)
 
 
 def pages_to_results(pages: DataFrame) -> DataFrame:
