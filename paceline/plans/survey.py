@@ -56,30 +56,37 @@ def us_states(t: DataFrame) -> DataFrame:
     return t.where((F.col("Country") == "United States") & F.col("state").isNotNull() & (F.col("state") != "NA"))
 
 
-_OFTEN = F.col("work_interfere").isin("Often", "Sometimes")
-_TREATED = F.col("treatment") == "Yes"
-_HIGH = F.col("company_support") == "High"
+def _often():
+    return F.col("work_interfere").isin("Often", "Sometimes")
+
+
+def _treated():
+    return F.col("treatment") == "Yes"
+
+
+def _high():
+    return F.col("company_support") == "High"
 
 
 def interference_rate_by_state(t: DataFrame) -> DataFrame:
-    return us_states(t).groupBy("state").agg(conditional_rate(_OFTEN).alias("oftensometimespercent"))
+    return us_states(t).groupBy("state").agg(conditional_rate(_often()).alias("oftensometimespercent"))
 
 
 def treatment_rate_by_state(t: DataFrame) -> DataFrame:
-    return us_states(t).groupBy("state").agg(conditional_rate(_TREATED).alias("treatpercent"))
+    return us_states(t).groupBy("state").agg(conditional_rate(_treated()).alias("treatpercent"))
 
 
 def high_support_rate_by_state(t: DataFrame) -> DataFrame:
-    return us_states(t).groupBy("state").agg(conditional_rate(_HIGH).alias("highsupportpercent"))
+    return us_states(t).groupBy("state").agg(conditional_rate(_high()).alias("highsupportpercent"))
 
 
 def survey_state_summary(t: DataFrame) -> DataFrame:
     """All three state shares in one aggregate (one scan, one shuffle)."""
     return us_states(t).groupBy("state").agg(
         F.count(F.lit(1)).alias("respondents"),
-        conditional_rate(_OFTEN).alias("oftensometimespercent"),
-        conditional_rate(_TREATED).alias("treatpercent"),
-        conditional_rate(_HIGH).alias("highsupportpercent"),
+        conditional_rate(_often()).alias("oftensometimespercent"),
+        conditional_rate(_treated()).alias("treatpercent"),
+        conditional_rate(_high()).alias("highsupportpercent"),
     )
 
 
