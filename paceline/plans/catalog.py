@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.keys import field_value
 from paceline.functions.text import clean_text
 from paceline.functions.times import chip_seconds
-from paceline.operators.relational import latest_per_key, top_k
+from paceline.operators.relational import latest_per_key, spread, top_k
 from paceline.sources.schemas import EVENT_FIELDS, RACE_ADDRESS_FIELDS, RACE_FIELDS, RESULT_FIELDS
 from paceline.sources.xml_pages import race_page, result_page, xml_page_status
 
@@ -32,7 +31,9 @@ def _chosen(pages: DataFrame, keys) -> DataFrame:
 
 def parsed_race_pages(pages: DataFrame) -> DataFrame:
     """Chosen, parsed race pages: page_id, page_no, fetched_at, status, races."""
-    parsed = pages.select("page_id", "page_no", "fetched_at", race_page(F.col("body")).alias("_p")).select(
+    parsed = spread(pages.select("page_id", "page_no", "fetched_at", "body")).select(
+        "page_id", "page_no", "fetched_at", race_page(F.col("body")).alias("_p")
+    ).select(
         "page_id", "page_no", "fetched_at", F.col("_p.status").alias("status"), F.col("_p.races").alias("races")
     )
     return parsed.join(_chosen(pages, ["page_no"]), "page_id", "left_semi")
@@ -90,7 +91,7 @@ def races_by_state(races: DataFrame) -> DataFrame:
 
 def parsed_result_pages(pages: DataFrame) -> DataFrame:
     """Chosen, parsed result pages: page_id, race_id, event_id, page_no, status, results."""
-    parsed = pages.select(
+    parsed = spread(pages.select("page_id", "race_id", "event_id", "page_no", "fetched_at", "body")).select(
         "page_id", "race_id", "event_id", "page_no", "fetched_at", result_page(F.col("body")).alias("_p")
     ).select(
         "page_id", "race_id", "event_id", "page_no", "fetched_at",
@@ -109,7 +110,7 @@ def results_from_parsed(parsed: DataFrame, keep=()) -> DataFrame:
         *keep, "race_id", "event_id",
         F.col("page_no").cast("int").alias("page_no"),
         (F.col("_pos") + 1).cast("int").alias("pos"),
-        *[clean_text(field_value("_fields", n)).alias(n) for n in RESULT_FIELDS],
+        *[clean_text(F.col("_fields")[n]).alias(n) for n in RESULT_FIELDS],
     )
 
 
@@ -149,7 +150,7 @@ def results_per_event(parsed: DataFrame) -> DataFrame:
         "race_id", "event_id", "page_no", F.posexplode_outer("results").alias("_pos", "_fields")
     ).select(
         "race_id", "event_id", "_pos",
-        clean_text(field_value("_fields", "result_id")).alias("_rid"),
+        clean_text(F.col("_fields")["result_id"]).alias("_rid"),
     )
     return rows.groupBy("race_id", "event_id").agg(
         F.count_if(F.col("_pos").isNull() | (F.col("_pos") == 0)).alias("pages"),
@@ -195,11 +196,11 @@ def event_finish_stats(results: DataFrame) -> DataFrame:
 
 def catalog_page_status(race_pages: DataFrame, result_pages: DataFrame) -> DataFrame:
     """missing / empty / ok for every fetch of both catalogue page kinds."""
-    races = race_pages.select(
+    races = spread(race_pages.select("page_id", "page_no", "fetched_at", "body")).select(
         F.lit("race").alias("kind"), "page_id", "page_no", "fetched_at",
         xml_page_status(F.col("body"), "races", "race").alias("status"),
     )
-    results = result_pages.select(
+    results = spread(result_pages.select("page_id", "page_no", "fetched_at", "body")).select(
         F.lit("result").alias("kind"), "page_id", "page_no", "fetched_at",
         xml_page_status(F.col("body"), "results", "result").alias("status"),
     )
@@ -209,7 +210,7 @@ def catalog_page_status(race_pages: DataFrame, result_pages: DataFrame) -> DataF
 def quarantined_xml_pages(pages: DataFrame, keys, root_tag: str, item_tag: str) -> DataFrame:
     """page_id and reason ('superseded' or 'missing') of fetches that contribute nothing."""
     chosen = _chosen(pages, keys).select("page_id", F.lit(True).alias("_c"))
-    status = pages.select("page_id", *keys, "fetched_at", xml_page_status(F.col("body"), root_tag, item_tag).alias("_s"))
+    status = spread(pages.select("page_id", *keys, "fetched_at", "body")).select("page_id", *keys, "fetched_at", xml_page_status(F.col("body"), root_tag, item_tag).alias("_s"))
     j = status.join(chosen, "page_id", "left")
     reason = F.when(F.col("_c").isNull(), "superseded").when(F.col("_s") == "missing", "missing")
     return j.select("page_id", *keys, "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.text import _WS, unicode_strip
-from paceline.operators.relational import latest_per_key
+from paceline.operators.relational import latest_per_key, spread
 from paceline.sources.html_pages import html_table_rows
 from paceline.sources.schemas import MARATHON_COLUMNS, RAW_RECORD_CELLS
 
@@ -100,7 +100,7 @@ def _stitched(rows: Column) -> Column:
 
 def raw_records(pages: DataFrame, chosen_only: bool = True) -> DataFrame:
     """One row per stitched record: year, page_no, record_no (from 1), page_id, cells."""
-    usable = pages.where(page_problem(F.col("body")).isNull())
+    usable = spread(pages.where(page_problem(F.col("body")).isNull()).select("page_id", "year", "page_no", "body"))
     # The UDF output is materialised as a column first: higher-order functions
     # may not wrap a Python UDF call.
     extracted = (

@@ -125,7 +125,8 @@ def html_table_rows(body: Column, css_class: str = "tablegrid_table") -> Column:
     def _rows(bodies: pd.Series) -> pd.Series:
         return bodies.map(lambda b: table_rows(b, css_class))
 
-    return _rows(body)
+    # Nondeterministic only so the optimizer parses each page once, where written.
+    return _rows.asNondeterministic()(body)
 
 
 # Ship this module's code with the UDFs so that executors need not have the

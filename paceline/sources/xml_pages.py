@@ -1,5 +1,9 @@
 """Race-catalogue and event-result XML pages, parsed on the executors.
 
+The UDFs are marked nondeterministic only so that the optimizer evaluates
+each page's parse exactly once, where it is written in the plan, instead
+of copying it into filters that it pushes below a repartition.
+
 ``parse_race_page`` and ``parse_result_page`` are small per-page helpers
 over the standard library's expat-based ElementTree: they check that a page
 is well-formed with the expected root and return the raw text of the
@@ -80,18 +84,19 @@ def parse_race_page(body: str | None) -> dict:
 
 
 def parse_result_page(body: str | None) -> dict:
-    """Status and, per ``result`` child of ``results``, its (name, value) fields:
-    only fields with both a ``name`` and a ``value`` child, name stripped."""
+    """Status and, per ``result`` child of ``results``, its fields as a name -> value
+    mapping: only fields with both a ``name`` and a ``value`` child count, the
+    name is stripped, and a repeated name keeps its last value."""
     status, root = _parse(body, "results")
     if root is None:
         return {"status": status, "results": None}
     results = []
     for res in root.findall("result"):
-        fields = []
+        fields = {}
         for field in res.findall("field"):
             n, v = field.find("name"), field.find("value")
             if n is not None and v is not None:
-                fields.append({"name": _text(n).strip(), "value": _text(v)})
+                fields[_text(n).strip()] = _text(v)
         results.append(fields)
     return {"status": "ok" if results else "empty", "results": results}
 
@@ -107,7 +112,7 @@ RACE_TYPE = T.StructType(
 RACE_PAGE_TYPE = T.StructType([T.StructField("status", S), T.StructField("races", T.ArrayType(RACE_TYPE))])
 FIELD_TYPE = T.StructType([T.StructField("name", S), T.StructField("value", S)])
 RESULT_PAGE_TYPE = T.StructType(
-    [T.StructField("status", S), T.StructField("results", T.ArrayType(T.ArrayType(FIELD_TYPE)))]
+    [T.StructField("status", S), T.StructField("results", T.ArrayType(T.MapType(S, S)))]
 )
 
 
@@ -118,7 +123,7 @@ def race_page(body: Column) -> Column:
     def _f(bodies: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([parse_race_page(b) for b in bodies], columns=["status", "races"])
 
-    return _f(body)
+    return _f.asNondeterministic()(body)
 
 
 def result_page(body: Column) -> Column:
@@ -128,7 +133,7 @@ def result_page(body: Column) -> Column:
     def _f(bodies: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([parse_result_page(b) for b in bodies], columns=["status", "results"])
 
-    return _f(body)
+    return _f.asNondeterministic()(body)
 
 
 def xml_page_status(body: Column, root_tag: str, item_tag: str) -> Column:
@@ -138,7 +143,7 @@ def xml_page_status(body: Column, root_tag: str, item_tag: str) -> Column:
     def _f(bodies: pd.Series) -> pd.Series:
         return bodies.map(lambda b: page_status(b, root_tag, item_tag))
 
-    return _f(body)
+    return _f.asNondeterministic()(body)
 
 
 # Ship this module's code with the UDFs so that executors need not have the

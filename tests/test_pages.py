@@ -169,7 +169,7 @@ def test_result_fields_last_wins_and_half_formed_ignored(spark):
     )
     assert page_status(body, "results", "result") == "ok"
     parsed = parse_result_page(body)
-    assert parsed["results"][0][-1] == {"name": "bib", "value": "11"}
+    assert parsed["results"][0]["bib"] == "11"
     pages = spark.createDataFrame(
         [
             (1, "r", "e", 1, datetime.datetime(2020, 1, 2), body),
