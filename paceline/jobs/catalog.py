@@ -59,3 +59,8 @@ def event_finish_stats(spark, root):
 
 def races_by_state(spark, root):
     return catalog.races_by_state(catalog.races_table(_races(spark, root)))
+
+
+def result_page_quarantine(spark, root):
+    """Result page fetches that give no results: superseded, or not a results document."""
+    return catalog.quarantined_xml_pages(_results(spark, root), catalog.RESULT_KEYS, "results", "result")

@@ -29,3 +29,8 @@ def marathon_pages_to_pace_report(spark, root):
 def marathon_year_replace(spark, root):
     existing = read_table(spark, root, "marathon_results")
     return marathon_ingest.replace_years(existing, marathon_ingest.pages_to_results(_p(spark, root)))
+
+
+def marathon_page_quarantine(spark, root):
+    """Fetches that give no records: superseded by a later fetch, or unusable."""
+    return marathon_ingest.quarantined_pages(_p(spark, root))
