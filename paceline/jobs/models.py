@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from paceline.plans import models
-from paceline.session import work_dir
-from paceline.sources.tables import read_table
+from pyspark.ml import PipelineModel
+
+from paceline.session import checkpoint_root, path_exists, path_fingerprint, work_dir
+from paceline.sources.tables import read_table, table_path
 
 
 def _t(spark, root):
@@ -39,20 +41,34 @@ def treatment_tree_indexed(spark, root):
     return report
 
 
+def _model_path(spark, root):
+    fp = path_fingerprint(spark, table_path(root, "survey_stat"))
+    return f"{checkpoint_root(spark)}/paceline/models/treatment-tree-tuned-{fp}"
+
+
 def treatment_tree_tuned(spark, root):
-    report, _ = models.tuned_report(_t(spark, root))
+    """Tune, refit and report; the best model is saved keyed by its input."""
+    report, model = models.tuned_report(_t(spark, root))
+    model.write().overwrite().save(_model_path(spark, root))
     return report
 
 
-def describe_tuned_tree(spark, root):
+def _tuned_model(spark, root):
+    """The saved tuned model for this exact input, fitted (and saved) if absent."""
+    path = _model_path(spark, root)
+    if path_exists(spark, f"{path}/metadata"):
+        return PipelineModel.load(path)
     _, model = models.tuned_report(_t(spark, root))
-    return models.tree_nodes(spark, model, work_dir(spark, "tuned_tree"))
+    model.write().overwrite().save(path)
+    return model
+
+
+def describe_tuned_tree(spark, root):
+    return models.tree_nodes(spark, _tuned_model(spark, root), work_dir(spark, "tuned_tree"))
 
 
 def score_survey_treatment(spark, root):
-    t = _t(spark, root)
-    _, model = models.tuned_report(t)
-    return models.score(model, t)
+    return models.score(_tuned_model(spark, root), _t(spark, root))
 
 
 def survey_stat_load(spark, root):

@@ -32,3 +32,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/paceline/{name}-{uuid.uuid4().hex}"
+
+
+def path_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of a stored input: its path, total size and modification time.
+
+    Used to key saved artefacts (such as fitted models) to the exact input they
+    were built from.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    size = fs.getContentSummary(p).getLength()
+    raw = f"{status.getPath().toString()}|{size}|{status.getModificationTime()}"
+    return hashlib.sha1(raw.encode()).hexdigest()[:16]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paceline.operators.relational import latest_per_key
+from paceline.operators.relational import latest_per_key, spread
 from paceline.plans import catalog
 from paceline.sources.schemas import RESULT_FIELDS, RESULT_PAGES
 from paceline.sources.xml_pages import result_page, xml_page_status
@@ -34,7 +34,7 @@ OUTPUT_COLUMNS = ["race_id", "event_id", "page_no", "pos"] + RESULT_FIELDS
 
 def _process(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select(
+        parsed = spread(batch).select(
             "page_id", "race_id", "event_id", "page_no", "fetched_at", result_page(F.col("body")).alias("_p")
         ).select(
             "page_id", "race_id", "event_id", "page_no", "fetched_at",

@@ -209,3 +209,44 @@ def test_catalogue_jobs_run_on_the_odd_tables(spark, odd):
     assert catalog.cap_races(races, 3).count() == 3
     enriched = catalog.results_enriched(results, races, catalog.events_table(read_table(spark, odd, "race_pages")))
     assert enriched.count() == results.count()
+
+
+def test_event_stats_caps_and_enrichment_match_brute_force(spark, sf001):
+    import math
+
+    from paceline.functions.times import chip_seconds
+
+    pages = read_table(spark, sf001, "result_pages")
+    race_pages = read_table(spark, sf001, "race_pages")
+    results = catalog.results_table(pages)
+    rows = results.select("race_id", "event_id", "page_no", "pos", "result_id", chip_seconds("chip_time").alias("s")).collect()
+    by_event = {}
+    for r in rows:
+        by_event.setdefault((r["race_id"], r["event_id"]), []).append(r)
+    # finish statistics: median at 1-based position ceil(n/2)
+    stats = {(r["race_id"], r["event_id"]): r for r in catalog.event_finish_stats(results).collect()}
+    for key, rs in by_event.items():
+        times = sorted(r["s"] for r in rs if r["s"] is not None)
+        if not times:
+            assert key not in stats
+            continue
+        st = stats[key]
+        assert (st["finishers"], st["fastest"], st["median"]) == (len(times), times[0], times[math.ceil(len(times) / 2) - 1])
+    # caps: first 200 per event in (page_no, pos) order
+    capped = {(r["race_id"], r["event_id"], r["page_no"], r["pos"]) for r in catalog.cap_results_per_event(results).collect()}
+    want = set()
+    for key, rs in by_event.items():
+        for r in sorted(rs, key=lambda r: (r["page_no"], r["pos"]))[:200]:
+            want.add((r["race_id"], r["event_id"], r["page_no"], r["pos"]))
+    assert capped == want
+    assert any(len(rs) > 200 for rs in by_event.values())
+    # enrichment: first listing of each race and event
+    races = catalog.races_table(race_pages).collect()
+    first_race = {}
+    for r in sorted(races, key=lambda r: (r["page_no"], r["pos"])):
+        first_race.setdefault(r["race_id"], r)
+    enriched = catalog.results_enriched(results, catalog.races_table(race_pages), catalog.events_table(race_pages)).collect()
+    assert len(enriched) == len(rows)
+    for e in enriched:
+        fr = first_race.get(e["race_id"])
+        assert e["race_name"] == (fr["name"] if fr else None) and e["state"] == (fr["state"] if fr else None)
