@@ -75,7 +75,7 @@ def quarantined_pages(pages: DataFrame) -> DataFrame:
     return joined.select("page_id", "year", "page_no", "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _kept_rows(rows: Column) -> Column:
+def drop_blank_rows(rows: Column) -> Column:
     """Drop rows with no cells, or with 1 to 3 cells that are all empty."""
     def blank(r):
         n = F.size(r)
@@ -85,7 +85,7 @@ def _kept_rows(rows: Column) -> Column:
     return F.filter(rows, lambda r: ~blank(r))
 
 
-def _stitched(rows: Column) -> Column:
+def stitch_records(rows: Column) -> Column:
     """Each run of 4 rows gives row 0 followed by row 1 without its first cell."""
     n = F.size(rows)
     runs = F.floor(n / 4).cast("int")
@@ -105,8 +105,8 @@ def raw_records(pages: DataFrame, chosen_only: bool = True) -> DataFrame:
     # may not wrap a Python UDF call.
     extracted = (
         usable.select("page_id", "year", "page_no", html_table_rows(F.col("body")).alias("_rows"))
-        .select("page_id", "year", "page_no", _kept_rows(F.col("_rows")).alias("_rows"))
-        .select("page_id", "year", "page_no", _stitched(F.col("_rows")).alias("_recs"))
+        .select("page_id", "year", "page_no", drop_blank_rows(F.col("_rows")).alias("_rows"))
+        .select("page_id", "year", "page_no", stitch_records(F.col("_rows")).alias("_recs"))
     )
     records = extracted.select(
         "page_id", "year", "page_no", F.posexplode("_recs").alias("_pos", "cells")

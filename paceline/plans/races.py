@@ -338,74 +338,56 @@ def runner_identity_links(r: DataFrame) -> DataFrame:
 
     Two nodes of different years link when normalised first and last name and
     country agree and their birth years (``year - age``) differ by at most 1.
-    Instead of emitting every linked pair, nodes are summarised per
-    (name-country block, birth year): a window of birth years {b, b+1}
-    holding at least two distinct race years forms one connected hub, and
-    consecutive hubs that share nodes of birth year b+1 merge. Hubs are
-    labelled with a gaps-and-islands scan over at most one row per birth year
-    of a block, so even a block holding a large share of all rows is reduced
-    by partial aggregation before any window runs.
+    No linked pair is ever emitted. Nodes are summarised per (name-country
+    block, birth year b) into the range of race years they hold; the "hub" of
+    b covers birth years b and b+1 and connects all its nodes exactly when it
+    holds two distinct race years. Consecutive active hubs share the nodes of
+    birth year b+1, so the components are runs of consecutive active hubs,
+    labelled by one ordered window pass over at most one row per birth year of
+    a block. A block holding a large share of all rows is thus reduced by
+    partial aggregation before any window runs; only the final joins touch
+    every node, and adaptive execution splits a skewed key there.
     """
     nodes = r.select("year", "bib", "fname", "lname", "country", "age").distinct()
-    block = F.concat_ws(
-        "\u0000", casefold(unicode_strip("fname")), casefold(unicode_strip("lname")), F.col("country")
-    )
     linkable = F.col("fname").isNotNull() & F.col("lname").isNotNull() & F.col("country").isNotNull() & F.col("age").isNotNull()
     nodes = nodes.select(
         "year", "bib",
-        F.when(linkable, block).alias("_blk"),
+        F.when(linkable, casefold(unicode_strip("fname"))).alias("_fn"),
+        F.when(linkable, casefold(unicode_strip("lname"))).alias("_ln"),
+        F.when(linkable, F.col("country")).alias("_co"),
         F.when(linkable, F.col("year") - F.col("age")).alias("_b"),
     )
-    # Per (block, birth year): race-year range and presence.
+    blk = ["_fn", "_ln", "_co"]
     per_b = (
-        nodes.where(F.col("_blk").isNotNull())
-        .groupBy("_blk", "_b")
-        .agg(F.min("year").alias("_ymin"), F.max("year").alias("_ymax"))
-    )
-    w = Window.partitionBy("_blk").orderBy("_b")
-    nxt = per_b.select(
-        "_blk", "_b", "_ymin", "_ymax",
-        F.lead("_b").over(w).alias("_nb"),
-        F.lead("_ymin").over(w).alias("_nymin"),
-        F.lead("_ymax").over(w).alias("_nymax"),
-    )
-    has_next = F.col("_nb") == F.col("_b") + 1
-    # Hub b covers birth years b and b+1; active when it holds two distinct race years.
-    lo = F.when(has_next, F.least("_ymin", "_nymin")).otherwise(F.col("_ymin"))
-    hi = F.when(has_next, F.greatest("_ymax", "_nymax")).otherwise(F.col("_ymax"))
-    hubs = nxt.select("_blk", "_b", (lo < hi).alias("_active"))
-    # Hubs b and b+1 share the nodes of birth year b+1, which exist whenever hub b+1 exists.
-    active = hubs.where("_active")
-    wa = Window.partitionBy("_blk").orderBy("_b")
-    islands = active.select(
-        "_blk", "_b",
-        F.sum(F.when(F.lag("_b").over(wa) == F.col("_b") - 1, 0).otherwise(1)).over(
-            wa.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ).alias("_island"),
+        nodes.where(F.col("_b").isNotNull())
+        .groupBy(*blk, "_b")
+        .agg(F.min("year").alias("_lo"), F.max("year").alias("_hi"))
     )
-    # A node of birth year x belongs to hub x-1 and hub x; both, if active, are one island.
-    cand = islands.select("_blk", F.col("_b").alias("_hb"), "_island")
-    node_hub = nodes.where(F.col("_blk").isNotNull()).select(
-        "year", "bib", "_blk", F.explode(F.array(F.col("_b") - 1, F.col("_b"))).alias("_hb")
+    w = Window.partitionBy(*blk).orderBy("_b")
+    consecutive_next = F.lead("_b").over(w) == F.col("_b") + 1
+    lo = F.when(consecutive_next, F.least("_lo", F.lead("_lo").over(w))).otherwise(F.col("_lo"))
+    hi = F.when(consecutive_next, F.greatest("_hi", F.lead("_hi").over(w))).otherwise(F.col("_hi"))
+    hubs = per_b.select(*blk, "_b", (lo < hi).alias("_active"))
+    prev_linked = (F.lag("_b").over(w) == F.col("_b") - 1) & F.coalesce(F.lag("_active").over(w), F.lit(False))
+    starts = F.when(F.col("_active") & ~prev_linked, 1).otherwise(0)
+    numbered = hubs.select(
+        *blk, "_b", "_active", prev_linked.alias("_prev"),
+        F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_island"),
     )
-    labelled = (
-        node_hub.join(cand, on=["_blk", "_hb"], how="inner")
-        .groupBy("year", "bib", "_blk")
-        .agg(F.min("_island").alias("_island"))
-    )
-    comp = F.concat_ws("\u0001", F.col("_blk"), F.col("_island").cast("string"))
+    # Nodes of birth year b belong to hub b-1 (if active) or hub b (if active);
+    # both share the running island number, which only grows at a new run.
+    member = numbered.select(*blk, "_b", F.when(F.col("_prev") | F.col("_active"), F.col("_island")).alias("_island"))
+    labelled = nodes.join(member, [*blk, "_b"], "left")
+    comp = F.when(
+        F.col("_island").isNotNull(),
+        F.to_json(F.struct(*[F.col(c) for c in blk], F.col("_island"))),
+    ).otherwise(F.concat(F.lit("node:"), F.col("year").cast("string"), F.lit("/"), F.col("bib")))
     labelled = labelled.select("year", "bib", comp.alias("_comp"))
     summary = labelled.groupBy("_comp").agg(
         F.min(F.struct("year", "bib")).alias("_first"), F.count(F.lit(1)).alias("members")
     )
-    linked = labelled.join(summary, on="_comp", how="inner").select(
+    return labelled.join(summary, "_comp").select(
         "year", "bib",
         F.concat(F.col("_first.year").cast("string"), F.lit("/"), F.col("_first.bib")).alias("person"),
         "members",
     )
-    alone = nodes.join(linked.select("year", "bib"), on=["year", "bib"], how="left_anti").select(
-        "year", "bib",
-        F.concat(F.col("year").cast("string"), F.lit("/"), F.col("bib")).alias("person"),
-        F.lit(1).cast("long").alias("members"),
-    )
-    return linked.unionByName(alone)

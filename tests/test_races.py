@@ -96,8 +96,9 @@ def test_pace_profiles_give_eighteen_and_nineteen_rows(spark):
     assert all(p["pace"] == pytest.approx(7800 / 42.2) for p in prof if p["fname"] == "Avg")
 
 
-def test_identity_links_match_brute_force(spark, odd):
-    r = read_table(spark, odd, "marathon_results")
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_identity_links_match_brute_force(spark, data_dir, which):
+    r = read_table(spark, f"{data_dir}/{which}", "marathon_results")
     got = {(x["year"], x["bib"]): (x["person"], x["members"]) for x in races.runner_identity_links(r).collect()}
     # brute force: union-find over all qualifying pairs of distinct (year, bib) nodes
     nodes = {}
