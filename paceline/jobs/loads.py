@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from paceline.session import work_dir
 from paceline.sources.schemas import MARATHON_RESULTS, SURVEY_RESPONSES
 from paceline.sources.sinks import write_partitioned
-from paceline.sources.tables import (
-    create_partitioned_table,
-    drop_table,
-    read_table,
-    recover_partitions,
-    table_path,
-)
-from pyspark.sql import functions as F
+from paceline.sources.tables import create_partitioned_table, drop_table, recover_partitions, table_path
 
 
 def load_marathon_results(spark, source: str, table_dir: str, name: str = "marathon_results"):
@@ -53,5 +48,3 @@ def survey_stat_csv(spark, path: str):
     t = spark.read.csv(path, header=True, inferSchema=True)
     return t.select("response_id", *[F.col(c) for c in t.columns if c != "response_id"])
 
-
-__all__ = ["read_table"]

@@ -185,7 +185,7 @@ def tree_indexed(train: DataFrame, labels) -> PipelineModel:
 
 
 def tree_cross_validated(
-    train: DataFrame, labels, depths=DEPTHS, bins=BINS, folds: int = 5, parallelism: int = 8
+    train: DataFrame, labels, depths=DEPTHS, bins=BINS, folds: int = 5, parallelism: int = 16
 ) -> PipelineModel:
     """Grid-search depth x bins by mean k-fold accuracy and refit the best on all training rows.
 
@@ -243,7 +243,7 @@ def indexed_report(t: DataFrame):
     return _report(t, 0.1, tree_indexed)
 
 
-def tuned_report(t: DataFrame, depths=DEPTHS, bins=BINS, parallelism: int = 8):
+def tuned_report(t: DataFrame, depths=DEPTHS, bins=BINS, parallelism: int = 16):
     """(report, model) for the grid-tuned tree on a 90/10 split."""
     report, model = _report(t, 0.1, lambda tr, lb: tree_cross_validated(tr, lb, depths, bins, parallelism=parallelism))
     best: DecisionTreeClassificationModel = model.stages[-1]

@@ -18,6 +18,7 @@ from paceline.operators.segments import (
     RACE_KM,
     SEGMENTS,
     SEGMENTS_NO_HALF,
+    TIME_COLUMNS,
     segment_struct,
     unpivot_segments,
     with_split_seconds,
@@ -115,7 +116,7 @@ def top_runner_paces(r: DataFrame, year: int = 2019, top: int = 10) -> DataFrame
 
 
 def _pace_profile(rows: DataFrame, segments) -> DataFrame:
-    parsed = with_split_seconds(rows.select("fname", *_time_cols()))
+    parsed = with_split_seconds(rows.select("fname", *TIME_COLUMNS))
     even = F.col("_s_time_total") / F.lit(RACE_KM)
     structs = [segment_struct(s, {"fname": F.col("fname")}) for s in segments]
     structs += [
@@ -130,12 +131,6 @@ def _pace_profile(rows: DataFrame, segments) -> DataFrame:
     return parsed.select(F.inline(F.array(*structs))).select("check_point", "fname", "pace")
 
 
-def _time_cols():
-    from paceline.operators.segments import TIME_COLUMNS
-
-    return TIME_COLUMNS
-
-
 def winner_pace_profile(r: DataFrame, year: int = 2019) -> DataFrame:
     """Nine segment paces (no half) of each overall winner and nine rows of the even pace ('Avg')."""
     rows = r.where((F.col("year") == year) & (F.col("place_overall") == 1))
@@ -152,23 +147,29 @@ def most_common_fname(r: DataFrame, year: int = 2019) -> DataFrame:
     return top_k(counts, [F.col("_n").desc(), F.col("fname").asc()], 1).select("fname")
 
 
-def _rows_with_fname(r: DataFrame, fname: str | None, default_year: int = 2019) -> DataFrame:
+def _rows_with_fname(rows: DataFrame, r: DataFrame, fname: str | None, default_year: int = 2019) -> DataFrame:
+    """``rows`` with the given first name, or with the most common one of ``default_year`` in ``r``."""
     if fname is not None:
-        return r.where(F.col("fname") == fname)
+        return rows.where(F.col("fname") == fname)
     # The chosen name is a single row: broadcast it (bound 1).
-    return semi_join(r, most_common_fname(r, default_year), "fname", broadcast_bound=1)
+    return semi_join(rows, most_common_fname(r, default_year), "fname", broadcast_bound=1)
 
 
 def runner_pace_profile(r: DataFrame, fname: str | None = None, year: int = 2019) -> DataFrame:
-    """Ten segment paces of every runner with ``fname`` in ``year``, and nine 'Avg' even-pace rows."""
-    rows = _rows_with_fname(r.where(F.col("year") == year), fname, year) if fname is not None else \
-        semi_join(r.where(F.col("year") == year), most_common_fname(r, year), "fname", broadcast_bound=1)
+    """Ten segment paces of every runner with ``fname`` in ``year``, and nine 'Avg' even-pace rows.
+
+    Without ``fname``, the most common first name of ``year`` is used.
+    """
+    rows = _rows_with_fname(r.where(F.col("year") == year), r, fname, year)
     return _pace_profile(rows, SEGMENTS)
 
 
-def runner_pace_by_year(r: DataFrame, fname: str | None = None) -> DataFrame:
-    """Ten segment paces per row with ``fname``, all years -> check_point, year, pace_5k."""
-    rows = _rows_with_fname(r, fname)
+def runner_pace_by_year(r: DataFrame, fname: str | None = None, default_year: int = 2019) -> DataFrame:
+    """Ten segment paces per row with ``fname``, all years -> check_point, year, pace_5k.
+
+    Without ``fname``, the most common first name of ``default_year`` is used.
+    """
+    rows = _rows_with_fname(r, r, fname, default_year)
     return unpivot_segments(rows, ["year"]).select("check_point", "year", F.col("pace").alias("pace_5k"))
 
 
@@ -202,7 +203,7 @@ def elite_gap(r: DataFrame, year: int = 2019, top: int = 10) -> DataFrame:
     """Mean segment pace of the top ``top`` finishers against everyone else, per segment."""
     rows = r.where(F.col("year") == year).select(
         (F.coalesce(F.col("place_overall") <= top, F.lit(False))).alias("_elite"),
-        *_time_cols(),
+        *TIME_COLUMNS,
     )
     segs = unpivot_segments(rows, ["_elite"])
     km = F.col("_km")

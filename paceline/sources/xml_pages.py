@@ -110,7 +110,6 @@ RACE_TYPE = T.StructType(
     ]
 )
 RACE_PAGE_TYPE = T.StructType([T.StructField("status", S), T.StructField("races", T.ArrayType(RACE_TYPE))])
-FIELD_TYPE = T.StructType([T.StructField("name", S), T.StructField("value", S)])
 RESULT_PAGE_TYPE = T.StructType(
     [T.StructField("status", S), T.StructField("results", T.ArrayType(T.MapType(S, S)))]
 )
