@@ -52,3 +52,79 @@ def read_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: i
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _numbered_dirs(spark: SparkSession, folder: str, prefix: str, marker: str) -> list[int]:
+    """Numbers N of ``folder/<prefix>N`` directories that contain ``marker``."""
+    jvm, p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), marker)):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """The newest committed snapshot: its rows folder, written last, is complete."""
+    done = _numbered_dirs(spark, f"{out_dir}/snapshots", "upto=", "rows/_SUCCESS")
+    return done[-1] if done else None
+
+
+def current_inputs(spark: SparkSession, out_dir: str, fetch_schema, row_schema):
+    """(fetches, rows) as of now: the newest snapshot plus every batch after it.
+
+    Batches at or below the snapshot are skipped by partition pruning on
+    ``batch_id``, so reads stay proportional to the snapshot and the recent
+    batches rather than to the whole history.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    fetches = read_batches(spark, f"{out_dir}/fetches", fetch_schema)
+    rows = read_batches(spark, f"{out_dir}/records", row_schema)
+    snap = latest_snapshot(spark, out_dir)
+    if snap is None:
+        return fetches, rows
+
+    def with_id(schema):
+        return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+    snap_f = spark.read.schema(with_id(fetch_schema)).parquet(f"{out_dir}/snapshots/upto={snap}/fetches")
+    snap_r = spark.read.schema(with_id(row_schema)).parquet(f"{out_dir}/snapshots/upto={snap}/rows")
+    recent_f = fetches.where(F.col("batch_id") > snap)
+    recent_r = rows.where(F.col("batch_id") > snap)
+    return snap_f.unionByName(recent_f), snap_r.unionByName(recent_r)
+
+
+def compact(spark: SparkSession, out_dir: str, fetch_schema, row_schema, choose) -> int | None:
+    """Write a snapshot of the winning fetches and their rows up to the newest batch.
+
+    ``choose(fetches)`` returns the winning ``page_id`` values. A later
+    fetch can still beat a snapshot winner, so the snapshot keeps the
+    winners' metadata; superseded fetches and their rows are left out. The
+    rows folder is written last and marks the snapshot as committed.
+    """
+    from pyspark.sql import functions as F
+
+    batches = _numbered_dirs(spark, f"{out_dir}/fetches", "batch_id=", "_SUCCESS")
+    if not batches:
+        return None
+    upto = batches[-1]
+    fetches, rows = current_inputs(spark, out_dir, fetch_schema, row_schema)
+    fetches = fetches.where(F.col("batch_id") <= upto)
+    rows = rows.where(F.col("batch_id") <= upto)
+    winners = choose(fetches).select("page_id")
+    base = f"{out_dir}/snapshots/upto={upto}"
+    fetches.join(winners, "page_id", "left_semi").write.mode("overwrite").parquet(f"{base}/fetches")
+    rows.join(winners, "page_id", "left_semi").write.mode("overwrite").parquet(f"{base}/rows")
+    return upto

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from paceline.plans import marathon_ingest as mi
 from paceline.sources.schemas import MARATHON_PAGES, MARATHON_RESULTS
-from paceline.streaming.common import read_batches, read_stream, run_available, write_batch
+from paceline.streaming.common import compact, current_inputs, read_batches, read_stream, run_available, write_batch
 
 FETCHES = T.StructType(
     [
@@ -42,12 +42,16 @@ def start(spark: SparkSession, pages_path: str, out_dir: str, timeout_s: float |
 
 def current_results(spark: SparkSession, out_dir: str) -> DataFrame:
     """The results table as of the last committed batch: records of the winning fetch per page."""
-    fetches = read_batches(spark, f"{out_dir}/fetches", FETCHES)
-    records = read_batches(spark, f"{out_dir}/records", RECORDS)
+    fetches, records = current_inputs(spark, out_dir, FETCHES, RECORDS)
     chosen = mi.latest_fetches(fetches).select("page_id")
     return records.join(chosen, "page_id", "left_semi").select(*[f.name for f in MARATHON_RESULTS.fields])
 
 
+def compact_results(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the current table so later reads skip the batches it covers."""
+    return compact(spark, out_dir, FETCHES, RECORDS, mi.latest_fetches)
+
+
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Fetches that contribute nothing, with the reason."""
     fetches = read_batches(spark, f"{out_dir}/fetches", FETCHES)

@@ -10,7 +10,7 @@ from paceline.operators.relational import latest_per_key, spread
 from paceline.plans import catalog
 from paceline.sources.schemas import RESULT_FIELDS, RESULT_PAGES
 from paceline.sources.xml_pages import result_page, xml_page_status
-from paceline.streaming.common import read_batches, read_stream, run_available, write_batch
+from paceline.streaming.common import compact, current_inputs, read_batches, read_stream, run_available, write_batch
 
 KEYS = ["race_id", "event_id", "page_no"]
 FETCHES = T.StructType(
@@ -43,7 +43,7 @@ def _process(out_dir: str):
         try:
             write_batch(parsed.select(*[f.name for f in FETCHES.fields]), f"{out_dir}/fetches", batch_id)
             rows = catalog.results_from_parsed(parsed, keep=["page_id"])
-            write_batch(rows, f"{out_dir}/results", batch_id)
+            write_batch(rows, f"{out_dir}/records", batch_id)
         finally:
             parsed.unpersist()
 
@@ -62,11 +62,15 @@ def _chosen(fetches: DataFrame) -> DataFrame:
 
 def current_results(spark: SparkSession, out_dir: str) -> DataFrame:
     """Results of the winning fetch of every requested page seen so far."""
-    fetches = read_batches(spark, f"{out_dir}/fetches", FETCHES)
-    results = read_batches(spark, f"{out_dir}/results", RESULTS)
+    fetches, results = current_inputs(spark, out_dir, FETCHES, RESULTS)
     return results.join(_chosen(fetches).select("page_id"), "page_id", "left_semi").select(*OUTPUT_COLUMNS)
 
 
+def compact_results(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the current results so later reads skip the batches it covers."""
+    return compact(spark, out_dir, FETCHES, RESULTS, _chosen)
+
+
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     fetches = read_batches(spark, f"{out_dir}/fetches", FETCHES)
     chosen = _chosen(fetches).select("page_id", F.lit(True).alias("_c"))

@@ -24,11 +24,13 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _feed(spark, parts, src, start, out, first):
+def _feed(spark, parts, src, start, out, first, between=None):
     """Copy the first ``first`` parts into ``src``, run; then the rest, run again (a restart)."""
     for i, p in enumerate(parts):
         if i == first:
             start(spark, src, out)
+            if between is not None:
+                between(spark, out)
         spark.read.parquet(p).write.mode("append").parquet(src)
     start(spark, src, out)
 
@@ -37,7 +39,8 @@ def test_marathon_stream_equals_batch(spark, odd, scratch):
     pages = read_table(spark, odd, "marathon_pages")
     parts = _split_into_files(pages.select("fetched_at", "page_id", "year", "page_no", "body"), f"{scratch}/parts", 4)
     out = f"{scratch}/out"
-    _feed(spark, parts, f"{scratch}/src", marathon_pages.start, out, 2)
+    _feed(spark, parts, f"{scratch}/src", marathon_pages.start, out, 2, between=marathon_pages.compact_results)
+    assert os.path.isdir(f"{out}/snapshots")
     assert _same(marathon_pages.current_results(spark, out), marathon_ingest.pages_to_results(pages))
     q = marathon_pages.quarantine(spark, out)
     assert _same(q.select("page_id", "reason"), marathon_ingest.quarantined_pages(pages).select("page_id", "reason"))
@@ -47,7 +50,9 @@ def test_result_stream_equals_batch(spark, odd, scratch):
     pages = read_table(spark, odd, "result_pages")
     parts = _split_into_files(pages.select("fetched_at", "page_id", "race_id", "event_id", "page_no", "body"), f"{scratch}/parts", 3)
     out = f"{scratch}/out"
-    _feed(spark, parts, f"{scratch}/src", result_pages.start, out, 1)
+    _feed(spark, parts, f"{scratch}/src", result_pages.start, out, 1, between=result_pages.compact_results)
+    assert _same(result_pages.current_results(spark, out), catalog.results_table(pages))
+    result_pages.compact_results(spark, out)
     assert _same(result_pages.current_results(spark, out), catalog.results_table(pages))
 
 
