@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model-input tables over ``survey_stat``."""
+"""Expected-result SQL (DuckDB dialect) for the model-input tables over ``survey_stat``."""
 
 _FEATURES = ["company_support", "work_interfere", "Age", "Gender", "mental_health_consequence", "family_history"]
 

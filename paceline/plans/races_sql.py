@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the race analyses return.
+"""Expected-result SQL (DuckDB dialect) stating what the race analyses return.
 
 Each constant reads the stored table ``marathon_results`` and is used by the
 tests to check the DataFrame plans in ``paceline.plans.races``.

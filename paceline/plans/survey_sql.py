@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the survey analyses return.
+"""Expected-result SQL (DuckDB dialect) stating what the survey analyses return.
 
 Views: ``survey_responses`` and ``survey_stat`` as stored.
 """

@@ -52,7 +52,7 @@ class Builder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def reference_rows(body, css_class="tablegrid_table"):
+def dom_rows(body, css_class="tablegrid_table"):
     b = Builder()
     b.feed(body)
     b.close()

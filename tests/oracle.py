@@ -1,4 +1,4 @@
-"""Helpers comparing a DataFrame with reference SQL run by DuckDB over the stored tables."""
+"""Helpers comparing a DataFrame with expected-result SQL run by DuckDB over the stored tables."""
 
 from __future__ import annotations
 

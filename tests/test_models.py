@@ -8,7 +8,7 @@ from tests.oracle import assert_matches, duck
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_indexes_and_cardinality_match_reference_sql(spark, data_dir, which):
+def test_indexes_and_cardinality_match_expected_sql(spark, data_dir, which):
     root = f"{data_dir}/{which}"
     t = read_table(spark, root, "survey_stat")
     assert_matches(models.feature_indexes(t), duck(root), models_sql.SURVEY_FEATURE_INDEXES_SQL)

@@ -10,14 +10,14 @@ from paceline.sources.html_pages import table_rows
 from paceline.sources.schemas import MARATHON_PAGES, RACE_PAGES, RESULT_FIELDS, RESULT_PAGES
 from paceline.sources.tables import read_table
 from paceline.sources.xml_pages import page_status, parse_result_page
-from tests.html_reference import reference_rows
+from tests.html_dom import dom_rows
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_table_rows_agree_with_a_dom_walk(data_dir, which):
     bodies = pq.read_table(f"{data_dir}/{which}/marathon_pages.parquet", columns=["body"]).column(0).to_pylist()
     for b in bodies:
-        assert table_rows(b) == reference_rows(b)
+        assert table_rows(b) == dom_rows(b)
 
 
 def test_table_rows_edge_cases():

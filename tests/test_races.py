@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, which, name, fn, sql):
+def test_matches_expected_sql(spark, data_dir, which, name, fn, sql):
     root = f"{data_dir}/{which}"
     assert_matches(fn(read_table(spark, root, "marathon_results")), duck(root), sql)
 

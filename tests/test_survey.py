@@ -31,14 +31,14 @@ T = [
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", S, ids=[c[0] for c in S])
-def test_responses_match_reference_sql(spark, data_dir, which, name, fn, sql):
+def test_responses_match_expected_sql(spark, data_dir, which, name, fn, sql):
     root = f"{data_dir}/{which}"
     assert_matches(fn(read_table(spark, root, "survey_responses")), duck(root), sql)
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", T, ids=[c[0] for c in T])
-def test_stat_matches_reference_sql(spark, data_dir, which, name, fn, sql):
+def test_stat_matches_expected_sql(spark, data_dir, which, name, fn, sql):
     root = f"{data_dir}/{which}"
     assert_matches(fn(read_table(spark, root, "survey_stat")), duck(root), sql)
 
