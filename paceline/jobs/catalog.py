@@ -64,3 +64,8 @@ def races_by_state(spark, root):
 def result_page_quarantine(spark, root):
     """Result page fetches that give no results: superseded, or not a results document."""
     return catalog.quarantined_xml_pages(_results(spark, root), catalog.RESULT_KEYS, "results", "result")
+
+
+def event_results_distinct(spark, root):
+    """Each result id of an event once, at its first page position, with its copy count."""
+    return catalog.event_results_distinct(catalog.results_table(_results(spark, root)))

@@ -214,3 +214,22 @@ def quarantined_xml_pages(pages: DataFrame, keys, root_tag: str, item_tag: str)
     j = status.join(chosen, "page_id", "left")
     reason = F.when(F.col("_c").isNull(), "superseded").when(F.col("_s") == "missing", "missing")
     return j.select("page_id", *keys, "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def event_results_distinct(results: DataFrame) -> DataFrame:
+    """One row per (race_id, event_id, non-empty result_id): its first listing in page order.
+
+    Refetched pages and repeated result ids otherwise count a runner more than
+    once. A ``min`` over a (page_no, pos, fields...) struct reduces copies
+    before the shuffle.
+    """
+    keep = ["place", "bib", "first_name", "last_name", "gender", "chip_time"]
+    firsts = (
+        results.where(F.col("result_id") != "")
+        .groupBy("race_id", "event_id", "result_id")
+        .agg(F.min(F.struct("page_no", "pos", *keep)).alias("_f"), F.count(F.lit(1)).alias("copies"))
+    )
+    return firsts.select(
+        "race_id", "event_id", "result_id", F.col("_f.page_no").alias("page_no"), F.col("_f.pos").alias("pos"),
+        *[F.col(f"_f.{c}").alias(c) for c in keep], "copies",
+    )

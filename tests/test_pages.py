@@ -250,3 +250,18 @@ def test_event_stats_caps_and_enrichment_match_brute_force(spark, sf001):
     for e in enriched:
         fr = first_race.get(e["race_id"])
         assert e["race_name"] == (fr["name"] if fr else None) and e["state"] == (fr["state"] if fr else None)
+
+
+def test_event_results_distinct_keeps_first_listing(spark, odd):
+    results = catalog.results_table(read_table(spark, odd, "result_pages"))
+    rows = results.where("result_id != ''").collect()
+    first = {}
+    copies = {}
+    for r in sorted(rows, key=lambda r: (r["page_no"], r["pos"])):
+        k = (r["race_id"], r["event_id"], r["result_id"])
+        first.setdefault(k, r)
+        copies[k] = copies.get(k, 0) + 1
+    got = {(r["race_id"], r["event_id"], r["result_id"]): r for r in catalog.event_results_distinct(results).collect()}
+    assert set(got) == set(first)
+    for k, r in got.items():
+        assert (r["page_no"], r["pos"], r["bib"], r["copies"]) == (first[k]["page_no"], first[k]["pos"], first[k]["bib"], copies[k])
