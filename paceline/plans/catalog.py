@@ -127,19 +127,32 @@ def latest_result_pages(pages: DataFrame) -> DataFrame:
     return out.select(*RESULT_KEYS, F.col("_w.page_id").alias("page_id"), F.col("_w.fetched_at").alias("fetched_at"), "fetches")
 
 
-def cap_results_per_event(results: DataFrame, n: int = 200) -> DataFrame:
+def cap_results_per_event(results: DataFrame, n: int = 200, bucket_pages: int = 1024) -> DataFrame:
     """The first ``n`` results of each event in (page_no, pos) order.
 
-    Ranks are built from per-page counts: a running sum over the pages of an
-    event (one row per page, not per result) gives each page's offset, and a
-    result is kept when ``offset + pos <= n``. A hot event therefore never
-    sorts all its results in one task.
+    A result is kept when the results on earlier pages of its event plus its
+    position do not exceed ``n``. Those page offsets are a two-level prefix
+    sum over per-page counts: running totals over buckets of
+    ``bucket_pages`` consecutive page numbers, then running totals inside each
+    bucket. No window ever holds more than one row per bucket or per page of a
+    bucket, so an event with a very large share of all pages is spread over
+    many tasks instead of one.
     """
-    pages = results.groupBy("race_id", "event_id", "page_no").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("race_id", "event_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pages.select("race_id", "event_id", "page_no", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_off"))
-    offsets = offsets.where(F.col("_off") < n)
-    kept = results.join(offsets, ["race_id", "event_id", "page_no"], "inner").where(F.col("_off") + F.col("pos") <= n)
+    ev = ["race_id", "event_id"]
+    pages = results.groupBy(*ev, "page_no").agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_bucket", F.floor(F.col("page_no") / F.lit(bucket_pages))
+    )
+    buckets = pages.groupBy(*ev, "_bucket").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*ev).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_off = buckets.select(*ev, "_bucket", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_boff"))
+    inside = Window.partitionBy(*ev, "_bucket").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    page_off = pages.select(*ev, "_bucket", "page_no", F.coalesce(F.sum("_c").over(inside), F.lit(0)).alias("_poff"))
+    offsets = (
+        page_off.join(bucket_off.where(F.col("_boff") < n), [*ev, "_bucket"], "inner")
+        .select(*ev, "page_no", (F.col("_boff") + F.col("_poff")).alias("_off"))
+        .where(F.col("_off") < n)
+    )
+    kept = results.join(offsets, [*ev, "page_no"], "inner").where(F.col("_off") + F.col("pos") <= n)
     return kept.select("race_id", "event_id", "page_no", "pos", "result_id")
 
 

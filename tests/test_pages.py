@@ -265,3 +265,16 @@ def test_event_results_distinct_keeps_first_listing(spark, odd):
     assert set(got) == set(first)
     for k, r in got.items():
         assert (r["page_no"], r["pos"], r["bib"], r["copies"]) == (first[k]["page_no"], first[k]["pos"], first[k]["bib"], copies[k])
+
+
+def test_result_caps_cross_page_buckets(spark):
+    """Small buckets force offsets to carry across bucket boundaries."""
+    rows = []
+    for pno in range(1, 12):
+        for pos in range(1, 1 + (pno % 4) * 7):
+            rows.append(("r", "e", pno, pos, f"{pno}-{pos}"))
+    df = spark.createDataFrame(rows, "race_id string, event_id string, page_no int, pos int, result_id string")
+    for n in (1, 7, 30, 60, 500):
+        want = sorted(rows, key=lambda r: (r[2], r[3]))[:n]
+        got = catalog.cap_results_per_event(df, n=n, bucket_pages=3).orderBy("page_no", "pos").collect()
+        assert [tuple(r) for r in got] == want
