@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from paceline.functions.text import clean_text
 from paceline.functions.times import chip_seconds
 from paceline.operators.relational import latest_per_key, spread, top_k
+from paceline.session import materialize
 from paceline.sources.schemas import EVENT_FIELDS, RACE_ADDRESS_FIELDS, RACE_FIELDS, RESULT_FIELDS
-from paceline.sources.xml_pages import race_page, result_page, xml_page_status
+from paceline.sources.xml_pages import page_statuses, parse_race_pages, parse_result_pages
 
 RESULT_KEYS = ["race_id", "event_id", "page_no"]
 
@@ -31,11 +32,7 @@ def _chosen(pages: DataFrame, keys) -> DataFrame:
 
 def parsed_race_pages(pages: DataFrame) -> DataFrame:
     """Chosen, parsed race pages: page_id, page_no, fetched_at, status, races."""
-    parsed = spread(pages.select("page_id", "page_no", "fetched_at", "body")).select(
-        "page_id", "page_no", "fetched_at", race_page(F.col("body")).alias("_p")
-    ).select(
-        "page_id", "page_no", "fetched_at", F.col("_p.status").alias("status"), F.col("_p.races").alias("races")
-    )
+    parsed = parse_race_pages(spread(pages.select("page_id", "page_no", "fetched_at", "body")))
     return parsed.join(_chosen(pages, ["page_no"]), "page_id", "left_semi")
 
 
@@ -91,12 +88,7 @@ def races_by_state(races: DataFrame) -> DataFrame:
 
 def parsed_result_pages(pages: DataFrame) -> DataFrame:
     """Chosen, parsed result pages: page_id, race_id, event_id, page_no, status, results."""
-    parsed = spread(pages.select("page_id", "race_id", "event_id", "page_no", "fetched_at", "body")).select(
-        "page_id", "race_id", "event_id", "page_no", "fetched_at", result_page(F.col("body")).alias("_p")
-    ).select(
-        "page_id", "race_id", "event_id", "page_no", "fetched_at",
-        F.col("_p.status").alias("status"), F.col("_p.results").alias("results"),
-    )
+    parsed = parse_result_pages(spread(pages.select("page_id", "race_id", "event_id", "page_no", "fetched_at", "body")))
     return parsed.join(_chosen(pages, RESULT_KEYS), "page_id", "left_semi")
 
 
@@ -136,9 +128,13 @@ def cap_results_per_event(results: DataFrame, n: int = 200, bucket_pages: int =
     ``bucket_pages`` consecutive page numbers, then running totals inside each
     bucket. No window ever holds more than one row per bucket or per page of a
     bucket, so an event with a very large share of all pages is spread over
-    many tasks instead of one.
+    many tasks instead of one. The (compact) results are checkpointed first,
+    which runs the plan that produces them.
     """
     ev = ["race_id", "event_id"]
+    # The page counts and the final join both read the results: write them
+    # once (eagerly) so the page parsing behind them runs a single time.
+    results = materialize(results.select(*ev, "page_no", "pos", "result_id"))
     pages = results.groupBy(*ev, "page_no").agg(F.count(F.lit(1)).alias("_c")).withColumn(
         "_bucket", F.floor(F.col("page_no") / F.lit(bucket_pages))
     )
@@ -209,21 +205,18 @@ def event_finish_stats(results: DataFrame) -> DataFrame:
 
 def catalog_page_status(race_pages: DataFrame, result_pages: DataFrame) -> DataFrame:
     """missing / empty / ok for every fetch of both catalogue page kinds."""
-    races = spread(race_pages.select("page_id", "page_no", "fetched_at", "body")).select(
-        F.lit("race").alias("kind"), "page_id", "page_no", "fetched_at",
-        xml_page_status(F.col("body"), "races", "race").alias("status"),
-    )
-    results = spread(result_pages.select("page_id", "page_no", "fetched_at", "body")).select(
-        F.lit("result").alias("kind"), "page_id", "page_no", "fetched_at",
-        xml_page_status(F.col("body"), "results", "result").alias("status"),
-    )
+    races = page_statuses(spread(race_pages.select("page_id", "page_no", "fetched_at", "body")), "races", "race")
+    races = races.select(F.lit("race").alias("kind"), "page_id", "page_no", "fetched_at", "status")
+    results = page_statuses(spread(result_pages.select("page_id", "page_no", "fetched_at", "body")), "results", "result")
+    results = results.select(F.lit("result").alias("kind"), "page_id", "page_no", "fetched_at", "status")
     return races.unionByName(results)
 
 
 def quarantined_xml_pages(pages: DataFrame, keys, root_tag: str, item_tag: str) -> DataFrame:
     """page_id and reason ('superseded' or 'missing') of fetches that contribute nothing."""
     chosen = _chosen(pages, keys).select("page_id", F.lit(True).alias("_c"))
-    status = spread(pages.select("page_id", *keys, "fetched_at", "body")).select("page_id", *keys, "fetched_at", xml_page_status(F.col("body"), root_tag, item_tag).alias("_s"))
+    status = page_statuses(spread(pages.select("page_id", *keys, "fetched_at", "body")), root_tag, item_tag)
+    status = status.withColumnRenamed("status", "_s")
     j = status.join(chosen, "page_id", "left")
     reason = F.when(F.col("_c").isNull(), "superseded").when(F.col("_s") == "missing", "missing")
     return j.select("page_id", *keys, "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull())

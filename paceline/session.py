@@ -55,3 +55,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and return a DataFrame reading it.
+
+    For results that several branches of one plan consume (and that are
+    costly to recompute, such as parsed pages): the lineage is cut, every
+    branch reads the written copy, and a lost executor does not force a
+    recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,8 +1,7 @@
 """Race-catalogue and event-result XML pages, parsed on the executors.
 
-The UDFs are marked nondeterministic only so that the optimizer evaluates
-each page's parse exactly once, where it is written in the plan, instead
-of copying it into filters that it pushes below a repartition.
+Parsing runs as a ``mapInPandas`` step, which the optimizer treats as
+opaque: each page is parsed exactly once, where the plan places it.
 
 ``parse_race_page`` and ``parse_result_page`` are small per-page helpers
 over the standard library's expat-based ElementTree: they check that a page
@@ -19,7 +18,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,34 +114,43 @@ RESULT_PAGE_TYPE = T.StructType(
 )
 
 
-def race_page(body: Column) -> Column:
-    """Column of ``struct<status, races>`` for a race-catalogue page body."""
+def _map_pages(pages: DataFrame, added: list, parse) -> DataFrame:
+    """Replace ``body`` by the ``added`` fields that ``parse(body)`` returns, batch by batch.
 
-    @F.pandas_udf(RACE_PAGE_TYPE)
-    def _f(bodies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([parse_race_page(b) for b in bodies], columns=["status", "races"])
+    A ``mapInPandas`` step is opaque to the optimizer: filters on its output
+    are never pushed below it, so each page is parsed exactly once, where
+    the plan places it, and identical parse steps can share one exchange.
+    """
+    kept = [f for f in pages.schema.fields if f.name != "body"]
+    out_schema = T.StructType(kept + added)
+    names = [f.name for f in added]
 
-    return _f.asNondeterministic()(body)
+    def run(batches):
+        for pdf in batches:
+            parsed = [parse(b) for b in pdf["body"]]
+            out = pdf.drop(columns=["body"])
+            for n in names:
+                out[n] = [p[n] for p in parsed]
+            yield out
 
+    return pages.mapInPandas(run, out_schema)
 
-def result_page(body: Column) -> Column:
-    """Column of ``struct<status, results>`` for an event-result page body."""
 
-    @F.pandas_udf(RESULT_PAGE_TYPE)
-    def _f(bodies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([parse_result_page(b) for b in bodies], columns=["status", "results"])
+def parse_race_pages(pages: DataFrame) -> DataFrame:
+    """Race pages with ``body`` replaced by ``status`` and ``races`` (see ``parse_race_page``)."""
+    return _map_pages(pages, list(RACE_PAGE_TYPE.fields), parse_race_page)
 
-    return _f.asNondeterministic()(body)
 
+def parse_result_pages(pages: DataFrame) -> DataFrame:
+    """Result pages with ``body`` replaced by ``status`` and ``results`` (see ``parse_result_page``)."""
+    return _map_pages(pages, list(RESULT_PAGE_TYPE.fields), parse_result_page)
 
-def xml_page_status(body: Column, root_tag: str, item_tag: str) -> Column:
-    """'missing', 'empty' or 'ok' for each page body."""
 
-    @F.pandas_udf(S)
-    def _f(bodies: pd.Series) -> pd.Series:
-        return bodies.map(lambda b: page_status(b, root_tag, item_tag))
-
-    return _f.asNondeterministic()(body)
+def page_statuses(pages: DataFrame, root_tag: str, item_tag: str) -> DataFrame:
+    """Pages with ``body`` replaced by ``status``: 'missing', 'empty' or 'ok'."""
+    return _map_pages(
+        pages, [T.StructField("status", S)], lambda b: {"status": page_status(b, root_tag, item_tag)}
+    )
 
 
 # Ship this module's code with the UDFs so that executors need not have the

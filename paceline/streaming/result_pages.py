@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from paceline.operators.relational import latest_per_key, spread
 from paceline.plans import catalog
 from paceline.sources.schemas import RESULT_FIELDS, RESULT_PAGES
-from paceline.sources.xml_pages import result_page, xml_page_status
+from paceline.sources.xml_pages import page_statuses, parse_result_pages
 from paceline.streaming.common import compact, current_inputs, read_batches, read_stream, run_available, write_batch
 
 KEYS = ["race_id", "event_id", "page_no"]
@@ -34,11 +34,8 @@ OUTPUT_COLUMNS = ["race_id", "event_id", "page_no", "pos"] + RESULT_FIELDS
 
 def _process(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = spread(batch).select(
-            "page_id", "race_id", "event_id", "page_no", "fetched_at", result_page(F.col("body")).alias("_p")
-        ).select(
-            "page_id", "race_id", "event_id", "page_no", "fetched_at",
-            F.col("_p.status").alias("status"), F.col("_p.results").alias("results"),
+        parsed = parse_result_pages(
+            spread(batch.select("page_id", "race_id", "event_id", "page_no", "fetched_at", "body"))
         ).persist()
         try:
             write_batch(parsed.select(*[f.name for f in FETCHES.fields]), f"{out_dir}/fetches", batch_id)
@@ -89,10 +86,10 @@ def start_status_by_hour(spark: SparkSession, pages_path: str, out_dir: str, tim
     checkpoint; each batch rewrites the small complete result.
     """
     stream = read_stream(spark, RESULT_PAGES, pages_path)
-    counts = stream.select(
-        F.date_trunc("hour", F.col("fetched_at")).alias("hour"),
-        xml_page_status(F.col("body"), "results", "result").alias("status"),
-    ).groupBy("hour", "status").agg(F.count(F.lit(1)).alias("pages"))
+    statuses = page_statuses(stream.select("fetched_at", "body"), "results", "result")
+    counts = statuses.select(F.date_trunc("hour", F.col("fetched_at")).alias("hour"), "status").groupBy(
+        "hour", "status"
+    ).agg(F.count(F.lit(1)).alias("pages"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/status")
