@@ -11,7 +11,6 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from paceline.plans import catalog, marathon_ingest, models, races
 from paceline.sources.schemas import MARATHON_PAGES, MARATHON_RESULTS, RACE_PAGES, RESULT_PAGES, SURVEY_RESPONSES

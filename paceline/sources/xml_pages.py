@@ -16,10 +16,8 @@ import xml.etree.ElementTree as ET
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paceline.sources.schemas import EVENT_FIELDS, RACE_ADDRESS_FIELDS, RACE_FIELDS
