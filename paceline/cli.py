@@ -111,6 +111,13 @@ def stream(spark, kind: str, source: str, out: str) -> None:
     starts[kind](spark, source, out)
 
 
+def compact_stream(spark, kind: str, out: str) -> None:
+    """Snapshot a page stream's current table so later reads skip the batches it covers."""
+    from paceline.streaming import marathon_pages, result_pages
+
+    {"marathon-pages": marathon_pages.compact_results, "result-pages": result_pages.compact_results}[kind](spark, out)
+
+
 def main(argv=None) -> int:
     ap = argparse.ArgumentParser(prog="paceline", description=__doc__.splitlines()[0])
     sub = ap.add_subparsers(dest="cmd", required=True)
@@ -135,6 +142,7 @@ def main(argv=None) -> int:
     cmd("upsert-survey", upsert_survey, "source", "table")
     cmd("train-tree", train_tree, "source", "kind", "model_out", fmt="parquet")
     cmd("stream", stream, "kind", "source", "out")
+    cmd("compact-stream", compact_stream, "kind", "out")
 
     ns = ap.parse_args(argv)
     spark = _session()

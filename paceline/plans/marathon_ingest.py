@@ -101,11 +101,9 @@ def stitch_records(rows: Column) -> Column:
 def raw_records(pages: DataFrame, chosen_only: bool = True) -> DataFrame:
     """One row per stitched record: year, page_no, record_no (from 1), page_id, cells."""
     usable = spread(pages.where(page_problem(F.col("body")).isNull()).select("page_id", "year", "page_no", "body"))
-    # The UDF output is materialised as a column first: higher-order functions
-    # may not wrap a Python UDF call.
     extracted = (
-        usable.select("page_id", "year", "page_no", html_table_rows(F.col("body")).alias("_rows"))
-        .select("page_id", "year", "page_no", drop_blank_rows(F.col("_rows")).alias("_rows"))
+        html_table_rows(usable)
+        .select("page_id", "year", "page_no", drop_blank_rows(F.col("rows")).alias("_rows"))
         .select("page_id", "year", "page_no", stitch_records(F.col("_rows")).alias("_recs"))
     )
     records = extracted.select(

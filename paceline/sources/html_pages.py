@@ -3,7 +3,7 @@
 The only per-row Python here is ``table_rows``: a small tokenizer that
 lists, for each descendant ``tr`` of the first table carrying a CSS class,
 the stripped text of each of its descendant ``td`` elements (nested tables
-included, ``th`` excluded). It runs inside a vectorised pandas UDF on the
+included, ``th`` excluded). It runs in a ``mapInPandas`` step on the
 executors, one page per value; everything after it (blank-row removal,
 record stitching, typing) is native Spark.
 """
@@ -15,10 +15,8 @@ import re
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 _TOKEN = re.compile(
@@ -118,15 +116,22 @@ def table_rows(body: str | None, css_class: str = "tablegrid_table") -> list | N
 ROWS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
 
-def html_table_rows(body: Column, css_class: str = "tablegrid_table") -> Column:
-    """Column of ``array<array<string>>``: the cell texts of each row of the table."""
+def html_table_rows(pages: DataFrame, css_class: str = "tablegrid_table") -> DataFrame:
+    """``pages`` with ``body`` replaced by ``rows``: the cell texts of each table row.
 
-    @F.pandas_udf(ROWS_TYPE)
-    def _rows(bodies: pd.Series) -> pd.Series:
-        return bodies.map(lambda b: table_rows(b, css_class))
+    Runs as a ``mapInPandas`` step, which the optimizer never splits or
+    duplicates, so each page is tokenized once where the plan places it.
+    """
+    kept = [f for f in pages.schema.fields if f.name != "body"]
+    out_schema = T.StructType(kept + [T.StructField("rows", ROWS_TYPE)])
+
+    def run(batches):
+        for pdf in batches:
+            out = pdf.drop(columns=["body"])
+            out["rows"] = [table_rows(b, css_class) for b in pdf["body"]]
+            yield out
 
-    # Nondeterministic only so the optimizer parses each page once, where written.
-    return _rows.asNondeterministic()(body)
+    return pages.mapInPandas(run, out_schema)
 
 
 # Ship this module's code with the UDFs so that executors need not have the
