@@ -6,6 +6,9 @@ from paceline.functions import bucket_index, chip_seconds, clean_text, duration_
 from paceline.sources.sinks import delimited_lines
 
 
+# Values below are made up for the tests.
+
+
 def _one(spark, rows, schema, expr):
     return [r[0] for r in spark.createDataFrame(rows, schema).select(expr).collect()]
 

@@ -15,6 +15,9 @@ def test_indexes_and_cardinality_match_expected_sql(spark, data_dir, which):
     assert_matches(models.feature_cardinality(t), duck(root), models_sql.CHECK_FEATURE_CARDINALITY_SQL)
 
 
+# Survey answers built below are made up for the tests.
+
+
 def _stat(spark, rows):
     full = []
     for i, r in enumerate(rows):

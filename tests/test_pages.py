@@ -30,6 +30,10 @@ def test_table_rows_edge_cases():
     assert table_rows("<html><table class='other'><tr><td>x</td></tr></table></html>") is None
 
 
+# Pages, runners, races and results below are made up for the tests; some are
+# deliberately cut off or malformed.
+
+
 def _page(rows, nxt=True, tail="</html>\n"):
     parts = ["<html><body><table class=\"tablegrid_table\"><tr class=\"tr_header\"><th>Bib</th></tr>"]
     for cells in rows:
@@ -60,7 +64,7 @@ def test_blank_rows_stitching_and_fetch_choice(spark):
     # page 1 fetched twice: the later fetch wins even if stored first; 5 rows -> 1 record
     p1_new = _page(_runner(3) + [["only"]])
     p1_old = _page(_runner(4) + _runner(5))
-    truncated = _page(_runner(6))[:-20]
+    truncated = _page(_runner(6))[:-20]  # made up: a page cut off before </html>
     pages = _pages_df(
         spark,
         [(1, 2019, 0, 1, p0), (2, 2019, 1, 9, p1_new), (3, 2019, 1, 5, p1_old), (4, 2019, 2, 1, truncated)],

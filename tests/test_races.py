@@ -40,6 +40,9 @@ def test_matches_expected_sql(spark, data_dir, which, name, fn, sql):
     assert_matches(fn(read_table(spark, root, "marathon_results")), duck(root), sql)
 
 
+# Result rows built below are made up for the tests.
+
+
 def _row(**kw):
     base = {f.name: None for f in MARATHON_RESULTS.fields}
     base.update(kw)

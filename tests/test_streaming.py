@@ -1,5 +1,6 @@
 """Streams fed file by file, out of time order and with a restart, must end
-equal to the batch jobs over the whole table."""
+equal to the batch jobs over the whole table. The stored tables are re-split
+into files for this; no content is invented."""
 
 import os
 

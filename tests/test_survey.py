@@ -43,6 +43,9 @@ def test_stat_matches_expected_sql(spark, data_dir, which, name, fn, sql):
     assert_matches(fn(read_table(spark, root, "survey_stat")), duck(root), sql)
 
 
+# Survey answers built below are made up for the tests.
+
+
 def _stat(spark, rows):
     full = []
     for i, r in enumerate(rows):
