@@ -112,10 +112,15 @@ def stream(spark, kind: str, source: str, out: str) -> None:
 
 
 def compact_stream(spark, kind: str, out: str) -> None:
-    """Snapshot a page stream's current table so later reads skip the batches it covers."""
-    from paceline.streaming import marathon_pages, result_pages
+    """Snapshot a stream's current state so later reads skip the batches it covers."""
+    from paceline.streaming import marathon_pages, result_pages, survey
 
-    {"marathon-pages": marathon_pages.compact_results, "result-pages": result_pages.compact_results}[kind](spark, out)
+    compactors = {
+        "marathon-pages": marathon_pages.compact_results,
+        "result-pages": result_pages.compact_results,
+        "survey-counts": survey.compact_treatment_counts,
+    }
+    compactors[kind](spark, out)
 
 
 def main(argv=None) -> int:

@@ -60,7 +60,7 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _numbered_dirs(spark: SparkSession, folder: str, prefix: str, marker: str) -> list[int]:
+def numbered_dirs(spark: SparkSession, folder: str, prefix: str, marker: str) -> list[int]:
     """Numbers N of ``folder/<prefix>N`` directories that contain ``marker``."""
     jvm, p, fs = _fs(spark, folder)
     if not fs.exists(p):
@@ -76,7 +76,7 @@ def _numbered_dirs(spark: SparkSession, folder: str, prefix: str, marker: str) -
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
     """The newest committed snapshot: its rows folder, written last, is complete."""
-    done = _numbered_dirs(spark, f"{out_dir}/snapshots", "upto=", "rows/_SUCCESS")
+    done = numbered_dirs(spark, f"{out_dir}/snapshots", "upto=", "rows/_SUCCESS")
     return done[-1] if done else None
 
 
@@ -116,7 +116,7 @@ def compact(spark: SparkSession, out_dir: str, fetch_schema, row_schema, choose)
     """
     from pyspark.sql import functions as F
 
-    batches = _numbered_dirs(spark, f"{out_dir}/fetches", "batch_id=", "_SUCCESS")
+    batches = numbered_dirs(spark, f"{out_dir}/fetches", "batch_id=", "_SUCCESS")
     if not batches:
         return None
     upto = batches[-1]

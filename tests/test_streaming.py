@@ -72,7 +72,9 @@ def test_survey_stream_counts_latest_answers(spark, odd, scratch):
     s = read_table(spark, odd, "survey_responses")
     parts = _split_into_files(s.select("submitted_at", *[c for c in s.columns if c != "submitted_at"]), f"{scratch}/parts", 3)
     out = f"{scratch}/out"
-    _feed(spark, parts, f"{scratch}/src", survey_stream.start_treatment_counts, out, 1)
+    _feed(spark, parts, f"{scratch}/src", survey_stream.start_treatment_counts, out, 1,
+          between=survey_stream.compact_treatment_counts)
+    assert os.path.isdir(f"{out}/snapshots")
     latest = survey.latest_responses(s)
     want = latest.groupBy("Country", "treatment").agg(F.count(F.lit(1)).alias("respondents"))
     assert _same(survey_stream.current_treatment_counts(spark, out), want)
