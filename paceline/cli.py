@@ -17,8 +17,26 @@ from paceline.sources.schemas import MARATHON_PAGES, MARATHON_RESULTS, RACE_PAGE
 from paceline.sources.sinks import upsert_latest, write_csv, write_delimited, write_partitioned
 
 
+# Defaults for this command's own session, applied only where the user's
+# configuration (spark-submit --conf, spark-defaults) sets nothing: page
+# bodies run to ~90 KB, so Arrow batches of a few hundred pages keep the
+# parsers' memory small.
+SESSION_DEFAULTS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("paceline").getOrCreate()
+    from pyspark import SparkConf
+
+    given = SparkConf()
+    builder = SparkSession.builder.appName("paceline")
+    for key, value in SESSION_DEFAULTS.items():
+        if not given.contains(key):
+            builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def ingest_marathon_pages(spark, pages: str, out: str, quarantine: str) -> None:
