@@ -307,26 +307,25 @@ def marathon_results_distinct(r: DataFrame) -> DataFrame:
 
 
 def marathon_results_validation(r: DataFrame) -> DataFrame:
-    """Distinct rows that fail a check, with their copy count and one flag per problem."""
-    from paceline.sources.schemas import MARATHON_COLUMNS, SPLIT_COLUMNS
+    """Distinct rows that fail a check, with their copy count and one flag per problem.
+
+    Each time is parsed once; "not increasing" compares every readable time
+    with the nearest readable one before it (a ``coalesce`` over the earlier
+    columns), so all checks are plain native expressions.
+    """
+    from paceline.sources.schemas import MARATHON_COLUMNS
 
     grouped = r.groupBy(*MARATHON_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    ordered = ["time_5k", "time_10k", "time_15k", "time_20k", "time_half",
-               "time_25k", "time_30k", "time_35k", "time_40k", "time_total"]
-    secs = F.filter(F.array(*[SEC(c) for c in ordered]), lambda x: x.isNotNull())
-    n = F.size(secs)
-    decreasing = F.when(
-        n > 1,
-        F.exists(
-            F.arrays_zip(F.slice(secs, 1, n - 1).alias("a"), F.slice(secs, 2, n - 1).alias("b")),
-            lambda p: p["b"] < p["a"],
-        ),
-    ).otherwise(F.lit(False))
-    flagged = grouped.select(
+    ordered = TIME_COLUMNS  # 5k ... 40k, then the total
+    secs = grouped.select("year", "bib", "rowid", "copies", "age", *[SEC(c).alias(f"_s{i}") for i, c in enumerate(ordered)])
+    s = [F.col(f"_s{i}") for i in range(len(ordered))]
+    # s[i] below the nearest readable earlier time; NULLs are skipped, equal values pass
+    drops = [F.coalesce(s[i] < F.coalesce(*reversed(s[:i])), F.lit(False)) for i in range(1, len(ordered))]
+    flagged = secs.select(
         "year", "bib", "rowid", "copies",
-        SEC("time_total").isNull().alias("bad_total"),
-        F.greatest(*[SEC(c).isNull() for c in SPLIT_COLUMNS]).alias("bad_split"),
-        decreasing.alias("not_increasing"),
+        s[-1].isNull().alias("bad_total"),
+        F.greatest(*[x.isNull() for x in s[:-1]]).alias("bad_split"),
+        F.greatest(*drops).alias("not_increasing"),
         F.col("age").isNull().alias("no_age"),
         (F.col("copies") > 1).alias("repeated"),
     )
