@@ -84,3 +84,8 @@ def survey_answer_profile(spark, root):
 
 def survey_factor_crosstab(spark, root):
     return survey.survey_factor_crosstab(_s(spark, root))
+
+
+def survey_answer_changes(spark, root):
+    """Per question, resubmitting respondents and how many changed their first answer."""
+    return survey.survey_answer_changes(_s(spark, root))

@@ -144,3 +144,31 @@ def survey_factor_crosstab(s: DataFrame) -> DataFrame:
     questions = [q for q in SURVEY_ANSWERS if q != "treatment"]
     long = _answers_long(latest, questions, extra=["treatment"])
     return long.groupBy("question", "answer", "treatment").agg(F.count(F.lit(1)).alias("respondents"))
+
+
+def survey_answer_changes(s: DataFrame) -> DataFrame:
+    """Per question: respondents who resubmitted, and how many changed the answer
+    they first gave (NULL compared as a value).
+
+    One aggregate per respondent keeps the first and the latest submission
+    (``min``/``max`` over structs led by ``submitted_at``, reduced before the
+    shuffle), then one ``inline`` compares all 25 answers in a single pass.
+    """
+    answers = [F.col(q) for q in SURVEY_ANSWERS]
+    per = s.groupBy("response_id").agg(
+        F.min(F.struct(F.col("submitted_at"), *answers)).alias("_first"),
+        F.max(F.struct(F.col("submitted_at"), *answers)).alias("_last"),
+    ).where(F.col("_first.submitted_at") < F.col("_last.submitted_at"))
+    pairs = per.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(q).alias("question"), (~F.col(f"_first.{q}").eqNullSafe(F.col(f"_last.{q}"))).alias("_changed"))
+                    for q in SURVEY_ANSWERS
+                ]
+            )
+        )
+    )
+    return pairs.groupBy("question").agg(
+        F.count(F.lit(1)).alias("resubmitters"), F.count_if("_changed").alias("changed")
+    )

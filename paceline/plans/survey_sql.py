@@ -62,3 +62,18 @@ SURVEY_FACTOR_CROSSTAB_SQL = (
         if q != "treatment"
     )
 )
+
+SURVEY_ANSWER_CHANGES_SQL = (
+    "WITH firsts AS (SELECT DISTINCT * FROM survey_responses s WHERE submitted_at = "
+    "(SELECT MIN(submitted_at) FROM survey_responses x WHERE x.response_id = s.response_id)), "
+    "lasts AS (SELECT DISTINCT * FROM survey_responses s WHERE submitted_at = "
+    "(SELECT MAX(submitted_at) FROM survey_responses x WHERE x.response_id = s.response_id)), "
+    "pairs AS (SELECT f.*, "
+    + ", ".join(f'l."{q}" AS "l_{q}"' for q in SURVEY_ANSWERS)
+    + " FROM firsts f JOIN lasts l USING (response_id) WHERE f.submitted_at < l.submitted_at) "
+    + " UNION ALL ".join(
+        f"SELECT '{q}' AS question, COUNT(*) AS resubmitters, "
+        f'COUNT(*) FILTER (WHERE "{q}" IS DISTINCT FROM "l_{q}") AS changed FROM pairs'
+        for q in SURVEY_ANSWERS
+    )
+)

@@ -18,6 +18,7 @@ S = [
     ("survey_latest_responses", survey.latest_responses, survey_sql.SURVEY_LATEST_RESPONSES_SQL),
     ("survey_answer_profile", survey.survey_answer_profile, survey_sql.SURVEY_ANSWER_PROFILE_SQL),
     ("survey_factor_crosstab", survey.survey_factor_crosstab, survey_sql.SURVEY_FACTOR_CROSSTAB_SQL),
+    ("survey_answer_changes", survey.survey_answer_changes, survey_sql.SURVEY_ANSWER_CHANGES_SQL),
 ]
 T = [
     ("treatment_by_company_support", survey.treatment_by_company_support, survey_sql.TREATMENT_BY_COMPANY_SUPPORT_SQL),
