@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,13 +164,22 @@ def tree(max_depth: int = 5, max_bins: int = 32) -> DecisionTreeClassifier:
 
 
 def tree_one_hot(train: DataFrame, labels) -> PipelineModel:
-    """Index, one-hot (last category dropped), assemble, then a Gini tree of depth 5 and 32 bins."""
+    """Index, one-hot (last category dropped), assemble, then a Gini tree of depth 5 and 32 bins.
+
+    A feature with k training categories becomes k - 1 slots. A value unseen
+    in training is indexed k and clipped onto the last category, so it is
+    scored with the all-zero block.
+    """
+    indexer = feature_indexer().fit(train)
+    clips = ", ".join(
+        f"LEAST(`{c}_idx`, {float(len(lbls) - 1)}) AS `{c}_cidx`" for c, lbls in zip(FEATURES, indexer.labelsArray)
+    )
     stages = [
         labels,
-        feature_indexer(),
+        indexer,
+        SQLTransformer(statement=f"SELECT *, {clips} FROM __THIS__"),
         OneHotEncoder(
-            inputCols=[f"{c}_idx" for c in FEATURES], outputCols=[f"{c}_vec" for c in FEATURES],
-            dropLast=True, handleInvalid="keep",
+            inputCols=[f"{c}_cidx" for c in FEATURES], outputCols=[f"{c}_vec" for c in FEATURES], dropLast=True,
         ),
         VectorAssembler(inputCols=[f"{c}_vec" for c in FEATURES], outputCol="features"),
         tree(),
