@@ -114,3 +114,8 @@ def marathon_results_distinct(spark, root):
 
 def marathon_results_validation(spark, root):
     return races.marathon_results_validation(_r(spark, root))
+
+
+def runner_year_over_year(spark, root):
+    """Per linked person and year: best finish seconds and the change from their previous race year."""
+    return races.runner_year_over_year(_r(spark, root))

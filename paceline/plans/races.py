@@ -391,3 +391,26 @@ def runner_identity_links(r: DataFrame) -> DataFrame:
         F.concat(F.col("_first.year").cast("string"), F.lit("/"), F.col("_first.bib")).alias("person"),
         "members",
     )
+
+
+def runner_year_over_year(r: DataFrame) -> DataFrame:
+    """Per linked person and race year: best finish seconds, and the change from
+    the person's previous race year.
+
+    Persons come from ``runner_identity_links``. Each person is first reduced
+    to one row per race year (a partial aggregate), so the ordered window
+    that finds the previous year holds at most one row per calendar year.
+    """
+    links = runner_identity_links(r)
+    timed = r.select("year", "bib", SEC("time_total").alias("_t"))
+    per_year = (
+        timed.join(links.select("year", "bib", "person"), ["year", "bib"], "inner")
+        .groupBy("person", "year")
+        .agg(F.min("_t").alias("best_seconds"))
+    )
+    w = Window.partitionBy("person").orderBy("year")
+    return per_year.select(
+        "person", "year", "best_seconds",
+        F.lag("year").over(w).alias("prev_year"),
+        F.lag("best_seconds").over(w).alias("prev_best_seconds"),
+    ).withColumn("change_seconds", F.col("best_seconds") - F.col("prev_best_seconds"))

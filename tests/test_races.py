@@ -175,3 +175,32 @@ def test_year_filter_prunes_to_one_partition_and_pushes_filters(spark, scratch):
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
     assert "PushedFilters: [IsNotNull(place_overall), LessThanOrEqual(place_overall,10)]" in plan
     assert plan.count("FileScan") == 1
+
+
+def test_year_over_year_matches_brute_force(spark, odd):
+    from paceline.functions.times import duration_seconds
+
+    r = read_table(spark, odd, "marathon_results")
+    person = {(x["year"], x["bib"]): x["person"] for x in races.runner_identity_links(r).collect()}
+    best = {}
+    for x in r.select("year", "bib", duration_seconds("time_total").alias("t")).collect():
+        k = (person[(x["year"], x["bib"])], x["year"])
+        if k not in best:
+            best[k] = None
+        if x["t"] is not None and (best[k] is None or x["t"] < best[k]):
+            best[k] = x["t"]
+    want = {}
+    by_person = {}
+    for (p, y) in best:
+        by_person.setdefault(p, []).append(y)
+    for p, ys in by_person.items():
+        ys.sort()
+        for i, y in enumerate(ys):
+            prev = ys[i - 1] if i else None
+            pb = best[(p, prev)] if prev is not None else None
+            b = best[(p, y)]
+            want[(p, y)] = (b, prev, pb, None if b is None or pb is None else b - pb)
+    got = {(x["person"], x["year"]): (x["best_seconds"], x["prev_year"], x["prev_best_seconds"], x["change_seconds"])
+           for x in races.runner_year_over_year(r).collect()}
+    assert got == want
+    assert any(v[1] is not None for v in want.values())
