@@ -25,7 +25,9 @@ def load_marathon_results(spark, source: str, table_dir: str, name: str = "marat
 
 
 def marathon_results_load(spark, root):
-    return load_marathon_results(spark, table_path(root, "marathon_results"), work_dir(spark, "marathon_results"))
+    return load_marathon_results(
+        spark, table_path(root, "marathon_results"), work_dir(spark, "marathon_results"), name="paceline_marathon_results"
+    )
 
 
 def load_survey_table(spark, source: str, name: str = "survey_responses", preview: int = 0):
@@ -40,7 +42,7 @@ def load_survey_table(spark, source: str, name: str = "survey_responses", previe
 
 
 def survey_table_load(spark, root):
-    return load_survey_table(spark, table_path(root, "survey_responses"))
+    return load_survey_table(spark, table_path(root, "survey_responses"), name="paceline_survey_responses")
 
 
 def survey_stat_csv(spark, path: str):

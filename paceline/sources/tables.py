@@ -25,7 +25,13 @@ def ddl_columns(schema) -> str:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Idempotent drop before re-creation."""
+    """Idempotent drop of a catalog table before re-creation.
+
+    ``DROP TABLE`` would also drop a temporary view of the same name, so a
+    name held by a temporary view is refused instead.
+    """
+    if any(t.isTemporary and t.name == name for t in spark.catalog.listTables()):
+        raise ValueError(f"{name!r} names a temporary view; choose another table name")
     spark.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
 
 

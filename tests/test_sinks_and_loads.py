@@ -55,3 +55,14 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, odd, scratch):
     assert first.count() == s.select("response_id").distinct().count()
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
     assert read_versioned(spark, table).count() == first.count()
+
+
+def test_drop_table_refuses_a_temporary_view(spark):
+    import pytest
+
+    from paceline.sources.tables import drop_table
+
+    spark.range(1).createOrReplaceTempView("paceline_view_test")
+    with pytest.raises(ValueError, match="temporary view"):
+        drop_table(spark, "paceline_view_test")
+    assert spark.table("paceline_view_test").count() == 1
