@@ -1,7 +1,8 @@
 """Race catalogue and event results, from fetched XML pages.
 
 Each page is parsed once on the executors into compact nested arrays
-(``race_page`` / ``result_page``); fetch choice runs on page metadata only,
+(``parse_race_pages`` / ``parse_result_pages``); fetch choice runs on page
+metadata only,
 and the parsed pages - not the bodies - are semi-joined to the chosen
 fetches. Field cleaning, lookups, explosion into rows, caps, counts and
 joins are native Spark.
