@@ -57,13 +57,13 @@ def share_of_group(counts: DataFrame, group, count_col: str = "cnt", name: str =
 def semi_join(df: DataFrame, keys_df: DataFrame, on, broadcast_bound: int | None = None) -> DataFrame:
     """Rows of ``df`` whose key is in ``keys_df`` (NULL never matches).
 
-    Pass ``broadcast_bound`` only when ``keys_df`` is known to hold at most
-    that many rows (for example after a ``limit``); the key side is then
+    Pass ``broadcast_bound`` only when ``keys_df`` holds at most that many
+    rows by construction (for example a top-``n``); the key side is then
     broadcast and ``df`` is not shuffled. Otherwise Spark plans a shuffle
     join, which adaptive execution can split for skewed keys.
     """
     if broadcast_bound is not None:
-        keys_df = F.broadcast(keys_df.limit(broadcast_bound))
+        keys_df = F.broadcast(keys_df)
     return df.join(keys_df, on=on, how="left_semi")
 
 
