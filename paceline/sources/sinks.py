@@ -11,9 +11,21 @@ from pyspark.sql import functions as F
 from paceline.operators.relational import latest_per_key
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row, quoting fields that need it; no index column."""
-    df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"').csv(path)
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """CSV with a header row, quoting fields that need it; no index column.
+
+    Leading and trailing blanks are written as they are (Spark's CSV writer
+    trims them unless told not to).
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", header)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def delimited_lines(df: DataFrame, trailing_comma: bool = True) -> DataFrame:

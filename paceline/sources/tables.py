@@ -75,3 +75,24 @@ def create_csv_table(spark: SparkSession, name: str, schema, path: str, header:
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV with a header and types inferred from the data."""
     return spark.read.csv(path, header=True, inferSchema=True)
+
+
+def read_results_csv(spark: SparkSession, path: str, partitioned: bool = True) -> DataFrame:
+    """Headerless comma-delimited marathon results with the fixed schema.
+
+    CSV cannot tell an empty field from a missing one and Spark reads both as
+    NULL; a home town is never missing in the table, only empty (runners from
+    abroad have no state), so ``city``, ``state`` and ``country`` read as ''.
+    ``year`` comes from ``year=`` folders when ``partitioned``, else from the
+    last field of each line.
+    """
+    from pyspark.sql import functions as F
+
+    from paceline.sources.schemas import MARATHON_RESULTS
+
+    # With year= folders Spark fills the partition column named in the schema.
+    df = spark.read.schema(MARATHON_RESULTS).csv(path, header=False)
+    return df.select(
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in ("city", "state", "country") else F.col(c)
+          for c in df.columns]
+    )

@@ -25,7 +25,12 @@ def test_raw_record_csv_has_a_header(spark, odd, scratch):
     cli.export_raw_records(spark, table_path(odd, "marathon_pages"), f"{scratch}/csv")
     back = spark.read.csv(f"{scratch}/csv", header=True)
     assert back.columns[:4] == ["year", "page_no", "record_no", "Bib"] and len(back.columns) == 27
-    assert back.count() == marathon_ingest.raw_record_table(read_table(spark, odd, "marathon_pages")).count()
+    raw = marathon_ingest.raw_record_table(read_table(spark, odd, "marathon_pages"))
+    assert back.count() == raw.count()
+    # values are written unaltered, blanks included
+    exact = spark.read.csv(f"{scratch}/csv", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    cols = ["Bib", "Name", "City", "Official_Time"]
+    assert exact.select(*cols).exceptAll(raw.select(*cols).na.fill("")).count() == 0
 
 
 def test_validation_splits_quarantine_and_clean(spark, odd, scratch):

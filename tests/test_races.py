@@ -204,3 +204,20 @@ def test_year_over_year_matches_brute_force(spark, odd):
            for x in races.runner_year_over_year(r).collect()}
     assert got == want
     assert any(v[1] is not None for v in want.values())
+
+
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_loyal_runners_survive_a_csv_round_trip(spark, sf001, scratch, partitioned):
+    from paceline.sources.tables import read_results_csv
+
+    r = read_table(spark, sf001, "marathon_results").where("city is not null and state is not null and country is not null")
+    out = f"{scratch}/csv"
+    writer = r.write.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    if partitioned:
+        writer.partitionBy("year").csv(out)
+    else:
+        writer.csv(out)
+    back = read_results_csv(spark, out, partitioned=partitioned)
+    assert back.where("state = ''").count() == r.where("state = ''").count() > 0
+    want = sorted(map(tuple, races.loyal_runner_years(r).collect()))
+    assert sorted(map(tuple, races.loyal_runner_years(back).collect())) == want
