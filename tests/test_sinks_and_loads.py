@@ -66,3 +66,19 @@ def test_drop_table_refuses_a_temporary_view(spark):
     with pytest.raises(ValueError, match="temporary view"):
         drop_table(spark, "paceline_view_test")
     assert spark.table("paceline_view_test").count() == 1
+
+
+def test_csv_survey_tables(spark, odd, scratch):
+    from paceline.jobs.loads import survey_stat_csv
+    from paceline.sources.schemas import SURVEY_STAT
+    from paceline.sources.tables import create_csv_table, drop_table
+
+    t = read_table(spark, odd, "survey_stat")
+    write_csv(t, f"{scratch}/stat")
+    drop_table(spark, "stat_csv_test")
+    fixed = create_csv_table(spark, "stat_csv_test", SURVEY_STAT, f"{scratch}/stat")
+    assert fixed.schema == SURVEY_STAT and fixed.count() == t.count()
+    inferred = survey_stat_csv(spark, f"{scratch}/stat")
+    assert dict(inferred.dtypes)["response_id"] in ("int", "bigint")
+    assert all(dict(inferred.dtypes)[c] == "string" for c in inferred.columns[1:])
+    assert inferred.count() == t.count()
