@@ -129,6 +129,20 @@ def stream(spark, kind: str, source: str, out: str) -> None:
     starts[kind](spark, source, out)
 
 
+def run_job(spark, job: str, root: str, out: str, fmt: str = "parquet") -> None:
+    """Run one named job over the tables under ``root`` and write its result to ``out``."""
+    from paceline.jobs import available
+
+    jobs = available()
+    if job not in jobs:
+        raise SystemExit(f"unknown job {job!r}; known jobs: {', '.join(sorted(jobs))}")
+    result = jobs[job](spark, root)
+    if fmt == "csv":
+        write_csv(result, out)
+    else:
+        result.write.mode("overwrite").format(fmt).save(out)
+
+
 def compact_stream(spark, kind: str, out: str) -> None:
     """Snapshot a stream's current state so later reads skip the batches it covers."""
     from paceline.streaming import marathon_pages, result_pages, survey
@@ -166,6 +180,7 @@ def main(argv=None) -> int:
     cmd("train-tree", train_tree, "source", "kind", "model_out", fmt="parquet")
     cmd("stream", stream, "kind", "source", "out")
     cmd("compact-stream", compact_stream, "kind", "out")
+    cmd("run", run_job, "job", "root", "out", fmt="parquet")
 
     ns = ap.parse_args(argv)
     spark = _session()

@@ -60,3 +60,15 @@ def test_train_tree_saves_a_model(spark, odd, scratch):
     cli.train_tree(spark, table_path(odd, "survey_stat"), "indexed", f"{scratch}/model")
     model = PipelineModel.load(f"{scratch}/model")
     assert len(model.stages) == 4
+
+
+def test_every_job_is_runnable_by_name(spark, odd, scratch):
+    from paceline.jobs import available
+
+    jobs = available()
+    assert {"pace_by_age_group", "event_results_ingest", "stream_survey_treatment_counts", "score_survey_treatment"} <= set(jobs)
+    assert len(jobs) >= 81
+    cli.run_job(spark, "country_distribution", odd, f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
+    cli.run_job(spark, "treatment_counts", odd, f"{scratch}/csv", fmt="csv")
+    assert spark.read.csv(f"{scratch}/csv", header=True).columns == ["treatment", "treat_count"]
