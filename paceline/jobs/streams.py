@@ -22,7 +22,10 @@ def stream_result_pages_ingest(spark, root):
 
 def stream_crawl_status_by_hour(spark, root):
     out = work_dir(spark, "stream_crawl_status_by_hour")
-    result_pages.start_status_by_hour(spark, table_path(root, "result_pages"), out)
+    # one stored file: spread its pages over the cluster before checking them
+    result_pages.start_status_by_hour(
+        spark, table_path(root, "result_pages"), out, parse_partitions=spark.sparkContext.defaultParallelism
+    )
     return result_pages.current_status_by_hour(spark, out)
 
 

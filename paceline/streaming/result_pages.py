@@ -79,14 +79,21 @@ def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------ crawl health
 
 
-def start_status_by_hour(spark: SparkSession, pages_path: str, out_dir: str, timeout_s: float | None = None):
+def start_status_by_hour(
+    spark: SparkSession, pages_path: str, out_dir: str, timeout_s: float | None = None,
+    parse_partitions: int | None = None,
+):
     """Running page counts per (hour, status); no watermark, so late pages still count.
 
     The aggregate state (one row per hour and status) lives in the
-    checkpoint; each batch rewrites the small complete result.
+    checkpoint; each batch rewrites the small complete result. Pages are
+    checked in as many tasks as the arriving files give, or spread over
+    ``parse_partitions`` tasks when the source delivers few large files.
     """
-    stream = read_stream(spark, RESULT_PAGES, pages_path)
-    statuses = page_statuses(stream.select("fetched_at", "body"), "results", "result")
+    stream = read_stream(spark, RESULT_PAGES, pages_path).select("fetched_at", "body")
+    if parse_partitions:
+        stream = stream.repartition(parse_partitions)
+    statuses = page_statuses(stream, "results", "result")
     counts = statuses.select(F.date_trunc("hour", F.col("fetched_at")).alias("hour"), "status").groupBy(
         "hour", "status"
     ).agg(F.count(F.lit(1)).alias("pages"))
