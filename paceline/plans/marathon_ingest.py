@@ -106,9 +106,13 @@ def raw_records(pages: DataFrame, chosen_only: bool = True) -> DataFrame:
         .select("page_id", "year", "page_no", drop_blank_rows(F.col("rows")).alias("_rows"))
         .select("page_id", "year", "page_no", stitch_records(F.col("_rows")).alias("_recs"))
     )
-    records = extracted.select(
-        "page_id", "year", "page_no", F.posexplode("_recs").alias("_pos", "cells")
-    ).select("page_id", "year", "page_no", (F.col("_pos") + 1).alias("record_no"), "cells")
+    # posexplode_outer plus a null filter: a plain posexplode would make the
+    # optimizer infer a size filter that recomputes the stitching per page.
+    records = (
+        extracted.select("page_id", "year", "page_no", F.posexplode_outer("_recs").alias("_pos", "cells"))
+        .where(F.col("cells").isNotNull())
+        .select("page_id", "year", "page_no", (F.col("_pos") + 1).alias("record_no"), "cells")
+    )
     if not chosen_only:
         return records
     chosen = latest_fetches(pages).select("page_id")
