@@ -69,3 +69,8 @@ def result_page_quarantine(spark, root):
 def event_results_distinct(spark, root):
     """Each result id of an event once, at its first page position, with its copy count."""
     return catalog.event_results_distinct(catalog.results_table(_results(spark, root)))
+
+
+def event_pace_distribution(spark, root):
+    """Results per event and 30-second pace bucket."""
+    return catalog.event_pace_distribution(catalog.results_table(_results(spark, root)))

@@ -240,3 +240,15 @@ def event_results_distinct(results: DataFrame) -> DataFrame:
         "race_id", "event_id", "result_id", F.col("_f.page_no").alias("page_no"), F.col("_f.pos").alias("pos"),
         *[F.col(f"_f.{c}").alias(c) for c in keep], "copies",
     )
+
+
+def event_pace_distribution(results: DataFrame, width: int = 30) -> DataFrame:
+    """Results per event and ``width``-second bucket of pace per mile.
+
+    Paces read like chip times (``m:ss`` or ``h:mm:ss``, optional fraction);
+    an unreadable pace is a NULL bucket. One partial aggregate per task
+    before the shuffle, so a hot event costs one row per task and bucket.
+    """
+    pace = chip_seconds("pace")
+    bucket = F.floor(pace / F.lit(width)).cast("long")
+    return results.groupBy("race_id", "event_id", bucket.alias("pace_bucket")).agg(F.count(F.lit(1)).alias("results"))

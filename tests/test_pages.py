@@ -282,3 +282,22 @@ def test_result_caps_cross_page_buckets(spark):
         want = sorted(rows, key=lambda r: (r[2], r[3]))[:n]
         got = catalog.cap_results_per_event(df, n=n, bucket_pages=3).orderBy("page_no", "pos").collect()
         assert [tuple(r) for r in got] == want
+
+
+def test_event_pace_distribution_matches_python(spark, odd):
+    import math
+    import re as _re
+
+    results = catalog.results_table(read_table(spark, odd, "result_pages"))
+    want = {}
+    for r in results.select("race_id", "event_id", "pace").collect():
+        m = _re.fullmatch(r"([0-9]+)(?::([0-5][0-9])){1,2}(\.[0-9]+)?", r["pace"] or "")
+        secs = None
+        if m:
+            parts = r["pace"].split(":")
+            last = float(parts[-1])
+            secs = int(parts[0]) * 3600 + int(parts[1]) * 60 + last if len(parts) == 3 else int(parts[0]) * 60 + last
+        k = (r["race_id"], r["event_id"], None if secs is None else math.floor(secs / 30))
+        want[k] = want.get(k, 0) + 1
+    got = {(r["race_id"], r["event_id"], r["pace_bucket"]): r["results"] for r in catalog.event_pace_distribution(results).collect()}
+    assert got == want and len(got) > 1
