@@ -119,3 +119,8 @@ def marathon_results_validation(spark, root):
 def runner_year_over_year(spark, root):
     """Per linked person and year: best finish seconds and the change from their previous race year."""
     return races.runner_year_over_year(_r(spark, root))
+
+
+def pace_fade_by_age_group(spark, root):
+    """Mean second-half over first-half time per age decade and year."""
+    return races.pace_fade_by_age_group(_r(spark, root))

@@ -414,3 +414,19 @@ def runner_year_over_year(r: DataFrame) -> DataFrame:
         F.lag("year").over(w).alias("prev_year"),
         F.lag("best_seconds").over(w).alias("prev_best_seconds"),
     ).withColumn("change_seconds", F.col("best_seconds") - F.col("prev_best_seconds"))
+
+
+def pace_fade_by_age_group(r: DataFrame) -> DataFrame:
+    """Mean ratio of second-half to first-half time per age decade and year.
+
+    A row counts when its half and total times are readable and the half is
+    positive; a ratio above 1 means the runner slowed down.
+    """
+    half, total = SEC("time_half"), SEC("time_total")
+    rows = r.select(bucket_index("age", 10).alias("age_group"), "year", half.alias("_h"), total.alias("_t")).where(
+        F.col("_h").isNotNull() & F.col("_t").isNotNull() & (F.col("_h") > 0)
+    )
+    return rows.groupBy("age_group", "year").agg(
+        F.count(F.lit(1)).alias("runners"),
+        F.avg((F.col("_t") - F.col("_h")) / F.col("_h")).alias("mean_fade"),
+    )

@@ -204,3 +204,11 @@ FROM (SELECT city, COUNT(*) AS c FROM marathon_results WHERE city IS NOT NULL GR
      (SELECT COUNT(*) AS n FROM marathon_results) t
 WHERE c >= 0.01 * n
 """
+
+PACE_FADE_BY_AGE_GROUP_SQL = f"""
+SELECT CAST(age // 10 AS INTEGER) AS age_group, year, COUNT(*) AS runners,
+       AVG(CAST(t - h AS DOUBLE) / h) AS mean_fade
+FROM (SELECT age, year, {_sec('time_half')} AS h, {_sec('time_total')} AS t FROM marathon_results) x
+WHERE h IS NOT NULL AND t IS NOT NULL AND h > 0
+GROUP BY 1, 2
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("segment_paces", races.segment_paces, races_sql.SEGMENT_PACES_SQL),
     ("runner_participation", races.runner_participation, races_sql.RUNNER_PARTICIPATION_SQL),
     ("positive_split_share", races.positive_split_share, races_sql.POSITIVE_SPLIT_SHARE_SQL),
+    ("pace_fade_by_age_group", races.pace_fade_by_age_group, races_sql.PACE_FADE_BY_AGE_GROUP_SQL),
     ("segment_pace_by_gender_year", races.segment_pace_by_gender_year, races_sql.SEGMENT_PACE_BY_GENDER_YEAR_SQL),
     ("home_city_heavy_hitters", races.home_city_heavy_hitters, races_sql.HOME_CITY_HEAVY_HITTERS_SQL),
     ("marathon_results_distinct", races.marathon_results_distinct, races_sql.MARATHON_RESULTS_DISTINCT_SQL),
