@@ -15,38 +15,47 @@ def _results(spark, root):
 
 
 def race_catalog_ingest(spark, root):
+    """One cleaned row per catalogued race."""
     return catalog.races_table(_races(spark, root))
 
 
 def race_events(spark, root):
+    """One cleaned row per event of a catalogued race."""
     return catalog.events_table(_races(spark, root))
 
 
 def event_results_ingest(spark, root):
+    """One row per event result with fourteen named fields."""
     return catalog.results_table(_results(spark, root))
 
 
 def catalog_page_status(spark, root):
+    """missing / empty / ok for every race and result page fetch."""
     return catalog.catalog_page_status(_races(spark, root), _results(spark, root))
 
 
 def latest_result_pages(spark, root):
+    """Newest fetch and fetch count per requested result page."""
     return catalog.latest_result_pages(_results(spark, root))
 
 
 def cap_races(spark, root):
+    """The first 10,000 races in page order."""
     return catalog.cap_races(catalog.races_table(_races(spark, root)))
 
 
 def cap_results_per_event(spark, root):
+    """The first 200 results of every event in page order."""
     return catalog.cap_results_per_event(catalog.results_table(_results(spark, root)))
 
 
 def results_per_event(spark, root):
+    """Used pages, results and distinct result ids per event."""
     return catalog.results_per_event(catalog.parsed_result_pages(_results(spark, root)))
 
 
 def catalog_results_enriched(spark, root):
+    """Results with race name, state, event name, distance and chip seconds."""
     races = _races(spark, root)
     return catalog.results_enriched(
         catalog.results_table(_results(spark, root)), catalog.races_table(races), catalog.events_table(races)
@@ -54,10 +63,12 @@ def catalog_results_enriched(spark, root):
 
 
 def event_finish_stats(spark, root):
+    """Finishers, fastest and median chip time per event."""
     return catalog.event_finish_stats(catalog.results_table(_results(spark, root)))
 
 
 def races_by_state(spark, root):
+    """Distinct races per country and state."""
     return catalog.races_by_state(catalog.races_table(_races(spark, root)))
 
 

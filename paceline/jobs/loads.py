@@ -25,6 +25,7 @@ def load_marathon_results(spark, source: str, table_dir: str, name: str = "marat
 
 
 def marathon_results_load(spark, root):
+    """The results table declared as a year-partitioned catalog table."""
     return load_marathon_results(
         spark, table_path(root, "marathon_results"), work_dir(spark, "marathon_results"), name="paceline_marathon_results"
     )
@@ -42,6 +43,7 @@ def load_survey_table(spark, source: str, name: str = "survey_responses", previe
 
 
 def survey_table_load(spark, root):
+    """The survey responses declared as a fixed all-text catalog table."""
     return load_survey_table(spark, table_path(root, "survey_responses"), name="paceline_survey_responses")
 
 

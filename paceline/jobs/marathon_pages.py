@@ -11,22 +11,27 @@ def _p(spark, root):
 
 
 def marathon_page_status(spark, root):
+    """missing / empty / last / ok for every fetched results page."""
     return marathon_ingest.page_status(_p(spark, root))
 
 
 def marathon_pages_to_results(spark, root):
+    """The typed results table built from the latest usable fetch of every page."""
     return marathon_ingest.pages_to_results(_p(spark, root))
 
 
 def marathon_raw_records(spark, root):
+    """The 24 raw cells of every stitched record, for CSV export."""
     return marathon_ingest.raw_record_table(_p(spark, root))
 
 
 def marathon_pages_to_pace_report(spark, root):
+    """Pace per age decade and year computed from ingested pages."""
     return races.pace_by_age_group(marathon_ingest.pages_to_results(_p(spark, root)))
 
 
 def marathon_year_replace(spark, root):
+    """Stored results with the years covered by fresh pages replaced."""
     existing = read_table(spark, root, "marathon_results")
     return marathon_ingest.replace_years(existing, marathon_ingest.pages_to_results(_p(spark, root)))
 

@@ -16,27 +16,33 @@ def _t(spark, root):
 
 
 def survey_feature_indexes(spark, root):
+    """Category index of every model feature value and of the label."""
     return models.feature_indexes(_t(spark, root))
 
 
 def survey_feature_vectors(spark, root):
+    """One-hot feature vector and label index per row."""
     return models.feature_vectors(_t(spark, root))
 
 
 def survey_train_test_split(spark, root):
+    """A repeatable 90/10 train/test assignment per row."""
     return models.split_assignment(_t(spark, root), 0.1)
 
 
 def check_feature_cardinality(spark, root):
+    """Whether each feature fits the smallest bin count of the tuning grid."""
     return models.feature_cardinality(_t(spark, root))
 
 
 def treatment_tree_onehot(spark, root):
+    """Hold-out accuracy of a depth-5 tree on one-hot features (70/30)."""
     report, _ = models.one_hot_report(_t(spark, root))
     return report
 
 
 def treatment_tree_indexed(spark, root):
+    """Hold-out accuracy of a depth-5 tree splitting on category sets (90/10)."""
     report, _ = models.indexed_report(_t(spark, root))
     return report
 
@@ -64,10 +70,12 @@ def _tuned_model(spark, root):
 
 
 def describe_tuned_tree(spark, root):
+    """The tuned tree's nodes: children, split feature, categories sent left, prediction."""
     return models.tree_nodes(spark, _tuned_model(spark, root), work_dir(spark, "tuned_tree"))
 
 
 def score_survey_treatment(spark, root):
+    """The tuned tree's predicted treatment for every response."""
     return models.score(_tuned_model(spark, root), _t(spark, root))
 
 

@@ -13,106 +13,132 @@ def _r(spark: SparkSession, root: str) -> DataFrame:
 
 
 def runners_by_age_group(spark, root):
+    """Result rows per age decade and year."""
     return races.runners_by_age_group(_r(spark, root))
 
 
 def pace_by_age_group(spark, root):
+    """Mean pace seconds per age decade and year, half up to 2 places."""
     return races.pace_by_age_group(_r(spark, root))
 
 
 def finish_by_place_band(spark, root):
+    """Mean finish hours per 100-place gender band and gender for one year."""
     return races.finish_by_place_band(_r(spark, root))
 
 
 def finish_by_year_gender(spark, root):
+    """Mean finish hours per year and gender, 2 places."""
     return races.finish_by_year_gender(_r(spark, root))
 
 
 def finish_by_top_country(spark, root):
+    """Unrounded mean finish hours, every year, for the largest countries of a reference year."""
     return races.finish_by_top_country(_r(spark, root))
 
 
 def loyal_runners(spark, root):
+    """First 50 rows (by name and year) of runners with more than four good-place results."""
     return races.loyal_runners(_r(spark, root))
 
 
 def loyal_runner_years(spark, root):
+    """Every row of those runners, with their runner key."""
     return races.loyal_runner_years(_r(spark, root))
 
 
 def top_runner_paces(spark, root):
+    """Ten segment paces of the top ten finishers of one year."""
     return races.top_runner_paces(_r(spark, root))
 
 
 def winner_pace_profile(spark, root):
+    """The winner's nine segment paces against the even pace."""
     return races.winner_pace_profile(_r(spark, root))
 
 
 def runner_pace_profile(spark, root):
+    """Ten segment paces of everyone with one first name in a year, against even pace."""
     return races.runner_pace_profile(_r(spark, root))
 
 
 def runner_pace_by_year(spark, root):
+    """Ten segment paces of everyone with one first name, all years."""
     return races.runner_pace_by_year(_r(spark, root))
 
 
 def age_distribution_by_gender(spark, root):
+    """Rows per single age and gender."""
     return races.age_distribution_by_gender(_r(spark, root))
 
 
 def finish_by_age_group(spark, root):
+    """Mean finish hours per age decade over all years."""
     return races.finish_by_age_group(_r(spark, root))
 
 
 def country_distribution(spark, root):
+    """Rows per country of residence."""
     return races.country_distribution(_r(spark, root))
 
 
 def pace_distribution(spark, root):
+    """Rows per 30-second pace bucket."""
     return races.pace_distribution(_r(spark, root))
 
 
 def elite_gap(spark, root):
+    """Per segment: mean pace of the top ten, of the rest, and the gap."""
     return races.elite_gap(_r(spark, root))
 
 
 def segment_paces(spark, root):
+    """Long table of every row's seconds and pace per segment."""
     return races.segment_paces(_r(spark, root))
 
 
 def runner_participation(spark, root):
+    """Per runner key: rows, distinct years, first and last year, best time."""
     return races.runner_participation(_r(spark, root))
 
 
 def positive_split_share(spark, root):
+    """Share of runners slower in the second half, per year and gender."""
     return races.positive_split_share(_r(spark, root))
 
 
 def segment_pace_by_gender_year(spark, root):
+    """Mean segment pace per year, gender and segment."""
     return races.segment_pace_by_gender_year(_r(spark, root))
 
 
 def finish_time_quantiles_approx(spark, root):
+    """Approximate 10th/50th/90th percentile finish seconds per year and gender."""
     return races.finish_time_quantiles_approx(_r(spark, root))
 
 
 def distinct_runners_approx(spark, root):
+    """Approximate distinct runner keys per year."""
     return races.distinct_runners_approx(_r(spark, root))
 
 
 def runner_identity_links(spark, root):
+    """Each (year, bib) with the person it belongs to across years."""
     return races.runner_identity_links(_r(spark, root))
 
 
 def home_city_heavy_hitters(spark, root):
+    """Home towns with at least 1% of all rows, with their shares."""
     return races.home_city_heavy_hitters(_r(spark, root))
 
 
 def marathon_results_distinct(spark, root):
+    """The results table without exact repeats."""
     return races.marathon_results_distinct(_r(spark, root))
 
 
 def marathon_results_validation(spark, root):
+    """Distinct rows failing a check, with one flag per problem and their copy count."""
     return races.marathon_results_validation(_r(spark, root))
 
 

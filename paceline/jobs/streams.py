@@ -9,18 +9,21 @@ from paceline.streaming import marathon_pages, result_pages, survey
 
 
 def stream_marathon_pages_ingest(spark, root):
+    """The page ingest as a restartable stream."""
     out = work_dir(spark, "stream_marathon_pages_ingest")
     marathon_pages.start(spark, table_path(root, "marathon_pages"), out)
     return marathon_pages.current_results(spark, out)
 
 
 def stream_result_pages_ingest(spark, root):
+    """The result ingest as a restartable stream."""
     out = work_dir(spark, "stream_result_pages_ingest")
     result_pages.start(spark, table_path(root, "result_pages"), out)
     return result_pages.current_results(spark, out)
 
 
 def stream_crawl_status_by_hour(spark, root):
+    """Running page counts per hour and status, late pages included."""
     out = work_dir(spark, "stream_crawl_status_by_hour")
     # one stored file: spread its pages over the cluster before checking them
     result_pages.start_status_by_hour(
@@ -30,6 +33,7 @@ def stream_crawl_status_by_hour(spark, root):
 
 
 def stream_survey_treatment_counts(spark, root):
+    """Live respondents per country and treatment, latest answers only."""
     out = work_dir(spark, "stream_survey_treatment_counts")
     survey.start_treatment_counts(spark, table_path(root, "survey_responses"), out)
     return survey.current_treatment_counts(spark, out)

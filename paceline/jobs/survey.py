@@ -15,74 +15,92 @@ def _t(spark, root):
 
 
 def treatment_counts(spark, root):
+    """Responses per treatment answer."""
     return survey.treatment_counts(_s(spark, root))
 
 
 def treatment_by_gender(spark, root):
+    """Responses per gender answer (as stored) and treatment answer."""
     return survey.treatment_by_gender(_s(spark, root))
 
 
 def treatment_by_age(spark, root):
+    """Responses per raw age answer and treatment answer."""
     return survey.treatment_by_age(_s(spark, root))
 
 
 def treatment_by_family_history(spark, root):
+    """Responses per family-history answer and treatment answer."""
     return survey.treatment_by_family_history(_s(spark, root))
 
 
 def treatment_by_work_interfere(spark, root):
+    """Responses per work-interference answer and treatment answer."""
     return survey.treatment_by_work_interfere(_s(spark, root))
 
 
 def treatment_by_company_support(spark, root):
+    """Cleaned-export rows per support level and treatment answer."""
     return survey.treatment_by_company_support(_t(spark, root))
 
 
 def treatment_by_consequence(spark, root):
+    """Responses per expected mental-health consequence answer and treatment answer."""
     return survey.treatment_by_consequence(_s(spark, root))
 
 
 def treatment_by_obs_consequence(spark, root):
+    """Responses per observed-consequence answer and treatment answer."""
     return survey.treatment_by_obs_consequence(_s(spark, root))
 
 
 def interference_rate_by_state(spark, root):
+    """Per US state, the share whose work is often or sometimes affected."""
     return survey.interference_rate_by_state(_t(spark, root))
 
 
 def treatment_rate_by_state(spark, root):
+    """Per US state, the share who sought treatment."""
     return survey.treatment_rate_by_state(_t(spark, root))
 
 
 def high_support_rate_by_state(spark, root):
+    """Per US state, the share reporting high company support."""
     return survey.high_support_rate_by_state(_t(spark, root))
 
 
 def survey_state_summary(spark, root):
+    """All three state shares and the respondent count in one row per state."""
     return survey.survey_state_summary(_t(spark, root))
 
 
 def support_share_by_state(spark, root):
+    """Count and truncated percent of each support level per state."""
     return survey.support_share_by_state(_t(spark, root))
 
 
 def consequence_mental_vs_physical(spark, root):
+    """Answer counts of the mental and physical health consequence questions."""
     return survey.consequence_mental_vs_physical(_s(spark, root))
 
 
 def interview_mental_vs_physical(spark, root):
+    """Answer counts of the mental and physical health interview questions."""
     return survey.interview_mental_vs_physical(_s(spark, root))
 
 
 def survey_latest_responses(spark, root):
+    """Each respondent's latest submission."""
     return survey.latest_responses(_s(spark, root))
 
 
 def survey_answer_profile(spark, root):
+    """Rows per answer of every question."""
     return survey.survey_answer_profile(_s(spark, root))
 
 
 def survey_factor_crosstab(spark, root):
+    """Respondents per question, answer and treatment, on latest submissions."""
     return survey.survey_factor_crosstab(_s(spark, root))
 
 
