@@ -151,7 +151,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, words: int, percent: i
                 ["doc_id", "cluster", "blocks", "block", "shingles"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").hint("merge")  # clusters grow with the input, so they are never broadcast
     sets = members.join(texts, "doc_id").select("doc_id", "cluster", "blocks", "block", "text").mapInArrow(
         run, "doc_id long, cluster long, blocks int, block int, shingles binary"
     )
