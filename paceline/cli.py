@@ -13,6 +13,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from paceline.plans import catalog, marathon_ingest, models, races
+from paceline.session import materialize
 from paceline.sources.schemas import MARATHON_PAGES, MARATHON_RESULTS, RACE_PAGES, RESULT_PAGES, SURVEY_RESPONSES
 from paceline.sources.sinks import upsert_latest, write_csv, write_delimited, write_partitioned
 
@@ -76,9 +77,10 @@ def validate_marathon_results(spark, results: str, quarantine: str, clean: str)
 
 def ingest_race_catalog(spark, pages: str, races_out: str, events_out: str, quarantine: str) -> None:
     p = spark.read.schema(RACE_PAGES).parquet(pages)
-    rt = catalog.races_table(p)
+    parsed = materialize(catalog.parsed_race_pages(p))
+    rt = catalog.races_from_parsed(parsed)
     write_delimited(rt.drop("page_no", "pos"), races_out)
-    write_delimited(catalog.events_table(p).select("race_id", "event_id", "name", "distance", "event_type"), events_out)
+    write_delimited(catalog.events_from_parsed(parsed).select("race_id", "event_id", "name", "distance", "event_type"), events_out)
     catalog.quarantined_xml_pages(p, ["page_no"], "races", "race").write.mode("overwrite").parquet(quarantine)
 
 

@@ -29,6 +29,13 @@ def clean_text(c) -> Column:
     return F.coalesce(F.translate(unicode_strip(c), ",", " "), F.lit(""))
 
 
+# Lower-case characters that fold to more letters: sharp s, the Latin ligatures.
+_FOLDS = {"ß": "ss", "ﬀ": "ff", "ﬁ": "fi", "ﬂ": "fl", "ﬃ": "ffi", "ﬄ": "ffl", "ﬅ": "st", "ﬆ": "st"}
+
+
 def casefold(c) -> Column:
-    """Case folding by upper-then-lower, so that e.g. 'Straße' and 'STRASSE' agree."""
-    return F.lower(F.upper(_col(c)))
+    """Fold case, so that 'Straße' and 'STRASSE' agree; 'ı' and 'i' stay apart."""
+    out = F.translate(F.lower(_col(c)), "ςſ", "σs")
+    for letter, folded in _FOLDS.items():
+        out = F.replace(out, F.lit(letter), F.lit(folded))
+    return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from paceline.plans import catalog
+from paceline.session import materialize
 from paceline.sources.tables import read_table
 
 
@@ -56,9 +57,9 @@ def results_per_event(spark, root):
 
 def catalog_results_enriched(spark, root):
     """Results with race name, state, event name, distance and chip seconds."""
-    races = _races(spark, root)
+    races = materialize(catalog.parsed_race_pages(_races(spark, root)))
     return catalog.results_enriched(
-        catalog.results_table(_results(spark, root)), catalog.races_table(races), catalog.events_table(races)
+        catalog.results_table(_results(spark, root)), catalog.races_from_parsed(races), catalog.events_from_parsed(races)
     )
 
 
@@ -85,3 +86,8 @@ def event_results_distinct(spark, root):
 def event_pace_distribution(spark, root):
     """Results per event and 30-second pace bucket."""
     return catalog.event_pace_distribution(catalog.results_table(_results(spark, root)))
+
+
+def event_standings(spark, root):
+    """Standings by chip time for every event, overall and per gender."""
+    return catalog.event_standings(catalog.results_table(_results(spark, root)))

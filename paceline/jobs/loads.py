@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import functions as F
 
-from paceline.session import work_dir
+from paceline.session import checkpoint_root
 from paceline.sources.schemas import MARATHON_RESULTS, SURVEY_RESPONSES
 from paceline.sources.sinks import write_partitioned
 from paceline.sources.tables import create_partitioned_table, drop_table, recover_partitions, table_path
@@ -26,9 +28,10 @@ def load_marathon_results(spark, source: str, table_dir: str, name: str = "marat
 
 def marathon_results_load(spark, root):
     """The results table declared as a year-partitioned catalog table."""
-    return load_marathon_results(
-        spark, table_path(root, "marathon_results"), work_dir(spark, "marathon_results"), name="paceline_marathon_results"
-    )
+    source = table_path(root, "marathon_results")
+    # One folder for each source, so that loading it again replaces the copy.
+    folder = f"{checkpoint_root(spark)}/paceline/tables/marathon_results-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    return load_marathon_results(spark, source, folder, name="paceline_marathon_results")
 
 
 def load_survey_table(spark, source: str, name: str = "survey_responses", preview: int = 0):

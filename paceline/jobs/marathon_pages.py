@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from paceline.plans import marathon_ingest, races
+from paceline.session import materialize
 from paceline.sources.tables import read_table
 
 
@@ -33,7 +34,8 @@ def marathon_pages_to_pace_report(spark, root):
 def marathon_year_replace(spark, root):
     """Stored results with the years covered by fresh pages replaced."""
     existing = read_table(spark, root, "marathon_results")
-    return marathon_ingest.replace_years(existing, marathon_ingest.pages_to_results(_p(spark, root)))
+    fresh = materialize(marathon_ingest.pages_to_results(_p(spark, root)))
+    return marathon_ingest.replace_years(existing, fresh)
 
 
 def marathon_page_quarantine(spark, root):

@@ -112,6 +112,11 @@ def segment_pace_by_gender_year(spark, root):
     return races.segment_pace_by_gender_year(_r(spark, root))
 
 
+def country_segment_paces(spark, root):
+    """Mean segment pace per country of residence with more than 150 result rows."""
+    return races.country_segment_paces(_r(spark, root))
+
+
 def finish_time_quantiles_approx(spark, root):
     """Approximate 10th/50th/90th percentile finish seconds per year and gender."""
     return races.finish_time_quantiles_approx(_r(spark, root))

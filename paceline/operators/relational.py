@@ -107,18 +107,3 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 def union_distinct(*dfs: DataFrame) -> DataFrame:
     return union_all(*dfs).distinct()
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least the cluster's parallelism, only when its
-    scan yields fewer partitions.
-
-    Used before per-page parsing: a store of few large files (or one row
-    group) would otherwise parse every page in a handful of tasks. On a
-    large input the scan already has many more partitions and nothing moves.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

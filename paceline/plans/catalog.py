@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.text import clean_text
 from paceline.functions.times import chip_seconds
-from paceline.operators.relational import latest_per_key, spread, top_k
+from paceline.operators.relational import latest_per_key, top_k
 from paceline.session import materialize
 from paceline.sources.schemas import EVENT_FIELDS, RACE_ADDRESS_FIELDS, RACE_FIELDS, RESULT_FIELDS
 from paceline.sources.xml_pages import page_statuses, parse_race_pages, parse_result_pages
@@ -33,7 +33,7 @@ def _chosen(pages: DataFrame, keys) -> DataFrame:
 
 def parsed_race_pages(pages: DataFrame) -> DataFrame:
     """Chosen, parsed race pages: page_id, page_no, fetched_at, status, races."""
-    parsed = parse_race_pages(spread(pages.select("page_id", "page_no", "fetched_at", "body")))
+    parsed = parse_race_pages(pages.select("page_id", "page_no", "fetched_at", "body"))
     return parsed.join(_chosen(pages, ["page_no"]), "page_id", "left_semi")
 
 
@@ -47,8 +47,13 @@ def _race_rows(parsed: DataFrame) -> DataFrame:
 
 def races_table(pages: DataFrame) -> DataFrame:
     """One row per race with a race_id child: 16 cleaned fields, page_no, pos."""
+    return races_from_parsed(parsed_race_pages(pages))
+
+
+def races_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``races_table`` over pages that are already parsed."""
     names = RACE_FIELDS + RACE_ADDRESS_FIELDS
-    rows = _race_rows(parsed_race_pages(pages)).where(F.col("_race.has_id"))
+    rows = _race_rows(parsed).where(F.col("_race.has_id"))
     return rows.select(
         *[clean_text(F.get(F.col("_race.fields"), i)).alias(n) for i, n in enumerate(names)],
         F.col("page_no").cast("int").alias("page_no"),
@@ -58,7 +63,12 @@ def races_table(pages: DataFrame) -> DataFrame:
 
 def events_table(pages: DataFrame) -> DataFrame:
     """One row per race/events/event with an event_id child, of races with a race_id."""
-    rows = _race_rows(parsed_race_pages(pages)).where(F.col("_race.has_id"))
+    return events_from_parsed(parsed_race_pages(pages))
+
+
+def events_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``events_table`` over pages that are already parsed."""
+    rows = _race_rows(parsed).where(F.col("_race.has_id"))
     ev = rows.select(
         clean_text(F.get(F.col("_race.fields"), 0)).alias("race_id"),
         "page_no",
@@ -89,7 +99,7 @@ def races_by_state(races: DataFrame) -> DataFrame:
 
 def parsed_result_pages(pages: DataFrame) -> DataFrame:
     """Chosen, parsed result pages: page_id, race_id, event_id, page_no, status, results."""
-    parsed = parse_result_pages(spread(pages.select("page_id", "race_id", "event_id", "page_no", "fetched_at", "body")))
+    parsed = parse_result_pages(pages.select("page_id", "race_id", "event_id", "page_no", "fetched_at", "body"))
     return parsed.join(_chosen(pages, RESULT_KEYS), "page_id", "left_semi")
 
 
@@ -206,9 +216,9 @@ def event_finish_stats(results: DataFrame) -> DataFrame:
 
 def catalog_page_status(race_pages: DataFrame, result_pages: DataFrame) -> DataFrame:
     """missing / empty / ok for every fetch of both catalogue page kinds."""
-    races = page_statuses(spread(race_pages.select("page_id", "page_no", "fetched_at", "body")), "races", "race")
+    races = page_statuses(race_pages.select("page_id", "page_no", "fetched_at", "body"), "races", "race")
     races = races.select(F.lit("race").alias("kind"), "page_id", "page_no", "fetched_at", "status")
-    results = page_statuses(spread(result_pages.select("page_id", "page_no", "fetched_at", "body")), "results", "result")
+    results = page_statuses(result_pages.select("page_id", "page_no", "fetched_at", "body"), "results", "result")
     results = results.select(F.lit("result").alias("kind"), "page_id", "page_no", "fetched_at", "status")
     return races.unionByName(results)
 
@@ -216,7 +226,7 @@ def catalog_page_status(race_pages: DataFrame, result_pages: DataFrame) -> DataF
 def quarantined_xml_pages(pages: DataFrame, keys, root_tag: str, item_tag: str) -> DataFrame:
     """page_id and reason ('superseded' or 'missing') of fetches that contribute nothing."""
     chosen = _chosen(pages, keys).select("page_id", F.lit(True).alias("_c"))
-    status = page_statuses(spread(pages.select("page_id", *keys, "fetched_at", "body")), root_tag, item_tag)
+    status = page_statuses(pages.select("page_id", *keys, "fetched_at", "body"), root_tag, item_tag)
     status = status.withColumnRenamed("status", "_s")
     j = status.join(chosen, "page_id", "left")
     reason = F.when(F.col("_c").isNull(), "superseded").when(F.col("_s") == "missing", "missing")
@@ -252,3 +262,34 @@ def event_pace_distribution(results: DataFrame, width: int = 30) -> DataFrame:
     pace = chip_seconds("pace")
     bucket = F.floor(pace / F.lit(width)).cast("long")
     return results.groupBy("race_id", "event_id", bucket.alias("pace_bucket")).agg(F.count(F.lit(1)).alias("results"))
+
+
+def event_standings(results: DataFrame) -> DataFrame:
+    """Every timed result of an event with its place by chip time, overall and within its gender.
+
+    A result id listed more than once counts at its first place in page order.
+    Equal times share a place. Places are running totals over the distinct
+    times of an event, of which the clock allows only so many, so no window
+    holds all results of a large event.
+    """
+    ev = ["race_id", "event_id"]
+    timed = results.select(*ev, "page_no", "pos", "result_id", "gender", chip_seconds("chip_time").alias("chip_seconds")).where(
+        F.col("chip_seconds").isNotNull()
+    )
+    fields = ["page_no", "pos", "gender", "chip_seconds"]
+    firsts = timed.where(F.col("result_id") != "").groupBy(*ev, "result_id").agg(F.min(F.struct(*fields)).alias("_f"))
+    once = firsts.select(*ev, "result_id", *[F.col(f"_f.{c}").alias(c) for c in fields]).unionByName(timed.where(F.col("result_id") == ""))
+    once = materialize(once)
+    counts = once.groupBy(*ev, "gender", "chip_seconds").agg(F.count(F.lit(1)).alias("_n"))
+    faster = Window.partitionBy(*ev).orderBy("chip_seconds").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    peers = Window.partitionBy(*ev, "chip_seconds")
+    rivals = Window.partitionBy(*ev, "gender").orderBy("chip_seconds").rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.select(
+        *ev, "gender", "chip_seconds",
+        (1 + F.sum("_n").over(faster) - F.sum("_n").over(peers)).alias("place"),
+        F.when(F.col("gender") != "", 1 + F.coalesce(F.sum("_n").over(rivals), F.lit(0))).alias("gender_place"),
+        (F.col("chip_seconds") - F.min("chip_seconds").over(faster)).alias("behind"),
+    )
+    return once.join(places, [*ev, "gender", "chip_seconds"]).select(
+        *ev, "page_no", "pos", "result_id", "gender", "chip_seconds", "place", "gender_place", "behind"
+    )

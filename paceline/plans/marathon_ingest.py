@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.text import _WS, unicode_strip
-from paceline.operators.relational import latest_per_key, spread
+from paceline.operators.relational import latest_per_key
 from paceline.sources.html_pages import html_table_rows
 from paceline.sources.schemas import MARATHON_COLUMNS, RAW_RECORD_CELLS
 
@@ -35,8 +35,13 @@ _TABLE_CLASS = (
 _ENDS_HTML = rf"(?U)</html>{_WS}*\z"
 
 
+# Comments, scripts and styles up to their end, or the page's if that is missing.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+
+
 def has_results_table(body: Column) -> Column:
-    return body.rlike(_TABLE_CLASS)
+    """Whether a results table stands in the page itself, not only in a comment, script or style."""
+    return body.rlike(_TABLE_CLASS) & F.regexp_replace(body, _HIDDEN, " ").rlike(_TABLE_CLASS)
 
 
 def page_status(pages: DataFrame) -> DataFrame:
@@ -93,14 +98,14 @@ def stitch_records(rows: Column) -> Column:
         runs > 0,
         F.transform(
             F.sequence(F.lit(0), runs - 1),
-            lambda i: F.concat(F.get(rows, i * 4), F.slice(F.get(rows, i * 4 + 1), 2, 1 << 20)),
+            lambda i: F.concat(F.get(rows, i * 4), F.slice(F.get(rows, i * 4 + 1), 2, F.size(F.get(rows, i * 4 + 1)))),
         ),
     ).otherwise(F.array().cast("array<array<string>>"))
 
 
 def raw_records(pages: DataFrame, chosen_only: bool = True) -> DataFrame:
     """One row per stitched record: year, page_no, record_no (from 1), page_id, cells."""
-    usable = spread(pages.where(page_problem(F.col("body")).isNull()).select("page_id", "year", "page_no", "body"))
+    usable = pages.where(page_problem(F.col("body")).isNull()).select("page_id", "year", "page_no", "body")
     extracted = (
         html_table_rows(usable)
         .select("page_id", "year", "page_no", drop_blank_rows(F.col("rows")).alias("_rows"))

@@ -264,6 +264,21 @@ def segment_pace_by_gender_year(r: DataFrame) -> DataFrame:
     return out.select("year", "gender", "check_point", "runners", (F.col("_mean") / kms[F.col("check_point")]).alias("pace"))
 
 
+def country_segment_paces(r: DataFrame, more_than: int = 150) -> DataFrame:
+    """Mean pace on each segment for every country with over ``more_than`` rows, NULL where nobody was timed.
+
+    Segments are averaged per country first; the countries that count are
+    then picked from ten rows each.
+    """
+    kms = F.create_map(*[x for s in SEGMENTS for x in (F.lit(s[0]), F.lit(s[3]))])
+    out = unpivot_segments(r.where(F.col("country").isNotNull()), ["country"]).groupBy("country", "check_point").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("seconds").alias("runners"), F.avg("seconds").alias("_mean")
+    )
+    return out.where(F.col("_rows") > more_than).select(
+        "country", "check_point", "runners", (F.col("_mean") / kms[F.col("check_point")]).alias("pace")
+    )
+
+
 def finish_time_quantiles_approx(r: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th/50th/90th percentile finish seconds per year and gender.
 

@@ -166,6 +166,14 @@ SEGMENT_PACE_BY_GENDER_YEAR_SQL = (
     "FROM s JOIN k ON CAST(k.cp AS DOUBLE) = s.check_point WHERE seconds IS NOT NULL GROUP BY 1, 2, 3"
 )
 
+COUNTRY_SEGMENT_PACES_SQL = (
+    "WITH s AS (" + _segments_union("country", "country IS NOT NULL") + "), "
+    "k AS (SELECT * FROM (VALUES (0.5, 5.0), (1.0, 5.0), (1.5, 5.0), (2.0, 5.0), (2.1, 1.1), (2.5, 5.0), "
+    "(3.0, 5.0), (3.5, 5.0), (4.0, 5.0), (4.2, 2.2)) v(cp, km)) "
+    "SELECT country, check_point, COUNT(seconds) AS runners, AVG(seconds) / MAX(CAST(km AS DOUBLE)) AS pace "
+    "FROM s JOIN k ON CAST(k.cp AS DOUBLE) = s.check_point GROUP BY 1, 2 HAVING COUNT(*) > 150"
+)
+
 RUNNER_PARTICIPATION_SQL = f"""
 SELECT runner_key, COUNT(*) AS results, COUNT(DISTINCT year) AS years, MIN(year) AS first_year,
        MAX(year) AS last_year, MIN({_sec('time_total')}) AS best_seconds

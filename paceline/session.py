@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which all executors must share.
 
-    When the session names none (a local test session), a private folder is
-    created and registered as the checkpoint directory.
+    Raises an error where the session names none: a folder made up here would
+    lie on one machine, and the others could not see it.
     """
     conf = spark.sparkContext.getConf()
     d = conf.get("spark.checkpoint.dir", None)
@@ -24,8 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = tempfile.mkdtemp(prefix="paceline-checkpoints-")
-        spark.sparkContext.setCheckpointDir(d)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return d.rstrip("/")
 
 
@@ -35,20 +34,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def path_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of a stored input: its path, total size and modification time.
+    """A short digest of a stored input: the name, length and modification time of every file.
 
     Used to key saved artefacts (such as fitted models) to the exact input they
     were built from.
     """
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    size = fs.getContentSummary(p).getLength()
-    raw = f"{status.getPath().toString()}|{size}|{status.getModificationTime()}"
-    return hashlib.sha1(raw.encode()).hexdigest()[:16]
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

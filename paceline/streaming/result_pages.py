@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paceline.operators.relational import latest_per_key, spread
+from paceline.operators.relational import latest_per_key
 from paceline.plans import catalog
 from paceline.sources.schemas import RESULT_FIELDS, RESULT_PAGES
 from paceline.sources.xml_pages import page_statuses, parse_result_pages
-from paceline.streaming.common import compact, current_inputs, read_batches, read_stream, run_available, write_batch
+from paceline.streaming.common import compact, current_inputs, numbered_dirs, read_batches, read_stream, run_available, write_batch
 
 KEYS = ["race_id", "event_id", "page_no"]
 FETCHES = T.StructType(
@@ -35,7 +35,7 @@ OUTPUT_COLUMNS = ["race_id", "event_id", "page_no", "pos"] + RESULT_FIELDS
 def _process(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_result_pages(
-            spread(batch.select("page_id", "race_id", "event_id", "page_no", "fetched_at", "body"))
+            batch.select("page_id", "race_id", "event_id", "page_no", "fetched_at", "body")
         ).persist()
         try:
             write_batch(parsed.select(*[f.name for f in FETCHES.fields]), f"{out_dir}/fetches", batch_id)
@@ -86,7 +86,7 @@ def start_status_by_hour(
     """Running page counts per (hour, status); no watermark, so late pages still count.
 
     The aggregate state (one row per hour and status) lives in the
-    checkpoint; each batch rewrites the small complete result. Pages are
+    checkpoint; each batch writes the small complete result as a new version. Pages are
     checked in as many tasks as the arriving files give, or spread over
     ``parse_partitions`` tasks when the source delivers few large files.
     """
@@ -94,19 +94,25 @@ def start_status_by_hour(
     if parse_partitions:
         stream = stream.repartition(parse_partitions)
     statuses = page_statuses(stream, "results", "result")
-    counts = statuses.select(F.date_trunc("hour", F.col("fetched_at")).alias("hour"), "status").groupBy(
+    # Subtracting keeps the time without a zone; date_trunc would read it in the session's.
+    into_hour = F.make_dt_interval(mins=F.minute("fetched_at"), secs=F.expr("extract(SECOND FROM fetched_at)"))
+    counts = statuses.select((F.col("fetched_at") - into_hour).alias("hour"), "status").groupBy(
         "hour", "status"
     ).agg(F.count(F.lit(1)).alias("pages"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/status")
+        write_batch(batch, f"{out_dir}/status", batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(handle)
     return run_available(writer, f"{out_dir}/_checkpoint", timeout_s)
 
 
 def current_status_by_hour(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete version of the counts."""
     schema = T.StructType(
         [T.StructField("hour", T.TimestampNTZType()), T.StructField("status", T.StringType()), T.StructField("pages", T.LongType())]
     )
-    return spark.read.schema(schema).parquet(f"{out_dir}/status")
+    done = numbered_dirs(spark, f"{out_dir}/status", "batch_id=", "_SUCCESS")
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/status/batch_id={done[-1]}")

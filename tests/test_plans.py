@@ -56,14 +56,12 @@ def test_page_choice_reads_no_bodies(spark, sf001):
     assert "body" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_pages_are_not_reshuffled_when_already_spread(spark, sf001, scratch):
+def test_pages_are_parsed_where_they_are_read(spark, sf001, scratch):
     from paceline.plans import catalog
     from paceline.sources.tables import read_table
 
     pages = read_table(spark, sf001, "result_pages")
     many = f"{scratch}/pages"
     pages.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
-    spread_plan = _plan(catalog.results_table(pages))
-    plain_plan = _plan(catalog.results_table(spark.read.schema(pages.schema).parquet(many)))
-    assert "RoundRobinPartitioning" in spread_plan
-    assert "RoundRobinPartitioning" not in plain_plan
+    for stored in (pages, spark.read.schema(pages.schema).parquet(many)):
+        assert "RoundRobinPartitioning" not in _plan(catalog.results_table(stored))
