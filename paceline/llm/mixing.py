@@ -11,17 +11,20 @@ block, and documents are only filtered or repeated by it.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 #: Blocks of a source. Sources times blocks is the length of the plan.
 BLOCKS = 256
 #: A longer plan isn't broadcast.
 BROADCAST_ROWS = 200_000
+#: Bytes of text that one task shuffles, about. Larger output shards are several partitions.
+PART_BYTES = 256 << 20
 
 
 def word_count() -> Column:
@@ -76,11 +79,18 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> l
     return split_quotas(half, left, rng) + split_quotas(quotas - half, shards - left, rng)
 
 
-def plan_mix(docs: DataFrame, weights: Sequence[float], share: float, repeats: float, shards: int, seed: int) -> DataFrame:
+def measure_blocks(docs: DataFrame) -> list[Row]:
+    """``source``, ``block``, ``words`` and ``bytes`` of every block."""
+    rows = docs.select("source", block_of().alias("block"), word_count().alias("words"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    return rows.groupBy("source", "block").agg(F.sum("words").alias("words"), F.sum("bytes").alias("bytes")).collect()
+
+
+def plan_mix(
+    spark: SparkSession, measured: list[Row], weights: Sequence[float], share: float, repeats: float, shards: int, seed: int
+) -> DataFrame:
     """For every block of every source: its source's size and target, and the shards that take it."""
-    sizes = docs.select("source", block_of().alias("block"), word_count().alias("size")).groupBy("source", "block").agg(F.sum("size"))
     blocks: dict[str | None, list[tuple[int, int]]] = {}
-    for source, block, size in sorted(sizes.collect(), key=lambda r: (r[0] is None, r[0] or "", r[1])):
+    for source, block, size, _ in sorted(measured, key=lambda r: (r[0] is None, r[0] or "", r[1])):
         blocks.setdefault(source, []).append((block, size))
     totals = [sum(size for _, size in own) for own in blocks.values()]
     targets = target_sizes(totals, [weights[i % len(weights)] for i in range(len(totals))], share * sum(totals), repeats)
@@ -100,10 +110,16 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], share: float, repeats: f
         for k, (source, own) in enumerate(blocks.items())
         for block, _ in own
     ]
-    plan = docs.sparkSession.createDataFrame(rows, "source string, block int, source_size long, target double, shards array<int>")
+    plan = spark.createDataFrame(rows, "source string, block int, source_size long, target double, shards array<int>")
     return F.broadcast(plan) if len(rows) <= BROADCAST_ROWS else plan
 
 
+def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    plan = plan.withColumnRenamed("source", "of").withColumnRenamed("block", "part")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("source").cast("string").alias("source"), block_of().alias("block"))
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part"))).select("doc", "source_size", "target", "shards")
+
+
 def plan_documents(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: float = 2, shards: int = 64, seed: int = 0
 ) -> DataFrame:
@@ -114,17 +130,23 @@ def plan_documents(
     all documents. No document is taken more than ``repeats`` times, rounded
     up. The document itself is in the struct ``doc``.
     """
-    plan = plan_mix(docs, weights, share, repeats, shards, seed).withColumnRenamed("source", "of").withColumnRenamed("block", "part")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("source").cast("string").alias("source"), block_of().alias("block"))
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part"))).select("doc", "source_size", "target", "shards")
+    return _with_plan(docs, plan_mix(docs.sparkSession, measure_blocks(docs), weights, share, repeats, shards, seed))
 
 
-def mix_documents(docs: DataFrame, shards: int = 64, seed: int = 0, **options) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: one partition per output shard, each shuffled.
+def mix_documents(
+    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: float = 2, shards: int = 64, seed: int = 0
+) -> DataFrame:
+    """The mix that ``plan_documents`` describes, with the columns of ``docs``, shuffled within each output shard.
 
-    Documents that the mix leaves out are gone, and those it repeats occur as
-    often as it says.
+    An output shard is one partition for every ``PART_BYTES`` of its expected
+    text, next to each other, so that no task grows with the input. Documents
+    that the mix leaves out are gone, and those it repeats occur as often as
+    it says.
     """
-    taken = plan_documents(docs, shards=shards, seed=seed, **options).select("doc", F.posexplode("shards").alias("copy", "to"))
+    measured = measure_blocks(docs)
+    taken = _with_plan(docs, plan_mix(docs.sparkSession, measured, weights, share, repeats, shards, seed))
+    pieces = max(1, math.ceil(share * sum(r["bytes"] for r in measured) / (shards * PART_BYTES)))
     order = F.xxhash64("doc.doc_id", "copy", F.lit(seed))
-    return taken.repartitionById(shards, "to").sortWithinPartitions(order).select("doc.*")
+    piece = (F.col("to") * pieces + F.pmod(order, F.lit(pieces))).cast("int")
+    rows = taken.select("doc", F.posexplode("shards").alias("copy", "to"))
+    return rows.repartitionById(shards * pieces, piece).sortWithinPartitions(order).select("doc.*")

@@ -213,6 +213,17 @@ def test_the_mix_meets_its_targets(spark):
     assert mix_documents(docs.limit(0)).count() == 0
 
 
+def test_large_output_shards_of_a_mix_are_several_partitions(spark, monkeypatch):
+    docs = table(spark, ["one two three"] * 2000)
+    whole = mix_documents(docs, shards=2)
+    monkeypatch.setattr("paceline.llm.mixing.PART_BYTES", 4000)
+    cut = mix_documents(docs, shards=2)
+    assert (whole.rdd.getNumPartitions(), cut.rdd.getNumPartitions()) == (2, 10)
+    ids = lambda rows, half: sorted(r["doc_id"] for r in rows.withColumn("part", F.spark_partition_id()).where(half).collect())
+    assert ids(whole, "part = 0") == ids(cut, "part < 5")
+    assert max(r["count"] for r in cut.groupBy(F.spark_partition_id()).count().collect()) < 450
+
+
 def quality_texts():
     """Clean sentences, and the same with symbols stuck to every word or words said over and over."""
     rng = random.Random(4)
