@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.sources.schemas import TABLE_SCHEMAS
+from paceline.sources.schemas import MARATHON_COLUMNS, MARATHON_RESULTS, TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -77,6 +77,11 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
+def _results_csv_columns() -> list[str]:
+    """SQL for the columns of the results, with an empty home town where CSV has none."""
+    return [f"coalesce({c}, '') AS {c}" if c in ("city", "state", "country") else c for c in MARATHON_COLUMNS]
+
+
 def read_results_csv(spark: SparkSession, path: str, partitioned: bool = True) -> DataFrame:
     """Headerless comma-delimited marathon results with the fixed schema.
 
@@ -86,13 +91,19 @@ def read_results_csv(spark: SparkSession, path: str, partitioned: bool = True) -
     ``year`` comes from ``year=`` folders when ``partitioned``, else from the
     last field of each line.
     """
-    from pyspark.sql import functions as F
+    # With year= folders Spark fills the partition column named in the schema.
+    return spark.read.schema(MARATHON_RESULTS).csv(path, header=False).selectExpr(*_results_csv_columns())
 
-    from paceline.sources.schemas import MARATHON_RESULTS
 
-    # With year= folders Spark fills the partition column named in the schema.
-    df = spark.read.schema(MARATHON_RESULTS).csv(path, header=False)
-    return df.select(
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in ("city", "state", "country") else F.col(c)
-          for c in df.columns]
-    )
+def create_results_csv_table(spark: SparkSession, name: str, path: str, years: dict[int, str]) -> DataFrame:
+    """Declare marathon results over folders of headerless CSV files, one for each year.
+
+    ``<name>_files`` is the table over the files and ``name`` a view of it in
+    which empty home towns are '' (see ``read_results_csv``). A filter on
+    ``year`` reads that year's folder alone. Call it again to attach more years.
+    """
+    files = f"{name}_files"
+    create_partitioned_table(spark, files, MARATHON_RESULTS, path, fmt="csv")
+    add_partitions(spark, files, "year", years)
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_ident(name)} AS SELECT {', '.join(_results_csv_columns())} FROM {quote_ident(files)}")
+    return spark.table(name)

@@ -222,3 +222,23 @@ def test_loyal_runners_survive_a_csv_round_trip(spark, sf001, scratch, partition
     assert back.where("state = ''").count() == r.where("state = ''").count() > 0
     want = sorted(map(tuple, races.loyal_runner_years(r).collect()))
     assert sorted(map(tuple, races.loyal_runner_years(back).collect())) == want
+
+
+def test_attached_csv_years_read_like_the_stored_table(spark, sf001, scratch):
+    from paceline.sources.tables import create_results_csv_table, drop_table
+
+    r = read_table(spark, sf001, "marathon_results").where("city is not null and state is not null and country is not null")
+    r.write.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).partitionBy("year").csv(f"{scratch}/csv")
+    years = {x["year"]: f"{scratch}/csv/year={x['year']}" for x in r.select("year").distinct().collect()}
+    first = min(years)
+    try:
+        some = create_results_csv_table(spark, "attached_results", f"{scratch}/table", {first: years[first]})
+        assert some.count() == r.where(F.col("year") == first).count()
+        back = create_results_csv_table(spark, "attached_results", f"{scratch}/table", years)
+        assert back.columns == r.columns and back.where("state = ''").count() == r.where("state = ''").count() > 0
+        assert {f.split("year=")[1][:4] for f in back.where(F.col("year") == first).inputFiles()} == {str(first)}
+        want = sorted(map(tuple, races.loyal_runner_years(r).collect()))
+        assert sorted(map(tuple, races.loyal_runner_years(back).collect())) == want
+    finally:
+        spark.sql("DROP VIEW IF EXISTS attached_results")
+        drop_table(spark, "attached_results_files")
