@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -189,6 +189,7 @@ def tree_one_hot(train: DataFrame, labels) -> PipelineModel:
 
 def tree_indexed(train: DataFrame, labels) -> PipelineModel:
     """Index and assemble without one-hot: the tree splits on category sets."""
+    check_feature_cardinality(train, tree().getMaxBins())
     stages = [labels, feature_indexer(), VectorAssembler(inputCols=[f"{c}_idx" for c in FEATURES], outputCol="features"), tree()]
     return Pipeline(stages=stages).fit(train)
 
@@ -272,31 +273,46 @@ def score(model: PipelineModel, t: DataFrame) -> DataFrame:
     return back.select("response_id", F.col(LABEL).alias("label"), F.col("predicted").alias("prediction"))
 
 
+def _answers_by_value(model: PipelineModel) -> list[tuple[int, str, list[list[str | None]]]]:
+    """For each slot of the feature vector: its number, its feature, and the answers behind each value it can have.
+
+    None stands for answers that training rows did not have.
+    """
+    slots = []
+    for feature, answers in zip(FEATURES, model.stages[1].labelsArray):
+        answers = list(answers)
+        if any(isinstance(s, OneHotEncoderModel) for s in model.stages):
+            slots += [(feature, [[a for a in answers if a != one] + [None], [one]]) for one in answers[:-1]]
+        else:
+            slots.append((feature, [[a] for a in answers] + [[None]]))
+    return [(i, *slot) for i, slot in enumerate(slots)]
+
+
 def tree_nodes(spark, model: PipelineModel, path: str) -> DataFrame:
-    """The fitted tree's nodes as a table, read back from the saved model.
+    """The nodes of any of the fitted trees as a table, read back from the saved model.
 
     Columns: id, left_child, right_child (-1 at leaves), is_leaf, feature
-    (name, NULL at leaves), categories_left (category indices sent left for a
-    categorical split), threshold (for a continuous split), prediction
-    (the treatment value), impurity, gain and instance count.
+    (name, NULL at leaves), categories_left (the answers sent left; NULL among
+    them stands for answers not seen in training), prediction (the treatment
+    value), impurity, gain and instance count.
     """
     tree_model = model.stages[-1]
     tree_model.write().overwrite().save(path)
-    labels = list(model.stages[0].labelsArray[0])
-    nodes = spark.read.parquet(f"{path}/data")
-    names = F.array(*[F.lit(f) for f in FEATURES])
-    label_arr = F.array(*[F.lit(x) for x in labels])
+    labels = F.array(*[F.lit(x) for x in model.stages[0].labelsArray[0]])
+    slots = spark.createDataFrame(_answers_by_value(model), "slot int, feature string, answers array<array<string>>")
+    nodes = spark.read.parquet(f"{path}/data").join(F.broadcast(slots), F.col("split.featureIndex") == F.col("slot"), "left")
     is_leaf = F.col("leftChild") < 0
-    categorical = F.col("split.numCategories") >= 0
+    left = F.col("split.leftCategoriesOrThreshold")
+    by_category = F.filter("answers", lambda _, value: F.array_contains(left, value.cast("double")))
+    by_threshold = F.filter("answers", lambda _, value: value <= F.get(left, F.lit(0)))
     return nodes.select(
         F.col("id").cast("int").alias("id"),
         F.col("leftChild").cast("int").alias("left_child"),
         F.col("rightChild").cast("int").alias("right_child"),
         is_leaf.alias("is_leaf"),
-        F.when(~is_leaf, F.get(names, F.col("split.featureIndex"))).alias("feature"),
-        F.when(~is_leaf & categorical, F.transform("split.leftCategoriesOrThreshold", lambda x: x.cast("int"))).alias("categories_left"),
-        F.when(~is_leaf & ~categorical, F.get(F.col("split.leftCategoriesOrThreshold"), 0)).alias("threshold"),
-        F.get(label_arr, F.col("prediction").cast("int")).alias("prediction"),
+        F.when(~is_leaf, F.col("feature")).alias("feature"),
+        F.when(~is_leaf, F.flatten(F.when(F.col("split.numCategories") >= 0, by_category).otherwise(by_threshold))).alias("categories_left"),
+        F.get(labels, F.col("prediction").cast("int")).alias("prediction"),
         F.col("impurity").alias("impurity"),
         F.when(~is_leaf, F.col("gain")).alias("gain"),
         F.col("rawCount").cast("long").alias("instances"),

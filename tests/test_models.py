@@ -82,3 +82,23 @@ def test_tuned_tree_unseen_values_and_nodes(spark, sf001, scratch):
     nodes = models.tree_nodes(spark, model, f"{scratch}/tree").collect()
     assert nodes[0]["id"] == 0 and (nodes[0]["is_leaf"] or nodes[0]["feature"] in models.FEATURES)
     assert sum(n["is_leaf"] for n in nodes) == sum(not n["is_leaf"] for n in nodes) + 1
+
+
+@pytest.mark.parametrize("fit", [models.tree_one_hot, models.tree_indexed, lambda t, labels: models.tree_cross_validated(t, labels, [5], [20], folds=2)])
+def test_following_the_nodes_gives_the_predictions(spark, sf001, scratch, fit):
+    t = read_table(spark, sf001, "survey_stat")
+    model = fit(t, models.label_indexer(t))
+    nodes = {n["id"]: n for n in models.tree_nodes(spark, model, f"{scratch}/tree").collect()}
+    known = {f: set(answers) for f, answers in zip(models.FEATURES, model.stages[1].labelsArray)}
+    asked = t.select("response_id", *models.FEATURES).unionByName(
+        t.limit(50).select((-F.col("response_id") - 1).alias("response_id"), *[F.lit("Never seen").alias(f) if f == "work_interfere" else f for f in models.FEATURES])
+    )
+    got = {r["response_id"]: r["prediction"] for r in models.score(model, asked.withColumn(models.LABEL, F.lit("Yes"))).collect()}
+    assert len(nodes) > 3
+    for row in asked.collect():
+        node = nodes[0]
+        while not node["is_leaf"]:
+            answer = row[node["feature"]]
+            answer = answer if answer in known[node["feature"]] else None
+            node = nodes[node["left_child" if answer in node["categories_left"] else "right_child"]]
+        assert node["prediction"] == got[row["response_id"]]
