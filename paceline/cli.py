@@ -16,6 +16,7 @@ from paceline.plans import catalog, marathon_ingest, models, races
 from paceline.session import materialize
 from paceline.sources.schemas import MARATHON_PAGES, MARATHON_RESULTS, RACE_PAGES, RESULT_PAGES, SURVEY_RESPONSES
 from paceline.sources.sinks import upsert_latest, write_csv, write_delimited, write_partitioned
+from paceline.sources.tables import read_csv_inferred
 
 
 # Defaults for this command's own session, applied only where the user's
@@ -110,7 +111,7 @@ def upsert_survey(spark, source: str, table: str) -> None:
 
 def train_tree(spark, source: str, kind: str, model_out: str, fmt: str = "parquet") -> None:
     """Fit one of the treatment trees, save it, print sample predictions and the report."""
-    t = spark.read.csv(source, header=True, inferSchema=True) if fmt == "csv" else spark.read.parquet(source)
+    t = read_csv_inferred(spark, source) if fmt == "csv" else spark.read.parquet(source)
     fit = {"onehot": models.one_hot_report, "indexed": models.indexed_report, "tuned": models.tuned_report}[kind]
     report, model = fit(t)
     model.write().overwrite().save(model_out)

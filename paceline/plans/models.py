@@ -139,23 +139,6 @@ def feature_indexer(cols=FEATURES, handle_invalid: str = "keep") -> StringIndexe
     )
 
 
-def index_features(train: DataFrame, cols=FEATURES):
-    """Category indices fitted on training rows (most frequent first, ties by value),
-    failing on unseen values as Spark does by default."""
-    return feature_indexer(cols, handle_invalid="error").fit(train)
-
-
-def one_hot_features(df: DataFrame, cols=FEATURES) -> DataFrame:
-    """Sparse one-hot vectors of ``<col>_idx`` columns, the last category dropped."""
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols], dropLast=True)
-    return enc.fit(df).transform(df)
-
-
-def assemble_features(df: DataFrame, cols) -> DataFrame:
-    """Concatenate vector or index columns into ``features``."""
-    return VectorAssembler(inputCols=list(cols), outputCol="features").transform(df)
-
-
 def tree(max_depth: int = 5, max_bins: int = 32) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         labelCol="indexedLabel", featuresCol="features", impurity="gini",
