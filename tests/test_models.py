@@ -45,6 +45,9 @@ def test_too_many_categories_fail_before_fitting(spark):
     t = _stat(spark, [{"Age": str(i)} for i in range(12)])
     with pytest.raises(models.FeatureCardinalityError, match="Age needs 13 bins"):
         models.check_feature_cardinality(t, 10)
+    many = _stat(spark, [{"Age": str(i)} for i in range(40)])
+    with pytest.raises(models.FeatureCardinalityError, match="Age needs 41 bins"):
+        models.tree_indexed(many, models.label_indexer(many))
 
 
 def test_split_is_repeatable_and_near_ten_percent(spark, sf001):
