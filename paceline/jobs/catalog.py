@@ -91,3 +91,17 @@ def event_pace_distribution(spark, root):
 def event_standings(spark, root):
     """Standings by chip time for every event, overall and per gender."""
     return catalog.event_standings(catalog.results_table(_results(spark, root)))
+
+
+def result_crawl_gaps(spark, root):
+    """The result pages each event still lacks, as page ranges for the next crawl."""
+    return catalog.result_crawl_gaps(_results(spark, root), catalog.events_table(_races(spark, root)))
+
+
+def runner_race_history(spark, root):
+    """Each marathon runner's results in the catalogued races, with the best time over the same distance."""
+    races = materialize(catalog.parsed_race_pages(_races(spark, root)))
+    return catalog.runner_race_history(
+        read_table(spark, root, "marathon_results"), catalog.results_table(_results(spark, root)),
+        catalog.races_from_parsed(races), catalog.events_from_parsed(races),
+    )

@@ -83,3 +83,19 @@ def survey_stat_load(spark, root):
     """The cleaned export with types taken from the stored file."""
     t = spark.read.parquet(f"{root.rstrip('/')}/survey_stat.parquet")
     return t.select("response_id", *[F.col(c) for c in t.columns if c != "response_id"])
+
+
+def treatment_holdout_predictions(spark, root):
+    """What each of the three trees predicts for the rows held out from its training."""
+    t = _t(spark, root)
+    fitted = {
+        "onehot": (models.one_hot_report(t)[1], 0.3), "indexed": (models.indexed_report(t)[1], 0.1), "tuned": (_tuned_model(spark, root), 0.1),
+    }
+    return models.holdout_predictions(t, fitted)
+
+
+def treatment_tree_nodes(spark, root):
+    """The three trees as readable nodes: question, answers sent each way, prediction and rows."""
+    t = _t(spark, root)
+    fitted = {"onehot": models.one_hot_report(t)[1], "indexed": models.indexed_report(t)[1], "tuned": _tuned_model(spark, root)}
+    return models.readable_trees(t, fitted, work_dir(spark, "trees"))

@@ -107,3 +107,8 @@ def survey_factor_crosstab(spark, root):
 def survey_answer_changes(spark, root):
     """Per question, resubmitting respondents and how many changed their first answer."""
     return survey.survey_answer_changes(_s(spark, root))
+
+
+def survey_export_audit(spark, root):
+    """Answers and respondents in which the cleaned export departs from the first submissions."""
+    return survey.survey_export_audit(_s(spark, root), _t(spark, root))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.text import clean_text
+from paceline.functions.text import casefold, clean_text, unicode_strip
 from paceline.functions.times import chip_seconds
 from paceline.operators.relational import latest_per_key, top_k
 from paceline.session import materialize
@@ -293,3 +293,66 @@ def event_standings(results: DataFrame) -> DataFrame:
     return once.join(places, [*ev, "gender", "chip_seconds"]).select(
         *ev, "page_no", "pos", "result_id", "gender", "chip_seconds", "place", "gender_place", "behind"
     )
+
+
+def result_crawl_gaps(result_pages: DataFrame, events: DataFrame, bucket_pages: int = 1024) -> DataFrame:
+    """The result pages that each event still lacks, as ranges.
+
+    A page is held if its newest fetch is a results document. An event ends at
+    its first held page without results, else one page after its last held
+    one. Each fetched page looks back to the last held page before it, first
+    among ``bucket_pages`` neighbouring pages and then among whole buckets, so
+    that no window holds all pages of a large event. ``failed`` counts the
+    pages of a range that were fetched in vain.
+    """
+    ev = ["race_id", "event_id"]
+    status = page_statuses(result_pages.select("page_id", *RESULT_KEYS, "fetched_at", "body"), "results", "result")
+    status = status.join(_chosen(result_pages, RESULT_KEYS), "page_id", "left_semi").where("page_no >= 1")
+    held = F.col("status") != "missing"
+    pages = materialize(status.select(*ev, F.col("page_no").cast("long").alias("page_no"), held.alias("held"), (F.col("status") == "empty").alias("last")).distinct())
+    known = events.select(*ev).union(result_pages.select(*ev)).select(*ev, F.lit(None).cast("long").alias("page_no"), F.lit(False).alias("held"), F.lit(False).alias("last"))
+    ends = pages.unionByName(known).groupBy(*ev).agg(
+        F.coalesce(F.min(F.when(F.col("last"), F.col("page_no"))), F.max(F.when(F.col("held"), F.col("page_no"))) + 1, F.lit(1)).alias("end")
+    )
+    e = ends.select(*[F.col(c).alias(f"_{c}") for c in ev], "end")
+    within = F.col("race_id").eqNullSafe(F.col("_race_id")) & F.col("event_id").eqNullSafe(F.col("_event_id")) & (F.col("page_no") <= F.col("end"))
+    after = ends.select(*ev, (F.col("end") + 1).alias("page_no"), F.lit(True).alias("held"))
+    points = pages.join(e, within).select(*ev, "page_no", "held").unionByName(after).withColumn("bucket", F.floor(F.col("page_no") / bucket_pages))
+    held_page = F.when(F.col("held"), F.col("page_no"))
+    buckets = points.groupBy(*ev, "bucket").agg(F.max(held_page).alias("top"), F.collect_list(F.struct("page_no", "held")).alias("points"))
+    earlier = Window.partitionBy(*ev).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*ev, "bucket").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    looked = buckets.withColumn("before", F.max("top").over(earlier)).select(*ev, "bucket", "before", F.inline("points"))
+    looked = looked.withColumn("since", F.coalesce(F.max(held_page).over(inside), F.col("before"), F.lit(0)))
+    gaps = looked.groupBy(*ev, "since").agg((F.min(held_page) - 1).alias("last_page"), F.count_if(~F.col("held")).alias("failed"))
+    return gaps.where("last_page > since").select(*ev, (F.col("since") + 1).cast("long").alias("first_page"), "last_page", "failed")
+
+
+def runner_race_history(marathon: DataFrame, results: DataFrame, races: DataFrame, events: DataFrame, distance: str = "26.2 Miles") -> DataFrame:
+    """Each marathon runner's catalogued races, and their best chip time there over ``distance``.
+
+    Runner and result agree in folded names, gender and home state, and in
+    birth year by one at most. Results are summed up by person before runners
+    look theirs up, so a common name costs no pairs.
+    """
+    who = ["first", "last", "gender", "state"]
+
+    def person(df: DataFrame, first: str, last: str, state: str, born, *keep) -> DataFrame:
+        names = [casefold(unicode_strip(c)).alias(n) for c, n in ((first, "first"), (last, "last"))]
+        return df.select(*keep, *names, "gender", F.col(state).alias("state"), born.cast("int").alias("born"))
+
+    whole = lambda df: df.where(" and ".join(f"{c} != ''" for c in who) + " and born is not null")
+    runners = person(marathon, "fname", "lname", "state", F.col("year") - F.col("age"), "year", "bib").distinct()
+
+    dates = races.groupBy("race_id").agg(F.min(F.struct("page_no", "pos", "last_date")).alias("_r")).select("race_id", F.col("_r.last_date").alias("last_date"))
+    lengths = events.groupBy("race_id", "event_id").agg(F.min(F.struct("page_no", "race_pos", "event_pos", "distance")).alias("_e"))
+    lengths = lengths.select("race_id", "event_id", F.col("_e.distance").alias("distance"))
+    run = results.join(dates, "race_id").join(lengths, ["race_id", "event_id"], "left")
+    held = F.when(F.col("last_date").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.year(F.try_to_date("last_date", "M/d/yyyy")))
+    time = F.when(F.col("distance") == distance, chip_seconds("chip_time")).alias("seconds")
+    found = whole(person(run, "first_name", "last_name", "state", held - F.col("age").try_cast("int"), "race_id", "event_id", time))
+    by_race = found.groupBy(*who, "born", "race_id", "event_id").agg(F.min("seconds").alias("seconds"))
+    near = by_race.withColumn("born", F.explode(F.array(*[F.col("born") + k for k in (-1, 0, 1)])))
+    once = near.groupBy(*who, "born", "race_id", "event_id").agg(F.min("seconds").alias("seconds"))
+    history = once.groupBy(*who, "born").agg(F.count(F.lit(1)).alias("races"), F.min("seconds").alias("best_seconds"))
+    return runners.join(history, [*who, "born"], "left").select("year", "bib", F.coalesce("races", F.lit(0)).alias("races"), "best_seconds")

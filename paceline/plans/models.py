@@ -17,6 +17,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.operators.relational import union_all
+
 FEATURES = ["company_support", "work_interfere", "Age", "Gender", "mental_health_consequence", "family_history"]
 LABEL = "treatment"
 DEPTHS = [2, 5, 10, 20, 30]
@@ -300,3 +302,49 @@ def tree_nodes(spark, model: PipelineModel, path: str) -> DataFrame:
         F.when(~is_leaf, F.col("gain")).alias("gain"),
         F.col("rawCount").cast("long").alias("instances"),
     )
+
+
+def holdout_predictions(t: DataFrame, fitted: dict[str, tuple[PipelineModel, float]]) -> DataFrame:
+    """What each model predicts for the rows held out from its training.
+
+    ``fitted`` gives, by name, a model and the test share that it was fitted with.
+    """
+    parts = []
+    for name, (model, test_fraction) in fitted.items():
+        _, test = train_test_split(t, test_fraction)
+        back = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(model.stages[0].labelsArray[0]))
+        parts.append(back.transform(model.transform(test)).select(
+            F.lit(name).alias("model"), "response_id", *FEATURES, F.col(LABEL).alias("label"), F.col("predicted").alias("prediction")
+        ))
+    return union_all(*parts)
+
+
+def readable_trees(t: DataFrame, fitted: dict[str, PipelineModel], path: str) -> DataFrame:
+    """The nodes of fitted trees with the answers of ``t`` that go each way and the rows that reach them.
+
+    ``path`` is a new folder for the saved trees. Trees and answers are read
+    to the driver: depth and bins bound them. Rows are counted by leaf.
+    """
+    spark = t.sparkSession
+    asked = _long_answers(t).where("feature != 'label'").distinct().collect()
+    out = []
+    for name, model in fitted.items():
+        nodes = {n["id"]: n for n in tree_nodes(spark, model, f"{path}/{name}").collect()}
+        known = {f: set(answers) for f, answers in zip(FEATURES, model.stages[1].labelsArray)}
+        by_leaf = model.stages[-1].copy().setLeafCol("leaf").transform(PipelineModel(model.stages[:-1]).transform(t)).groupBy("leaf").count()
+        leaves = sorted(i for i, n in nodes.items() if n["is_leaf"])  # leaves and nodes are both numbered from left to right
+        rows = dict.fromkeys(nodes, 0) | {leaves[int(r["leaf"])]: r["count"] for r in by_leaf.collect()}
+        for i in sorted(nodes, reverse=True):  # children have larger numbers than their parent
+            n = nodes[i]
+            if n["is_leaf"]:
+                out.append((name, i, None, None, None, None, None, n["prediction"], rows[i]))
+                continue
+            rows[i] = rows[n["left_child"]] + rows[n["right_child"]]
+            sides = [], []
+            for answer in sorted((r["value"] for r in asked if r["feature"] == n["feature"]), key=lambda a: (a is None, a or "")):
+                seen = answer if answer in known[n["feature"]] else None
+                sides[seen not in n["categories_left"]].append(answer)
+            out.append((name, i, n["left_child"], n["right_child"], n["feature"], *sides, None, rows[i]))
+    return spark.createDataFrame(
+        out, "model string, node int, left_node int, right_node int, feature string, left_answers array<string>, right_answers array<string>, prediction string, rows long"
+    )

@@ -172,3 +172,28 @@ def survey_answer_changes(s: DataFrame) -> DataFrame:
     return pairs.groupBy("question").agg(
         F.count(F.lit(1)).alias("resubmitters"), F.count_if("_changed").alias("changed")
     )
+
+
+EXPORTED_ANSWERS = ["Country", "state", "family_history", "treatment", "work_interfere", "mental_health_consequence"]
+
+
+def survey_export_audit(s: DataFrame, t: DataFrame) -> DataFrame:
+    """Where the cleaned export ``t`` departs from what respondents first submitted in ``s``.
+
+    One row for each answer that differs (``changed``), and one for each
+    respondent that only one table has (``not_exported``, ``not_submitted``).
+    NULL equals NULL and differs from any text.
+    """
+    answers = F.struct(*[F.col(q) for q in EXPORTED_ANSWERS])
+    first = s.groupBy("response_id").agg(F.min_by(answers, "submitted_at").alias("first"))
+    exported = t.select("response_id", answers.alias("exported")).distinct()
+    both = first.join(exported, "response_id", "full")
+    alone = F.when(F.col("exported").isNull(), "not_exported").when(F.col("first").isNull(), "not_submitted")
+
+    def finding(problem, question, submitted, value):
+        return F.struct(problem.alias("problem"), question.cast("string").alias("question"), submitted.alias("submitted"), value.alias("exported"))
+
+    none = F.lit(None).cast("string")
+    changed = F.array(*[finding(F.lit("changed"), F.lit(q), F.col(f"first.{q}"), F.col(f"exported.{q}")) for q in EXPORTED_ANSWERS])
+    differ = F.filter(changed, lambda x: ~x["submitted"].eqNullSafe(x["exported"]))
+    return both.select("response_id", F.inline(F.when(alone.isNotNull(), F.array(finding(alone, none, none, none))).otherwise(differ)))

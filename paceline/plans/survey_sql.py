@@ -77,3 +77,17 @@ SURVEY_ANSWER_CHANGES_SQL = (
         for q in SURVEY_ANSWERS
     )
 )
+
+SURVEY_EXPORT_AUDIT_SQL = (
+    "WITH firsts AS (SELECT DISTINCT * FROM survey_responses s WHERE submitted_at = "
+    "(SELECT MIN(submitted_at) FROM survey_responses x WHERE x.response_id = s.response_id)), "
+    "exported AS (SELECT DISTINCT * FROM survey_stat) "
+    "SELECT response_id, 'not_exported' AS problem, NULL AS question, NULL AS submitted, NULL AS exported "
+    "FROM firsts WHERE response_id NOT IN (SELECT response_id FROM exported) UNION ALL "
+    "SELECT response_id, 'not_submitted', NULL, NULL, NULL FROM exported WHERE response_id NOT IN (SELECT response_id FROM firsts)"
+    + "".join(
+        f" UNION ALL SELECT response_id, 'changed', '{q}', f.\"{q}\", e.\"{q}\" FROM firsts f JOIN exported e USING (response_id) "
+        f'WHERE f."{q}" IS DISTINCT FROM e."{q}"'
+        for q in ["Country", "state", "family_history", "treatment", "work_interfere", "mental_health_consequence"]
+    )
+)

@@ -105,3 +105,34 @@ def test_following_the_nodes_gives_the_predictions(spark, sf001, scratch, fit):
             answer = answer if answer in known[node["feature"]] else None
             node = nodes[node["left_child" if answer in node["categories_left"] else "right_child"]]
         assert node["prediction"] == got[row["response_id"]]
+
+
+def test_readable_trees_and_holdout_predictions_agree(spark, sf001, scratch):
+    t = read_table(spark, sf001, "survey_stat")
+    (report, one_hot), (_, indexed) = models.one_hot_report(t), models.indexed_report(t)
+    got = models.holdout_predictions(t, {"onehot": (one_hot, 0.3), "indexed": (indexed, 0.1)}).collect()
+    mine, expected = [r for r in got if r["model"] == "onehot"], report.collect()[0]
+    assert len(mine) == expected["test_rows"]
+    assert sum(r["label"] == r["prediction"] for r in mine) / len(mine) == pytest.approx(expected["accuracy"])
+
+    nodes = models.readable_trees(t, {"onehot": one_hot, "indexed": indexed}, f"{scratch}/readable").collect()
+    trees = {m: {n["node"]: n for n in nodes if n["model"] == m} for m in ("onehot", "indexed")}
+    reached = {m: dict.fromkeys(tree, 0) for m, tree in trees.items()}
+
+    def follow(model, row):
+        node = trees[model][0]
+        reached[model][0] += 1
+        while node["feature"]:
+            left, right = (row[node["feature"]] in node[side] for side in ("left_answers", "right_answers"))
+            assert left != right
+            node = trees[model][node["left_node" if left else "right_node"]]
+            reached[model][node["node"]] += 1
+        return node["prediction"]
+
+    for row in got:
+        assert follow(row["model"], row) == row["prediction"]
+    for model in trees:
+        reached[model] = dict.fromkeys(trees[model], 0)
+        for row in t.select(*models.FEATURES).collect():
+            follow(model, row)
+        assert reached[model] == {i: n["rows"] for i, n in trees[model].items()}

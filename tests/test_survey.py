@@ -86,3 +86,11 @@ def test_null_answer_group_has_zero_count(spark):
     s = spark.createDataFrame(rows, SURVEY_RESPONSES)
     got = {(r[0], r[1]): r[2] for r in survey.consequence_mental_vs_physical(s).collect()}
     assert got == {("mental", "No"): 2, ("physical", "Yes"): 1, ("physical", None): 0}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_export_audit_matches_expected_sql(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    found = survey.survey_export_audit(read_table(spark, root, "survey_responses"), read_table(spark, root, "survey_stat"))
+    assert found.count() > 0
+    assert_matches(found, duck(root), survey_sql.SURVEY_EXPORT_AUDIT_SQL)
