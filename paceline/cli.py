@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from paceline.plans import catalog, marathon_ingest, models, races
 from paceline.session import materialize
 from paceline.sources.schemas import MARATHON_PAGES, MARATHON_RESULTS, RACE_PAGES, RESULT_PAGES, SURVEY_RESPONSES
-from paceline.sources.sinks import upsert_latest, write_csv, write_delimited, write_partitioned
+from paceline.sources.sinks import upsert, upsert_latest, write_csv, write_delimited, write_partitioned
 from paceline.sources.tables import read_csv_inferred
 
 
@@ -92,9 +92,9 @@ def ingest_event_results(spark, pages: str, out: str, quarantine: str) -> None:
 
 
 def update_result_fetches(spark, pages: str, table: str) -> None:
-    """Keep, per requested result page, only its newest fetch; later runs update the table."""
-    p = spark.read.schema(RESULT_PAGES).parquet(pages).select(*catalog.RESULT_KEYS, "page_id", "fetched_at")
-    upsert_latest(spark, table, p, catalog.RESULT_KEYS, ["fetched_at", "page_id"])
+    """Keep, per requested result page, its newest fetch and how many there were; later runs update the table."""
+    p = spark.read.schema(RESULT_PAGES).parquet(pages)
+    upsert(spark, table, catalog.fetch_history(p), catalog.RESULT_KEYS, catalog.merge_fetch_histories)
 
 
 def load_survey(spark, source: str, name: str) -> None:

@@ -130,6 +130,19 @@ def latest_result_pages(pages: DataFrame) -> DataFrame:
     return out.select(*RESULT_KEYS, F.col("_w.page_id").alias("page_id"), F.col("_w.fetched_at").alias("fetched_at"), "fetches")
 
 
+def fetch_history(pages: DataFrame) -> DataFrame:
+    """Per requested page, its newest fetch, the number of ``fetches``, and their ``page_ids``."""
+    one = pages.select(*RESULT_KEYS, "page_id", "fetched_at", F.lit(1).alias("fetches"), F.array("page_id").alias("page_ids"))
+    return merge_fetch_histories(one)
+
+
+def merge_fetch_histories(histories: DataFrame) -> DataFrame:
+    """One history per requested page. A fetch in several of them counts once."""
+    newest = F.max(F.struct("fetched_at", "page_id")).alias("_w")
+    merged = histories.groupBy(*RESULT_KEYS).agg(newest, F.array_distinct(F.flatten(F.collect_set("page_ids"))).alias("page_ids"))
+    return merged.select(*RESULT_KEYS, "_w.page_id", "_w.fetched_at", F.size("page_ids").alias("fetches"), "page_ids")
+
+
 def cap_results_per_event(results: DataFrame, n: int = 200, bucket_pages: int = 1024) -> DataFrame:
     """The first ``n`` results of each event in (page_no, pos) order.
 

@@ -1,9 +1,9 @@
 """Writers: CSV exports, comma-terminated text lines, partitioned tables and
-versioned upserts."""
+keyed tables that are merged bucket by bucket."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,43 +57,51 @@ def write_partitioned(df: DataFrame, path: str, by: str = "year", replace_only_w
     df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(by).parquet(path)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+#: Buckets of a keyed table. Stored tables depend on this number.
+KEY_BUCKETS = 64
 
 
-def read_versioned(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{table_dir}/version={versions[-1]}")
+def _buckets(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, str]]:
+    """The number of the next merge, and the newest complete folder of each bucket."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(table_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def numbered(folder: str, name: str) -> list[tuple[int, str]]:
+        names = [f.getPath().getName() for f in fs.listStatus(path(folder))]
+        return sorted((int(n.partition("=")[2]), f"{folder}/{n}") for n in names if n.startswith(f"{name}="))
+
+    merges = numbered(table_dir, "merge") if fs.exists(path(table_dir)) else []
+    complete = [(n, folder) for n, folder in merges if fs.exists(path(f"{folder}/_SUCCESS"))]
+    newest = {bucket: where for _, folder in complete for bucket, where in numbered(folder, "key_bucket")}
+    return (complete[-1][0] + 1 if complete else 0), newest
+
+
+def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The rows of a keyed table, or None if nothing was merged into it yet."""
+    _, buckets = _buckets(spark, table_dir)
+    return spark.read.parquet(*buckets.values()) if buckets else None
+
+
+def upsert(spark: SparkSession, table_dir: str, fresh: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``fresh`` rows into a keyed table, rewriting only the buckets that their keys fall into.
+
+    ``merge`` turns stored and fresh rows together into one row per key, with
+    the columns of ``fresh``. Rewritten buckets go to a new folder, which
+    counts once it is complete, so readers never see half a merge and keep
+    the files that they have opened.
+    """
+    number, buckets = _buckets(spark, table_dir)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    touched = [buckets[r[0]] for r in fresh.select(bucket).distinct().collect() if r[0] in buckets]  # one row a bucket
+    rows = spark.read.schema(fresh.schema).parquet(*touched).unionByName(fresh) if touched else fresh
+    merged = merge(rows).select(*fresh.columns).withColumn("key_bucket", bucket).hint("rebalance", "key_bucket")
+    merged.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{table_dir}/merge={number}")
+    found = read_keyed(spark, table_dir)
+    return fresh.limit(0) if found is None else found
 
 
 def upsert_latest(
     spark: SparkSession, table_dir: str, fresh: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Merge ``fresh`` rows into a keyed table: per key the row greatest in ``order`` survives.
-
-    Each merge writes a new version folder (committed atomically by the
-    job), so readers never see a half-merged table and rerunning a merge
-    with the same input yields the same content.
-    """
-    cols = fresh.columns
-    current = read_versioned(spark, table_dir, fresh.schema)
-    merged_input = fresh if current is None else current.select(*cols).unionByName(fresh)
-    merged = latest_per_key(merged_input, list(keys), list(order), [c for c in cols if c not in keys]).select(*cols)
-    versions = _versions(spark, table_dir)
-    nxt = (versions[-1] + 1) if versions else 0
-    merged.write.mode("overwrite").parquet(f"{table_dir}/version={nxt}")
-    return spark.read.schema(fresh.schema).parquet(f"{table_dir}/version={nxt}")
+    """Merge ``fresh`` rows into a keyed table: per key the row greatest in ``order`` survives."""
+    return upsert(spark, table_dir, fresh, keys, lambda rows: latest_per_key(rows, list(keys), list(order), [c for c in rows.columns if c not in keys]))

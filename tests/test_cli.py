@@ -3,7 +3,8 @@ import os
 from paceline import cli
 from paceline.plans import marathon_ingest
 from paceline.sources.schemas import MARATHON_RESULTS
-from paceline.sources.sinks import read_versioned
+from paceline.plans import catalog
+from paceline.sources.sinks import read_keyed
 from paceline.sources.tables import read_table, table_path
 
 
@@ -50,8 +51,10 @@ def test_catalogue_and_result_outputs(spark, odd, scratch):
     assert lines and all(line.count(",") == 16 for line in lines)
     cli.update_result_fetches(spark, table_path(odd, "result_pages"), f"{scratch}/fetches")
     cli.update_result_fetches(spark, table_path(odd, "result_pages"), f"{scratch}/fetches")
-    t = read_versioned(spark, f"{scratch}/fetches")
-    assert t.count() == t.select("race_id", "event_id", "page_no").distinct().count()
+    t = read_keyed(spark, f"{scratch}/fetches")
+    pages = spark.read.parquet(table_path(odd, "result_pages")).select("race_id", "event_id", "page_no", "page_id", "fetched_at").distinct()
+    want = catalog.latest_result_pages(pages)
+    assert sorted(map(repr, t.select(*want.columns).withColumn("fetches", t["fetches"].cast("long")).collect())) == sorted(map(repr, want.collect()))
 
 
 def test_train_tree_saves_a_model(spark, odd, scratch):

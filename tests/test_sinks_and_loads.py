@@ -2,7 +2,7 @@ import os
 
 from paceline.jobs.loads import load_marathon_results, load_survey_table
 from paceline.sources.schemas import SURVEY_RESPONSES
-from paceline.sources.sinks import read_versioned, upsert_latest, write_csv, write_delimited, write_partitioned
+from paceline.sources.sinks import KEY_BUCKETS, read_keyed, upsert_latest, write_csv, write_delimited, write_partitioned
 from paceline.sources.tables import read_table, table_path
 
 
@@ -54,7 +54,21 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, odd, scratch):
     second = upsert_latest(spark, table, s, ["response_id"], ["submitted_at"])
     assert first.count() == s.select("response_id").distinct().count()
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
-    assert read_versioned(spark, table).count() == first.count()
+    assert read_keyed(spark, table).count() == first.count() == second.count()
+
+
+def test_a_merge_leaves_other_buckets_alone(spark, scratch):
+    table = f"{scratch}/keyed"
+    files = lambda: set(read_keyed(spark, table).inputFiles())
+    assert upsert_latest(spark, table, spark.range(0).selectExpr("id", "1 AS at"), ["id"], ["at"]).count() == 0
+    assert read_keyed(spark, table) is None
+    upsert_latest(spark, table, spark.range(1000).selectExpr("id", "1 AS at", "'old' AS what"), ["id"], ["at"])
+    before = files()
+    upsert_latest(spark, table, spark.createDataFrame([(7, 2, "new"), (8, 0, "late"), (5000, 0, "more")], "id long, at int, what string"), ["id"], ["at"])
+    assert len({os.path.dirname(f) for f in before}) == KEY_BUCKETS
+    assert len({os.path.dirname(f) for f in before - files()}) <= 3
+    got = {r["id"]: r["what"] for r in read_keyed(spark, table).collect()}
+    assert got == {i: "old" for i in range(1000)} | {7: "new", 5000: "more"}
 
 
 def test_drop_table_refuses_a_temporary_view(spark):
