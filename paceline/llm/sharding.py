@@ -30,26 +30,37 @@ def record_size() -> Column:
 def rebalance(weights: np.ndarray, owner: np.ndarray, shards: int, tolerance: float = 0.001) -> np.ndarray:
     """Edit a slot-to-shard map until shard weights differ by at most ``tolerance`` of their mean.
 
-    Each step moves one slot from the heaviest to the lightest shard, or swaps
-    two of theirs, whichever halves the gap best; it stops early where no such
-    step helps.
+    Each step moves one slot from the heaviest shard to the lightest, or swaps
+    one for a slot of any lighter shard, whichever evens them out most. A
+    shard that no step helps, such as one with a single huge slot, is set
+    aside, and the others are evened out among themselves. It ends when no
+    step helps any shard.
     """
     owner = owner.copy()
     load = np.bincount(owner, weights, minlength=shards)
-    while (gap := load.max() - load.min()) > tolerance * load.mean():
-        high, low = int(load.argmax()), int(load.argmin())
-        give, take = np.flatnonzero(owner == high), np.flatnonzero(owner == low)
-        moved = weights[give][:, None] - np.concatenate([[0], weights[take]])[None, :]
-        fit = np.where((moved > 0) & (moved < gap), np.abs(moved - gap / 2), np.inf)
-        i, j = np.unravel_index(int(fit.argmin()), fit.shape)
-        if not np.isfinite(fit[i, j]):
-            break
-        owner[give[i]] = low
+    left, changed = np.ones(shards, bool), False
+    while True:
+        high, low = int(np.where(left, load, -1).argmax()), int(load.argmin())
+        if not left.any() or load[high] - load[low] <= tolerance * load[left].mean():
+            if left.all() or not changed:
+                return owner
+            left[:], changed = True, False  # what moved since may help those set aside
+            continue
+        give = np.flatnonzero((owner == high) & (weights > 0))
+        moved = weights[give][:, None] - np.append(0, weights)[None, :]
+        gap = load[high] - load[np.append(low, owner)]
+        gain = np.where(moved > 0, moved * (gap - moved), 0)
+        i, j = np.unravel_index(int(gain.argmax()), gain.shape)
+        if gain[i, j] <= 0:
+            left[high] = False
+            continue
+        to = int(owner[j - 1]) if j else low
+        owner[give[i]] = to
         if j:
-            owner[take[j - 1]] = high
+            owner[j - 1] = high
         load[high] -= moved[i, j]
-        load[low] += moved[i, j]
-    return owner
+        load[to] += moved[i, j]
+        changed = True
 
 
 def write_map(spark: SparkSession, path: str, version: int, owner: np.ndarray) -> None:

@@ -186,6 +186,14 @@ def test_rebalancing_moves_few_slots():
     assert load.max() - load.min() <= 0.002 * load.mean() and (after != owner).sum() < 120
 
 
+def test_rebalancing_goes_on_beside_a_slot_too_large_to_share():
+    weights = np.random.default_rng(0).integers(90, 110, 1000).astype(float)
+    weights[3], weights[14] = 50_000, 9_000
+    load = np.bincount(rebalance(weights, np.arange(1000) % 10, 10), weights)
+    rest = np.delete(load, load.argmax())
+    assert load.max() == 50_000 and rest.max() - rest.min() <= 0.002 * rest.mean()
+
+
 def test_targets_stop_at_twice_a_source():
     assert target_sizes([10, 1000, 1000], [3, 1, 2], 3015, 2) == [20, pytest.approx(2995 / 3), pytest.approx(2 * 2995 / 3)]
     assert target_sizes([], [], 0, 2) == []
