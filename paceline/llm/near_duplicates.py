@@ -60,8 +60,12 @@ def signature(sorted_hashes: np.ndarray, picks: np.ndarray) -> np.ndarray:
     return out
 
 
+def _digest(shingle_set: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingle_set, digest_size=16).digest()
+
+
 def sketch(docs: DataFrame, words: int, bands: int) -> DataFrame:
-    """Per document: shingle count, a digest of the shingle set, and a hash for each band."""
+    """Per document: a hash of the text, shingle count, a digest of the shingle set, and a hash for each band."""
 
     def run(batches):
         picks = donors(bands * BAND_ROWS)
@@ -77,21 +81,23 @@ def sketch(docs: DataFrame, words: int, bands: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
+                    batch["text_hash"],
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array([_digest(s) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64))),
                 ],
-                ["doc_id", "n_shingles", "digest", "bands"],
+                ["doc_id", "text_hash", "n_shingles", "digest", "bands"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>")
 
 
 def star_edges(sketches: DataFrame) -> DataFrame:
-    """Tie each document to the smallest ``doc_id`` in each of its band buckets."""
-    entries = sketches.select("doc_id", F.explode("bands").alias("band"))
-    centres = entries.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    return entries.join(centres, "band").where("doc_id != centre").select("doc_id", "centre").distinct()
+    """Tie each ``node`` to the smallest one in each of its band buckets."""
+    entries = sketches.select("node", F.explode("bands").alias("band"))
+    centres = entries.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    return entries.join(centres, "band").where("node != centre").select("node", "centre").distinct()
 
 
 def block_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -131,46 +137,77 @@ def block_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, per
 
 
 def confirmed_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within clusters (``doc_id``, ``cluster``, ``n_shingles``), confirmed on full shingle sets.
+    """Links within clusters, confirmed on full shingle sets.
 
+    Each ``node`` of a ``cluster`` stands for the text of ``doc_id`` whose
+    shingle set has that ``digest``; ``n_shingles`` is the set's size.
     A large cluster is dealt into blocks, and each pair of its blocks is one
     group, so no group grows with the cluster. Returns a spanning forest of
     each group's links.
     """
+    kind = clusters.schema["node"].dataType.simpleString()
     blocks = clusters.groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     members = clusters.join(blocks, "cluster").select(
-        "doc_id", "cluster", "blocks", F.pmod(F.xxhash64("doc_id", F.lit("block")), "blocks").cast("int").alias("block")
+        "node", "doc_id", "digest", "cluster", "blocks", F.pmod(F.xxhash64("node", F.lit("block")), "blocks").cast("int").alias("block")
     )
 
     def run(batches):
         for batch in slices(batches, "text"):
+            sets = _sets(batch, words)
+            own = pa.array([_digest(s) == d for s, d in zip(sets, batch["digest"].to_pylist())], pa.bool_())  # a repeated id brings other texts too
             yield pa.RecordBatch.from_arrays(
-                [*[batch[c] for c in ("doc_id", "cluster", "blocks", "block")], pa.array([s.tobytes() for s in _sets(batch, words)], pa.binary())],
-                ["doc_id", "cluster", "blocks", "block", "shingles"],
-            )
+                [*[batch[c] for c in ("node", "cluster", "blocks", "block")], pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["node", "cluster", "blocks", "block", "shingles"],
+            ).filter(own)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").hint("merge")  # clusters grow with the input, so they are never broadcast
-    sets = members.join(texts, "doc_id").select("doc_id", "cluster", "blocks", "block", "text").mapInArrow(
-        run, "doc_id long, cluster long, blocks int, block int, shingles binary"
+    sets = members.join(texts, "doc_id").select("node", "digest", "cluster", "blocks", "block", "text").mapInArrow(
+        run, f"node {kind}, cluster {kind}, blocks int, block int, shingles binary"
     )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = sets.select("*", other.alias("other")).select(
-        "doc_id", "cluster", "block", "shingles", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")
+        "node", "cluster", "block", "shingles", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")
     )
 
     def link(key, group):
-        group = group.sort_values("doc_id", ignore_index=True)
+        group = group.sort_values("node", ignore_index=True)
         sides = [np.flatnonzero(group["block"] == key[k]) for k in (1, 2)]
         if len(group) < 2 or not all(map(len, sides)):
-            return pd.DataFrame({"doc_id": [], "near": []}, dtype="int64")
-        ids = group["doc_id"].to_numpy()
+            return pd.DataFrame({"node": [], "near": []}, dtype=group["node"].dtype)
+        ids = group["node"].to_numpy()
         root = block_links([np.frombuffer(s, np.uint64) for s in group["shingles"]], *sides, percent)
         kept = ids[root] != ids
-        return pd.DataFrame({"doc_id": ids[kept], "near": ids[root][kept]})
+        return pd.DataFrame({"node": ids[kept], "near": ids[root][kept]})
+
+    return paired.groupBy("cluster", "a", "b").applyInPandas(link, f"node {kind}, near {kind}")
 
-    return paired.groupBy("cluster", "a", "b").applyInPandas(link, "doc_id long, near long")
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` of each row, and whether it is the ``first`` of its group."""
+    bands = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** BAND_ROWS))
+    sketches = stored(sketch(docs, words, bands), "sketches")
+    named = sketches.where("doc_id is not null and n_shingles > 0")
+    classes = stored(
+        named.groupBy("digest").agg(F.min_by(F.struct("n_shingles", "bands"), "doc_id").alias("one"), F.min(F.struct("doc_id", "text_hash")).alias("first")).select("digest", "first", "first.doc_id", "one.*"),
+        "classes",
+    )
+    node, id_of = F.col("doc_id"), F.col("component")
+    if not classes.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # An id with several texts can't stand for each of them: nodes are then strings that sort by id, then digest.
+        shift = F.expr("9223372036854775808BD")
+        node = F.concat(F.lpad((F.col("doc_id") + shift).cast("string"), 20, "0"), F.hex("digest"))
+        id_of = (F.substring("component", 1, 20).cast("decimal(20,0)") - shift).cast("long")
+    classes = classes.withColumn("node", node)
+    clusters = connected(star_edges(classes)).toDF("node", "cluster").join(classes.select("node", "doc_id", "digest", "n_shingles"), "node")
+    groups = connected(confirmed_links(docs, stored(clusters, "clusters"), words, percent)).toDF("node", "component")
+    found = classes.join(groups, "node", "left").select(
+        "digest", F.coalesce(id_of, "doc_id").alias("component_id"), F.when(F.col("component").isNull() | (F.col("component") == F.col("node")), F.col("first")).alias("first")
+    )
+    is_first = F.coalesce(F.struct("doc_id", "text_hash") == F.col("first"), F.lit(False))
+    single = sketches.where("doc_id is null or n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("first"))
+    return named.join(found, "digest").select("doc_id", "text_hash", "n_shingles", "component_id", is_first.alias("first")).unionByName(single)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,28 +222,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     text. A row without ``doc_id`` is in no group: its ``component_id`` is
     null, and it is kept.
     """
-    bands = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** BAND_ROWS))
-    sketches = stored(sketch(docs, words, bands), "sketches")
-    named = sketches.where("doc_id is not null and n_shingles > 0")
-    classes = stored(
-        named.groupBy("digest").agg(F.min_by(F.struct("n_shingles", "bands"), "doc_id").alias("one"), F.min("doc_id").alias("doc_id")).select("digest", "doc_id", "one.*"),
-        "classes",
-    )
-    clusters = connected(star_edges(classes)).toDF("doc_id", "cluster").join(classes.select("doc_id", "n_shingles"), "doc_id")
-    groups = connected(confirmed_links(docs, stored(clusters, "clusters"), words, percent)).toDF("doc_id", "component_id")
-    found = classes.select("digest", "doc_id").join(groups, "doc_id", "left").select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
-    single = sketches.where("doc_id is null or n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (
-        named.select("doc_id", "n_shingles", "digest").join(found, "digest").select("doc_id", "n_shingles", "component_id").unionByName(single)
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
-    )
+    found = _grouped(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest ``doc_id``.
+    """``docs`` with one document of each group of near duplicates, one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id``, one stays. Rows without ``doc_id`` all stay.
+    Different texts under one ``doc_id`` are documents of their own; of rows
+    equal in both, one stays. Rows without ``doc_id`` all stay.
     """
-    extra = near_duplicates(docs, words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("extra")).distinct()
-    kept = docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    extra = _grouped(docs, words, percent).where(~F.col("first")).select(F.col("doc_id").alias("extra"), "text_hash").distinct()
+    kept = docs.join(extra, (docs["doc_id"] == extra["extra"]) & (F.xxhash64(docs["text"]) == extra["text_hash"]), "left_anti")
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))

@@ -86,11 +86,23 @@ def test_dropping_near_duplicates_keeps_one_of_each(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", None, "x", "lost", "lost"], [4, 2, 3, 2, None, None])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] is None, r["doc_id"]) for r in kept.where("doc_id is not null").collect()) == [(False, 2), (False, 3)]
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept.where("doc_id is not null").collect()) == [(2, "a b c d e f"), (2, "x"), (3, "")]
     assert kept.where("doc_id is null").count() == 2
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_documents_of_their_own(spark):
+    rng = random.Random(8)
+    a, b, c = (words(rng, 60, 10**6) for _ in range(3))
+    docs = table(spark, [a, a, b, b, c + " end", c, c, c], [3, 5, 5, -7, 3, 3, 9, 3])
+    groups = {(r["doc_id"], r["component_id"]) for r in near_duplicates(docs).collect()}
+    assert groups == {(3, 3), (5, 3), (5, -7), (-7, -7), (9, 3)}
+    kept = [(r["doc_id"], r["text"].removesuffix(" end")) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept) == sorted([(3, a), (-7, b), (3, c)])
+    lone = drop_near_duplicates(table(spark, [a, a, b], [3, 5, 5]))
+    assert {(r["doc_id"], r["text"]) for r in lone.collect()} == {(3, a), (5, b)}
+
+
 def test_connected_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(60), 60)
     edges = [(a, b) for a, b in zip(order[:40], order[1:40])] + [(a, b) for a, b in zip(order[40:], order[41:])] + [(5, 5), (None, 7)]
