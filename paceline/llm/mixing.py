@@ -1,8 +1,8 @@
 """Mixing sources to target weights, by blocks.
 
 Documents fall into blocks of their source by hash. For every source, whole
-blocks are drawn in random order until its target is met; sources above their
-own size are taken more than once. A splitting tree then halves the drawn
+blocks are drawn in random order until its target is met as nearly as they
+allow; sources above their own size are taken more than once. A splitting tree then halves the drawn
 blocks again and again: at each fork a multivariate-hypergeometric draw says
 how many blocks of each source go left, so every output shard gets a fair
 sample of the mix while the totals stay exact. The plan has a row for each
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Blocks of a source. Sources times blocks is the length of the plan.
 BLOCKS = 256
+#: A block is large if it has this share of what is left to fill.
+LARGE = 1 / 16
 #: A longer plan isn't broadcast.
 BROADCAST_ROWS = 200_000
 #: Bytes of text that one task shuffles, about. Larger output shards are several partitions.
@@ -55,18 +57,30 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], total: float, r
 
 
 def draw_blocks(blocks: list[tuple[int, int]], target: float, rng: np.random.Generator) -> list[int]:
-    """Draw (block, size) pairs in random order, pass after pass, keeping those that still fit."""
-    drawn, left = [], target
-    while left > 0:
-        taken = [(blocks[i][0], blocks[i][1]) for i in rng.permutation(len(blocks))]
-        fits = []
-        for block, size in taken:
+    """Draw (block, size) pairs in random order, pass after pass, until ``target`` is met.
+
+    In a pass that not all blocks fit into, those that are large against what
+    is left to fill are placed first and small ones fill up; one more is taken
+    if that lands nearer to the target.
+    """
+    drawn, left, total = [], target, sum(size for _, size in blocks)
+    while left > 1e-6 and total > 0:
+        order = [blocks[i] for i in rng.permutation(len(blocks))]
+        if total <= left + 1e-6:
+            drawn += [block for block, _ in order]
+            left -= total
+            continue
+        fits, spare = set(), []
+        for block, size in sorted(order, key=lambda b: b[1] < LARGE * left):
             if size <= left + 1e-6:
-                fits.append(block)
+                fits.add(block)
                 left -= size
-        drawn += fits
-        if len(fits) < len(taken) or not taken:
-            break
+            else:
+                spare.append((size, block))
+        if spare and min(spare)[0] - left < left:
+            fits.add(min(spare)[1])
+        drawn += [block for block, _ in order if block in fits]
+        break
     return drawn
 
 

@@ -12,7 +12,7 @@ from paceline.llm.decontamination import benchmark_hits, cut_benchmark_text, dro
 from paceline.llm.graph import connected
 from paceline.llm.languages import fit_languages, forward_backward, identify_languages
 from paceline.llm.lines import drop_repeated_lines
-from paceline.llm.mixing import mix_documents, plan_documents, split_quotas, target_sizes
+from paceline.llm.mixing import draw_blocks, mix_documents, plan_documents, split_quotas, target_sizes
 from paceline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from paceline.llm.quality import fit_quality, keep_good, score_quality
 from paceline.llm.sharding import rebalance, shard_documents, shard_positions
@@ -217,6 +217,18 @@ def test_quota_tree_deals_everything_out():
     assert (sum(leaves) == quotas).all() and max(x.sum() for x in leaves) - min(x.sum() for x in leaves) <= 1
 
 
+def test_a_very_large_block_leaves_no_gap_in_the_mix():
+    blocks = [(0, 1000), *[(k, 10) for k in range(1, 101)]]
+    sizes = dict(blocks)
+    for seed in range(20):
+        for target in (300, 1680, 3680):
+            drawn = draw_blocks(blocks, target, np.random.default_rng(seed))
+            assert abs(sum(sizes[b] for b in drawn) - target) <= 5
+            assert max(drawn.count(b) for b in sizes) <= -(-target // 2000)
+        assert draw_blocks([(7, 100)], 60, np.random.default_rng(seed)) == [7]
+        assert draw_blocks([(7, 100)], 40, np.random.default_rng(seed)) == []
+
+
 def test_the_mix_meets_its_targets(spark):
     rng = random.Random(2)
     texts = [None, "", *[words(rng, rng.randrange(1, 30)) for _ in range(1500)]]
