@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.llm.captures import archive_pages, read_captures
 from paceline.llm.decontamination import benchmark_hits, is_contaminated
 from paceline.llm.languages import fit_languages, identify_languages
 from paceline.llm.lines import drop_repeated_lines
-from paceline.llm.mixing import plan_documents, word_count
+from paceline.llm.mixing import mix_documents, plan_documents, word_count
 from paceline.llm.near_duplicates import near_duplicates
 from paceline.llm.neighbours import nearest_neighbours
 from paceline.llm.quality import fit_quality, score_quality
 from paceline.llm.sharding import shard_positions
-from paceline.llm.tables import read
+from paceline.llm.tables import read, stored
 from paceline.llm.token_files import read_token_files, store_tokens
 
 
@@ -69,12 +69,16 @@ def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Mix sources 3 : 1 : 2 to 150% of all words, and say how many words each document gives."""
-    planned = plan_documents(read(spark, root, "documents"))
-    size = planned.select("doc.*", "source_size", "target", F.size("shards").alias("copies")).select(
-        "doc_id", word_count().alias("size"), "source_size", "target", "copies"
-    )
-    return size.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    """Mix sources 3 : 1 : 2 to 150% of all words, store the mix, and count how many of its words each document gave."""
+    docs = read(spark, root, "documents")
+    mixed = stored(mix_documents(docs), "mix")
+    drawn = mixed.groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of")).agg(F.count("*").alias("drawn"))
+    sizes = plan_documents(docs).select("doc.*", "source_size", "target").select("doc_id", "source", word_count().alias("size"), "source_size", "target")
+    # Rows that repeat a doc_id within a source are drawn equally often.
+    sizes = sizes.withColumn("rows", F.count("*").over(Window.partitionBy("doc_id", "source")))
+    found = sizes.join(drawn, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")), "left")
+    copies = F.coalesce(F.col("drawn") / F.col("rows"), F.lit(0)).cast("long")
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"))
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:

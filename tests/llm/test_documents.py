@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paceline.llm import jobs
 from paceline.llm.decontamination import benchmark_hits, cut_benchmark_text, drop_contaminated, is_contaminated
 from paceline.llm.graph import connected
 from paceline.llm.languages import fit_languages, forward_backward, identify_languages
@@ -245,6 +246,18 @@ def test_the_mix_meets_its_targets(spark):
     assert mix_documents(docs.limit(0)).count() == 0
 
 
+def test_words_taken_are_counted_in_the_stored_mix(spark, scratch, monkeypatch):
+    rng = random.Random(4)
+    table(spark, [None, *[words(rng, rng.randrange(1, 30)) for _ in range(300)]], [7, *range(300)]).write.parquet(f"{scratch}/documents.parquet")
+    rows = jobs.source_mix(spark, scratch).toPandas()
+    planned = plan_documents(spark.read.parquet(f"{scratch}/documents.parquet")).select("doc.*", F.size("shards").alias("copies")).toPandas()
+    want = [(r.doc_id, len((r.text or "").split()), len((r.text or "").split()) * r.copies) for r in planned.itertuples()]
+    assert sorted(zip(rows["doc_id"], rows["size"], rows["taken"])) == sorted(want)
+    monkeypatch.setattr(jobs, "mix_documents", lambda docs: docs.where("doc_id < 100"))
+    rows = jobs.source_mix(spark, scratch).toPandas()
+    assert (rows["taken"] == rows["size"].where(rows["doc_id"] < 100, 0)).all()
+
+
 def test_large_output_shards_of_a_mix_are_several_partitions(spark, monkeypatch):
     docs = table(spark, ["one two three"] * 2000)
     whole = mix_documents(docs, shards=2)
