@@ -89,7 +89,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, lists
     or non-finite number take no part, nor do those without ``vec_id`` or of
     another length than most. Equal vectors are searched once: at most ``k``
     + 1 of them, those with the smallest ids, can be in a result. Centroids
-    are fitted to at most ``SAMPLE_ROWS`` vectors; all vectors are indexed.
+    are fitted to at most ``SAMPLE_ROWS`` different vectors; all vectors are
+    indexed. With fewer than ``lists`` * ``k`` different vectors, all lists
+    are probed.
     """
     spark = vectors.sparkSession
 
@@ -100,16 +102,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, lists
 
     result = "query_id long, rank int, vec_id long, score double"
     good = usable(vectors)
-    size = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    size = good.groupBy(F.size("embedding").alias("n")).agg(
+        F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64("embedding")).alias("kinds")
+    ).orderBy(F.desc("rows"), "n").first()
     if size is None:
         return spark.createDataFrame([], result)
     of_size = F.size("embedding") == size["n"]
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = good.where(of_size).distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     asked = usable(queries).where(of_size).distinct()
-    sample = good.where(of_size).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
+    # Drawn by a hash of the vector, so that a frequent one counts once.
+    draw = F.xxhash64("embedding")
+    drawn = good.where(of_size & (F.pmod(draw, F.lit(size["kinds"])) < 1.2 * SAMPLE_ROWS)).select("embedding").distinct()
+    sample = drawn.orderBy(draw, "embedding").limit(SAMPLE_ROWS).toPandas()
     centroids = fit_centroids(unit(np.stack(sample["embedding"])), lists)
-    probes = max(1, round(probed * len(centroids)))
+    few = len(sample) < lists * k  # some lists may then hold less than k vectors
+    probes = len(centroids) if few else max(1, round(probed * len(centroids)))
 
     def deal(most: int):
         def run(batches):

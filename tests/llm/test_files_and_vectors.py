@@ -102,3 +102,27 @@ def test_neighbours_match_brute_force(spark):
 def test_neighbours_of_very_few_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest_neighbours(table, table.where("vec_id = 1")).collect()] == [(1, 1, 2, 0.0)]
+
+
+def test_few_vectors_lose_no_neighbour(spark):
+    table = spark.createDataFrame([(k, np.eye(4)[k].tolist()) for k in range(4)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table).toPandas()
+    assert {q: sorted(g["vec_id"]) for q, g in found.groupby("query_id")} == {q: [v for v in range(4) if v != q] for q in range(4)}
+
+
+def test_a_frequent_vector_takes_one_centroid_at_most(spark, monkeypatch):
+    from paceline.llm import neighbours
+
+    fitted, fit = [], neighbours.fit_centroids
+    monkeypatch.setattr(neighbours, "fit_centroids", lambda vectors, lists: fitted.append(vectors) or fit(vectors, lists))
+    vectors = np.random.default_rng(1).normal(size=(1500, 24))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 1")).toPandas()
+    assert len(fitted[0]) == len(np.unique(fitted[0], axis=0)) == 1001
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        scores = np.delete(unit @ unit[query], query)
+        hits += (group["score"] >= np.sort(scores)[-5] - 1e-9).sum()
+    assert hits >= 0.9 * 5 * 75
