@@ -3,7 +3,9 @@
 Line hashes are kept in sorted runs on levels. Each batch of documents adds a
 run to the lowest level; when a level is full, its runs are merged into one on
 the next, so there are only ever a few runs, and each hash is rewritten once a
-level. Documents are then merge-anti-joined with the runs: what survives stays.
+level. Whether a line stays depends on documents of later batches too: on how
+many hold it, and which has the largest id. So all runs are summed at the end,
+and joined once with the lines to find those to drop.
 """
 
 from __future__ import annotations
