@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paceline.llm.alignment import LinkCounts, align_tokens, count_links, score_links
+from paceline.llm.byte_pairs import BytePairs, digest_ids, encode_texts
 from paceline.llm.captures import archive_pages, read_captures
 from paceline.llm.decontamination import benchmark_hits, is_contaminated
 from paceline.llm.languages import fit_languages, identify_languages
@@ -18,6 +21,12 @@ from paceline.llm.quality import fit_quality, score_quality
 from paceline.llm.sharding import shard_positions
 from paceline.llm.tables import read, stored
 from paceline.llm.token_files import read_token_files, store_tokens
+from paceline.llm.vector_codes import compress_vectors, with_total
+
+
+def _tokenizer(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int):
@@ -82,11 +91,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
-    """Store all texts as token ids and check them by reading the files back.
-
-    The tokenizer is ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names.
-    """
-    files, dictionary = store_tokens(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Store all texts as ids of ``byte_bpe_50k.json`` and check them by reading the files back."""
+    files, dictionary = store_tokens(read(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
     return read_token_files(files, dictionary).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
@@ -101,3 +107,26 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Search all embeddings for the five nearest to every fiftieth of them."""
     vectors = read(spark, root, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all texts by the ranks of ``byte_bpe_multi_50k.tiktoken``, decode them again, and digest both."""
+    vocabulary = BytePairs.load(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    return digest_ids(encode_texts(read(spark, root, "documents"), vocabulary), vocabulary)
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` over all texts, and score their links."""
+    docs = read(spark, root, "documents")
+    aligned = stored(align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")), "alignment")
+    scored = score_links(aligned, LinkCounts.collect(count_links(aligned)))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return scored.withColumn("groups_sha256", digest).drop("groups")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Compress all embeddings to 16 bytes each, and add up their errors by label."""
+    coded, books = compress_vectors(read(spark, root, "embeddings"))
+    totals = with_total(stored(coded, "coded"), "label", "error", "label_error")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return totals.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -48,18 +48,22 @@ FILE_BYTES = 64 << 20
 class Encoder:
     """Encodes whole texts with a tokenizer from its JSON file.
 
-    Strings of special tokens in a text are ordinary text. Byte-level
-    tokenizers never join what stands on both sides of a space, so for them
-    each distinct piece of text between spaces is encoded once and remembered.
+    With ``special``, the string of a special token in a text gives that
+    token's id, as the tokenizer does by itself; without, it is ordinary text.
+    Byte-level tokenizers never join what stands on both sides of a space, so
+    for them each distinct piece of text between spaces is encoded once and
+    remembered. Texts that hold a special token are encoded whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
         split = json.loads(self.tokenizer.to_str())
+        strings = [re.escape(t["content"]) for t in split["added_tokens"] if special or not t["special"]]
+        self.added = re.compile("|".join(strings)) if strings else None
         by = split["pre_tokenizer"] or {}
         self.by_piece = split["normalizer"] is None and by.get("type") == "ByteLevel" and by.get("use_regex", True) and not by.get("add_prefix_space")
         self.known: dict[str, bytes] = {}
@@ -72,7 +76,8 @@ class Encoder:
         texts, last = [t or "" for t in texts], struct.pack("<I", end)
         if not self.by_piece:
             return [ids + last for ids in self._whole(texts)]
-        pieces = [PIECE.findall(t) for t in texts]
+        whole = {t for t in texts if self.added.search(t)} if self.added else set()
+        pieces = [[t] if t in whole else PIECE.findall(t) for t in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
         new = list(set().union(*pieces).difference(self.known))
@@ -81,9 +86,9 @@ class Encoder:
 
 
 @functools.cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special: bool = True) -> Encoder:
     """One encoder for each Python process, so that tasks share what it remembers."""
-    return Encoder(path)
+    return Encoder(path, special)
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end: int = 0) -> bytes:

@@ -20,14 +20,13 @@ def test_token_files_give_back_every_text(spark):
     from tokenizers import Tokenizer
 
     rng = random.Random(1)
-    odd = [None, "", " ", "a  b   c\n\n d\t\te", "don't <|endoftext|> stop", " x y \x1c z", "你好 \U0001f600!", "long " * 5000]
+    odd = [None, "", " ", "a  b   c\n\n d\t\te", "don't <|endoftext|> stop", "<|endoftext|>", " x y \x1c z", "你好 \U0001f600!", "long " * 5000]
     texts = odd + ["".join(rng.choices(["ab", "the ", " ", "\n", "1", "é", "."], k=rng.randrange(200))) for _ in range(300)]
     ids = rng.sample(range(10_000), len(texts))
     docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
     files, dictionary = store_tokens(docs, TOKENIZER)
     got = {r["doc_id"]: r for r in read_token_files(files, dictionary).collect()}
     plain, start = Tokenizer.from_file(TOKENIZER), 0
-    plain.encode_special_tokens = True
     for doc_id, text in sorted(zip(ids, texts)):
         want = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         assert (got[doc_id]["start"], np.frombuffer(got[doc_id]["ids"], "<u4").tolist()) == (start, want)
