@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from paceline.llm.files import open_file
 from paceline.llm.text_arrays import slices
-from paceline.llm.token_files import KNOWN_PIECES, encoder
+from paceline.llm.token_files import Encoder
 
 #: Spaces and what follows them up to the next space.
 UNIT = re.compile(r" +[^ ]*")
+#: Pieces of text that each of the two tokenizers remembers, and bytes of text that are encoded together.
+KNOWN_PIECES, SLICE_BYTES = 150_000, 1 << 19
 #: Ends in an interval that isn't halved any further.
 SHORT = 32
 GROUPS = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
@@ -47,7 +49,7 @@ class ByteLevelTokens:
     """A byte-level tokenizer from its JSON file, and the bytes that each id stands for."""
 
     def __init__(self, path: str):
-        self.encoder, letters = encoder(path, special=False), _byte_letters()
+        self.encoder, letters = Encoder(path, special=False, remember=KNOWN_PIECES), _byte_letters()
         vocabulary = json.loads(self.encoder.tokenizer.to_str())["model"]["vocab"]
         self.bytes = [b""] * (max(vocabulary.values()) + 1)
         for entry, k in vocabulary.items():
@@ -156,7 +158,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
 
     def run(batches):
         one, two = tokenizers(byte_level_path, piece_path)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             texts = [t or "" for t in batch["text"].to_pylist()]
             a, b = one.encode(texts), two.encode(texts)
             for k, text in enumerate(texts):

@@ -55,7 +55,7 @@ class Encoder:
     remembered. Texts that hold a special token are encoded whole.
     """
 
-    def __init__(self, path: str, special: bool = True):
+    def __init__(self, path: str, special: bool = True, remember: int = KNOWN_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
@@ -67,6 +67,7 @@ class Encoder:
         by = split["pre_tokenizer"] or {}
         self.by_piece = split["normalizer"] is None and by.get("type") == "ByteLevel" and by.get("use_regex", True) and not by.get("add_prefix_space")
         self.known: dict[str, bytes] = {}
+        self.remember = remember
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -78,7 +79,7 @@ class Encoder:
             return [ids + last for ids in self._whole(texts)]
         whole = {t for t in texts if self.added.search(t)} if self.added else set()
         pieces = [[t] if t in whole else PIECE.findall(t) for t in texts]
-        if len(self.known) > KNOWN_PIECES:
+        if len(self.known) > self.remember:
             self.known.clear()
         new = list(set().union(*pieces).difference(self.known))
         self.known.update(zip(new, self._whole(new)))
