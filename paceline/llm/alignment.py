@@ -9,7 +9,7 @@ for the same bytes. All intervals of a batch are worked on together.
 
 The last tokens of a group end together and are linked. As one of them then
 holds the other's bytes at its end, there are no more kinds of links than the
-entries of both vocabularies have bytes. Counts of them fit in every task.
+entries of both vocabularies have bytes. Counts of them fit in every executor.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from __future__ import annotations
 import functools
 import json
 import re
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.llm.files import open_file
@@ -34,7 +33,6 @@ UNIT = re.compile(r" +[^ ]*")
 KNOWN_PIECES, SLICE_BYTES = 150_000, 1 << 19
 #: Ends in an interval that isn't halved any further.
 SHORT = 32
-GROUPS = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -144,20 +142,42 @@ def spans(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
+@functools.cache
+def _written() -> list[str]:
+    """Ids below 2**17 with a comma, a bar and a semicolon after each."""
+    return [f"{k}{sign}" for k in range(1 << 17) for sign in ",|;"]
+
+
+def write_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+    """Groups as text: ``1,2|3;4|5,6`` is two groups, the ids of ``a`` before each bar.
+
+    ``last_a`` and ``last_b`` say which ids end a group.
+    """
+    sizes = np.stack([np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)], axis=1).ravel()
+    of_b = np.repeat(np.arange(len(sizes)) % 2, sizes) == 1
+    ids = np.empty(len(of_b), np.int64)
+    ids[~of_b], ids[of_b] = a, b
+    after, last = np.zeros(len(ids), np.int64), np.cumsum(sizes) - 1
+    after[last[::2]], after[last[1::2]] = 1, 2
+    return "".join(map(_written().__getitem__, (3 * ids + after).tolist()))[:-1]
+
+
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
     """Encode every whole text with both tokenizers and group the tokens that stand for the same bytes.
 
-    Returns ``doc_id``, the ids ``a`` and ``b`` of the byte-level and the
-    piece tokenizer, and the number of them in each group, ``a_sizes`` and
-    ``b_sizes``. Both see the text after a space, and strings of special tokens
-    as ordinary text. A text has no tokens if it is null or empty, or if one
-    of the two gives back other bytes than it got, as a piece tokenizer does
-    for U+2581. Repeated rows are aligned like any other; other columns are
-    left out. Both files must exist on every executor.
+    Returns ``doc_id``; the numbers of tokens ``n_a`` and ``n_b`` of the
+    byte-level and the piece tokenizer; their ids in ``groups``, written as
+    ``1,2|3;4|5,6``; and ``links``, the two last ids of each group, that of the
+    byte-level tokenizer in the high 32 bits. Both see the text after a space,
+    and strings of special tokens as ordinary text. A text has no tokens if it
+    is null or empty, or if one of the two gives back other bytes than it got,
+    as a piece tokenizer does for U+2581. Repeated rows are aligned like any
+    other; other columns are left out. Both files must exist on every executor.
     """
 
     def run(batches):
         one, two = tokenizers(byte_level_path, piece_path)
+        sizes = [np.array(list(map(len, t.bytes))) for t in (one, two)]
         for batch in slices(batches, "text", SLICE_BYTES):
             texts = [t or "" for t in batch["text"].to_pylist()]
             a, b = one.encode(texts), two.encode(texts)
@@ -165,115 +185,35 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
                 raw = f" {text}".encode()
                 if not text or any(b"".join(map(t.bytes.__getitem__, ids.tolist())) != raw for t, ids in ((one, a[k]), (two, b[k]))):
                     a[k] = b[k] = np.empty(0, np.uint32)
-            starts_a, starts_b = (np.cumsum([0, *map(len, x)]) for x in (a, b))
-            a, b = np.concatenate(a), np.concatenate(b)
-            ends_a, ends_b = (np.cumsum(np.array(list(map(len, t.bytes)))[x], dtype=np.int64) for t, x in ((one, a), (two, b)))
-            last_a = np.flatnonzero(shared_cuts(ends_a, ends_b, starts_a))
+            at_a, at_b = (np.cumsum([0, *map(len, x)]) for x in (a, b))
+            all_a, all_b = np.concatenate(a), np.concatenate(b)
+            ends_a, ends_b = (np.cumsum(size[x], dtype=np.int64) for size, x in zip(sizes, (all_a, all_b)))
+            last_a = np.flatnonzero(shared_cuts(ends_a, ends_b, at_a))
             last_b = np.searchsorted(ends_b, ends_a[last_a])
-            groups = np.searchsorted(last_a, starts_a)
-            lists = [(starts_a, a), (starts_b, b), (groups, np.diff(last_a, prepend=-1)), (groups, np.diff(last_b, prepend=-1))]
-            columns = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x.astype(np.int32))) for at, x in lists]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *columns], ["doc_id", "a", "b", "a_sizes", "b_sizes"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, GROUPS)
-
-
-def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of a list column end to end, and where each row's begin (one more at the end)."""
-    column = batch[name]
-    starts = column.offsets.to_numpy()
-    return column.values.to_numpy()[starts[0] : starts[-1]].astype(np.int64), starts - starts[0]
+            at = np.searchsorted(last_a, at_a)
+            groups = [write_groups(a[k], b[k], last_a[at[k] : at[k + 1]] - at_a[k], last_b[at[k] : at[k + 1]] - at_b[k]) for k in range(len(texts))]
+            links = (all_a[last_a].astype(np.int64) << 32) | all_b[last_b]
+            columns = [pa.array(np.diff(at_a)), pa.array(np.diff(at_b)), pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(links))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *columns], ["doc_id", "n_a", "n_b", "groups", "links"])
 
-
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all links, ``a`` in the high and ``b`` in the low half, and where each row's begin."""
-    last_a, starts = _flat(batch, "a_sizes")
-    last_b = _flat(batch, "b_sizes")[0]
-    return (_flat(batch, "a")[0][np.cumsum(last_a) - 1] << 32) | _flat(batch, "b")[0][np.cumsum(last_b) - 1], starts
-
-
-def _summed(links: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    kinds, which = np.unique(np.concatenate(links), return_inverse=True)
-    sums = np.zeros(len(kinds), np.int64)
-    np.add.at(sums, which, np.concatenate(counts))
-    return kinds, sums
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_a long, n_b long, groups string, links array<long>")
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids ``a`` and ``b`` is linked in all texts: ``a``, ``b`` and ``links``."""
+    """How often each ``link`` occurs in all texts: ``times``, and ``best``, whether no other link of its low id does more often."""
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("times"))
+    most = F.max("times").over(Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF)))
+    return counts.withColumn("best", F.col("times") == most)
 
-    def run(batches):
-        kinds, sums = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            new, counts = np.unique(_links(batch)[0], return_counts=True)
-            kinds, sums = _summed([kinds, new], [sums, counts])
-        yield pa.RecordBatch.from_arrays([pa.array(kinds >> 32), pa.array(kinds & 0xFFFFFFFF), pa.array(sums)], ["a", "b", "links"])
-
-    return aligned.mapInArrow(run, "a long, b long, links long").groupBy("a", "b").agg(F.sum("links").alias("links"))
-
-
-@dataclass
-class LinkCounts:
-    """Counts of all kinds of links, and whether each is the most frequent of its ``b``."""
-
-    kinds: np.ndarray
-    links: np.ndarray
-    best: np.ndarray
-
-    @classmethod
-    def collect(cls, counts: DataFrame) -> LinkCounts:
-        """Bring the counts to the driver: not more rows than the entries of both vocabularies have bytes."""
-        a, b, links = np.array([tuple(r) for r in counts.select("a", "b", "links").collect()], np.int64).reshape(-1, 3).T
-        order = np.lexsort((b, a))
-        most = np.zeros(b.max(initial=-1) + 1, np.int64)
-        np.maximum.at(most, b, links)
-        return cls(((a << 32) | b)[order], links[order], (links == most[b])[order])
-
-
-def write_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
-    """Groups as text, in order: ``1,2|3;4|5,6`` is two groups, the ids ``a`` before each bar."""
-    if not len(a_sizes):
-        return ""
-    both = np.stack([a_sizes, b_sizes], axis=1).ravel()
-    last = np.cumsum(both) - 1
-    side = np.repeat(np.arange(len(both)) % 2, both)
-    ids = np.empty(len(side), np.int64)
-    ids[side == 0], ids[side == 1] = a, b
-    after = np.zeros(len(ids), np.int64)
-    after[last[::2]], after[last[1::2]] = 1, 2
-    return "".join(map(_written().__getitem__, (3 * ids + after).tolist()))[:-1]
 
+def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to each row how well its links agree with those of all texts.
 
-@functools.cache
-def _written() -> list[str]:
-    """Ids below 2**17 with a comma, a bar and a semicolon after each."""
-    return [f"{k}{sign}" for k in range(1 << 17) for sign in ",|;"]
-
-
-def score_links(aligned: DataFrame, counts: LinkCounts) -> DataFrame:
-    """How well the links of each text agree with all others.
-
-    Returns ``doc_id``; the numbers of tokens ``n_a`` and ``n_b``, of groups
-    and of links; ``n_best``, the links whose pair is the most frequent of its
-    id ``b``, ties included; ``count_sum``, the sum of how often each link's
-    pair is linked in all texts; and ``groups`` as text.
+    ``row`` must number the rows of ``aligned``. Adds ``n_best``, the links
+    that are ``best``, and ``count_sum``, the sum of ``times`` over its links.
     """
-    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-
-    def run(batches):
-        for whole in batches:
-            for at in range(0, len(whole), 256):
-                batch = whole.slice(at, 256)
-                links, starts = _links(batch)
-                place = np.searchsorted(counts.kinds, links)
-                sums = [np.concatenate([[0], np.cumsum(x[place])]) for x in (counts.best, counts.links)]
-                (a, at_a), (b, at_b), (sa, _), (sb, _) = (_flat(batch, x) for x in ("a", "b", "a_sizes", "b_sizes"))
-                groups = [
-                    write_groups(a[at_a[k] : at_a[k + 1]], b[at_b[k] : at_b[k + 1]], sa[starts[k] : starts[k + 1]], sb[starts[k] : starts[k + 1]])
-                    for k in range(len(batch))
-                ]
-                n = np.diff(starts)
-                found = [np.diff(at_a), np.diff(at_b), n, n, *(s[starts[1:]] - s[starts[:-1]] for s in sums)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], *[pa.array(x, pa.int64()) for x in found], pa.array(groups, pa.string())], ["doc_id", *numbers, "groups"])
-
-    return aligned.mapInArrow(run, f"doc_id long, {', '.join(f'{n} long' for n in numbers)}, groups string")
+    known = F.broadcast(counts)  # not more rows than the entries of both vocabularies have bytes
+    sums = aligned.select("row", F.explode("links").alias("link")).join(known, "link").groupBy("row").agg(
+        F.count_if("best").alias("n_best"), F.sum("times").alias("count_sum")
+    )
+    return aligned.join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])

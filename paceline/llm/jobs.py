@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.alignment import LinkCounts, align_tokens, count_links, score_links
+from paceline.llm.alignment import align_tokens, count_links, score_links
 from paceline.llm.byte_pairs import BytePairs, digest_ids, encode_texts
 from paceline.llm.captures import archive_pages, read_captures
 from paceline.llm.decontamination import benchmark_hits, is_contaminated
@@ -118,10 +118,11 @@ def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
 def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Align the tokens of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` over all texts, and score their links."""
     docs = read(spark, root, "documents")
-    aligned = stored(align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")), "alignment")
-    scored = score_links(aligned, LinkCounts.collect(count_links(aligned)))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return scored.withColumn("groups_sha256", digest).drop("groups")
+    aligned = align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rows = stored(aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest, "links"), "alignment")
+    scored = score_links(rows, count_links(rows))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
 
 
 def vector_codes(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from paceline.llm import byte_pairs, jobs, vector_codes
-from paceline.llm.alignment import LinkCounts, align_tokens, count_links, score_links, shared_cuts
+from paceline.llm.alignment import align_tokens, count_links, score_links, shared_cuts
 from paceline.llm.byte_pairs import BytePairs, PerfectHash, decode_texts, digest_ids, encode_texts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -111,20 +112,20 @@ def test_alignment_matches_plain_python(spark):
     best = collections.defaultdict(int)
     for (_, b), n in counts.items():
         best[b] = max(best[b], n)
-    aligned = align_tokens(docs, *paths)
+    aligned = align_tokens(docs, *paths).withColumn("row", F.monotonically_increasing_id())
     found = count_links(aligned)
-    assert {(r["a"], r["b"]): r["links"] for r in found.collect()} == dict(counts)
-    got = score_links(aligned, LinkCounts.collect(found)).collect()
+    assert {divmod(r["link"], 1 << 32): (r["times"], r["best"]) for r in found.collect()} == {p: (n, n == best[p[1]]) for p, n in counts.items()}
+    got = score_links(aligned, found).select("doc_id", "n_a", "n_b", "n_best", "count_sum", "groups", "links").collect()
     assert len(got) == len(rows)
     for r in got:
         own = want[r["doc_id"]]
         pairs = [(g[0][-1], g[1][-1]) for g in own]
         text = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in own)
         sizes = [sum(len(g[k]) for g in own) for k in (0, 1)]
-        assert list(r) == [r["doc_id"], *sizes, len(own), len(own), sum(counts[p] == best[p[1]] for p in pairs), sum(counts[p] for p in pairs), text]
+        assert list(r)[:6] == [r["doc_id"], *sizes, sum(counts[p] == best[p[1]] for p in pairs), sum(counts[p] for p in pairs), text]
+        assert [divmod(x, 1 << 32) for x in r["links"]] == pairs
     assert want[3] == want[4] == [] and len(want[5]) > 0
-    nothing = align_tokens(docs.limit(0), *paths)
-    assert score_links(nothing, LinkCounts.collect(count_links(nothing))).count() == 0
+    assert score_links(aligned.limit(0), found).count() == count_links(align_tokens(docs.limit(0), *paths)).count() == 0
 
 
 def plain_codes(vectors, parts, entries, rounds):
