@@ -10,6 +10,7 @@ from paceline.session import checkpoint_root
 from paceline.sources.schemas import MARATHON_RESULTS, SURVEY_RESPONSES
 from paceline.sources.sinks import write_partitioned
 from paceline.sources.tables import create_partitioned_table, drop_table, recover_partitions, table_path
+from paceline.sources.text_tables import declare_text_table, write_text_years
 
 
 def load_marathon_results(spark, source: str, table_dir: str, name: str = "marathon_results"):
@@ -26,11 +27,23 @@ def load_marathon_results(spark, source: str, table_dir: str, name: str = "marat
     return spark.table(name)
 
 
+def _copy_folder(spark, source: str, name: str) -> str:
+    """One folder for each source, so that loading it again replaces the copy."""
+    return f"{checkpoint_root(spark)}/paceline/tables/{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
+def marathon_text_table(spark, root):
+    """The results kept as comma-delimited text, a folder for each year, and declared as one table."""
+    source = table_path(root, "marathon_results")
+    folder = _copy_folder(spark, source, "marathon_text")
+    years = write_text_years(spark.read.schema(MARATHON_RESULTS).parquet(source), folder)
+    return declare_text_table(spark, "paceline_marathon_text", folder, years)
+
+
 def marathon_results_load(spark, root):
     """The results table declared as a year-partitioned catalog table."""
     source = table_path(root, "marathon_results")
-    # One folder for each source, so that loading it again replaces the copy.
-    folder = f"{checkpoint_root(spark)}/paceline/tables/marathon_results-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    folder = _copy_folder(spark, source, "marathon_results")
     return load_marathon_results(spark, source, folder, name="paceline_marathon_results")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.plans import races
+from paceline.plans import forecast, races, runner_matches
 from paceline.sources.tables import read_table
 
 
@@ -155,3 +155,13 @@ def runner_year_over_year(spark, root):
 def pace_fade_by_age_group(spark, root):
     """Mean second-half over first-half time per age decade and year."""
     return races.pace_fade_by_age_group(_r(spark, root))
+
+
+def finish_time_forecast(spark, root):
+    """Finish times of the latest race, forecast from what is known at halfway."""
+    return forecast.finish_time_forecast(_r(spark, root))
+
+
+def runner_previous_result(spark, root):
+    """Each result's most recent earlier result of the same runner, misspelt names included."""
+    return runner_matches.runner_previous_result(_r(spark, root))
