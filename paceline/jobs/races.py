@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.plans import forecast, races, runner_matches
+from paceline.plans import forecast, races, runner_matches, year_spans
+from paceline.session import work_dir
 from paceline.sources.tables import read_table
 
 
@@ -165,3 +166,10 @@ def finish_time_forecast(spark, root):
 def runner_previous_result(spark, root):
     """Each result's most recent earlier result of the same runner, misspelt names included."""
     return runner_matches.runner_previous_result(_r(spark, root))
+
+
+def runners_by_year_span(spark, root):
+    """Approximate number of different runners over every span of race years, from stored yearly summaries."""
+    folder = work_dir(spark, "year-summaries")
+    year_spans.add_year_summaries(_r(spark, root), folder)
+    return year_spans.runners_by_year_span(year_spans.read_year_summaries(spark, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paceline.plans import survey
+from paceline.plans import survey, survey_factors
 from paceline.sources.tables import read_table
 
 
@@ -112,3 +112,13 @@ def survey_answer_changes(spark, root):
 def survey_export_audit(spark, root):
     """Answers and respondents in which the cleaned export departs from the first submissions."""
     return survey.survey_export_audit(_s(spark, root), _t(spark, root))
+
+
+def survey_treatment_factors(spark, root):
+    """Which questions' answers go with seeking treatment, tested on latest submissions."""
+    return survey_factors.treatment_factors(_s(spark, root))
+
+
+def treatment_answer_patterns(spark, root):
+    """Answers that at least a tenth of respondents share, and how often those sought treatment."""
+    return survey_factors.answer_patterns(_s(spark, root))

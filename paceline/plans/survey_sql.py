@@ -91,3 +91,17 @@ SURVEY_EXPORT_AUDIT_SQL = (
         for q in ["Country", "state", "family_history", "treatment", "work_interfere", "mental_health_consequence"]
     )
 )
+
+# Without the p values, for which DuckDB has no function.
+TREATMENT_FACTOR_STRENGTHS_SQL = (
+    f"WITH pairs AS (SELECT * FROM ({SURVEY_FACTOR_CROSSTAB_SQL}) WHERE answer IS NOT NULL AND treatment IS NOT NULL), "
+    "n AS (SELECT question, SUM(respondents) AS n, COUNT(DISTINCT answer) AS r, COUNT(DISTINCT treatment) AS c FROM pairs GROUP BY 1), "
+    "a AS (SELECT question, answer, SUM(respondents) AS of_answer FROM pairs GROUP BY 1, 2), "
+    "t AS (SELECT question, treatment, SUM(respondents) AS of_treatment FROM pairs GROUP BY 1, 2), "
+    "cells AS (SELECT question, n, r, c, COALESCE(respondents, 0) AS seen, of_answer * of_treatment / n AS expected "
+    "FROM n JOIN a USING (question) JOIN t USING (question) LEFT JOIN pairs USING (question, answer, treatment)) "
+    "SELECT question, CAST(n AS BIGINT) AS n, IF(LEAST(r, c) < 2, 0, SUM((seen - expected) ^ 2 / expected)) AS chi2, "
+    "IF(LEAST(r, c) < 2, 0, (r - 1) * (c - 1)) AS dof, "
+    "IF(LEAST(r, c) < 2, NULL, SQRT(SUM((seen - expected) ^ 2 / expected) / (n * (LEAST(r, c) - 1)))) AS strength "
+    "FROM cells GROUP BY question, n, r, c"
+)
