@@ -14,7 +14,7 @@ from paceline.llm.captures import archive_pages, read_captures
 from paceline.llm.decontamination import benchmark_hits, is_contaminated
 from paceline.llm.languages import fit_languages, identify_languages
 from paceline.llm.lines import drop_repeated_lines
-from paceline.llm.mixing import mix_documents, plan_documents, word_count
+from paceline.llm.mixing import measure_and_plan, word_count
 from paceline.llm.near_duplicates import near_duplicates
 from paceline.llm.neighbours import nearest_neighbours
 from paceline.llm.quality import fit_quality, score_quality
@@ -80,9 +80,10 @@ def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix sources 3 : 1 : 2 to 150% of all words, store the mix, and count how many of its words each document gave."""
     docs = read(spark, root, "documents")
-    mixed = stored(mix_documents(docs), "mix")
+    mix = measure_and_plan(docs)
+    mixed = stored(mix.draw(docs), "mix", compression="zstd")
     drawn = mixed.groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of")).agg(F.count("*").alias("drawn"))
-    sizes = plan_documents(docs).select("doc.*", "source_size", "target").select("doc_id", "source", word_count().alias("size"), "source_size", "target")
+    sizes = mix.describe(docs).select("doc.*", "source_size", "target").select("doc_id", "source", word_count().alias("size"), "source_size", "target")
     # Rows that repeat a doc_id within a source are drawn equally often.
     sizes = sizes.withColumn("rows", F.count("*").over(Window.partitionBy("doc_id", "source")))
     found = sizes.join(drawn, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")), "left")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -134,33 +135,57 @@ def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part"))).select("doc", "source_size", "target", "shards")
 
 
-def plan_documents(
+@dataclass
+class Mix:
+    """A planned mix. ``blocks`` has each block's source size, target and output shards;
+    an output shard is ``pieces`` partitions."""
+
+    blocks: DataFrame
+    shards: int
+    pieces: int
+    seed: int
+
+    def describe(self, docs: DataFrame) -> DataFrame:
+        """Each document with its share in the mix, as ``plan_documents`` returns it."""
+        return _with_plan(docs, self.blocks)
+
+    def draw(self, docs: DataFrame) -> DataFrame:
+        """The documents of the mix, as ``mix_documents`` returns them."""
+        order = F.xxhash64("doc.doc_id", "copy", F.lit(self.seed))
+        piece = (F.col("to") * self.pieces + F.pmod(order, F.lit(self.pieces))).cast("int")
+        rows = self.describe(docs).select("doc", F.posexplode("shards").alias("copy", "to"))
+        return rows.repartitionById(self.shards * self.pieces, piece).sortWithinPartitions(order).select("doc.*")
+
+
+def measure_and_plan(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: float = 2, shards: int = 64, seed: int = 0
-) -> DataFrame:
-    """Each document with its share in the mix: ``source_size``, ``target``, and ``shards``, the output shard of each copy.
+) -> Mix:
+    """Measure all blocks once and plan the mix.
 
     Sources are weighted in code-point order, a null source last, by
     ``weights`` over and over; together they get ``share`` times the words of
     all documents. No document is taken more than ``repeats`` times, rounded
-    up. The document itself is in the struct ``doc``.
+    up.
+    """
+    measured = measure_blocks(docs)
+    blocks = plan_mix(docs.sparkSession, measured, weights, share, repeats, shards, seed)
+    return Mix(blocks, shards, max(1, math.ceil(share * sum(r["bytes"] for r in measured) / (shards * PART_BYTES))), seed)
+
+
+def plan_documents(docs: DataFrame, *args, **kwargs) -> DataFrame:
+    """Each document with its share in the mix: ``source_size``, ``target``, and ``shards``, the output shard of each copy.
+
+    Takes the arguments of ``measure_and_plan``. The document itself is in the struct ``doc``.
     """
-    return _with_plan(docs, plan_mix(docs.sparkSession, measure_blocks(docs), weights, share, repeats, shards, seed))
+    return measure_and_plan(docs, *args, **kwargs).describe(docs)
 
 
-def mix_documents(
-    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: float = 2, shards: int = 64, seed: int = 0
-) -> DataFrame:
-    """The mix that ``plan_documents`` describes, with the columns of ``docs``, shuffled within each output shard.
+def mix_documents(docs: DataFrame, *args, **kwargs) -> DataFrame:
+    """The mix that ``measure_and_plan`` plans, with the columns of ``docs``, shuffled within each output shard.
 
     An output shard is one partition for every ``PART_BYTES`` of its expected
     text, next to each other, so that no task grows with the input. Documents
     that the mix leaves out are gone, and those it repeats occur as often as
     it says.
     """
-    measured = measure_blocks(docs)
-    taken = _with_plan(docs, plan_mix(docs.sparkSession, measured, weights, share, repeats, shards, seed))
-    pieces = max(1, math.ceil(share * sum(r["bytes"] for r in measured) / (shards * PART_BYTES)))
-    order = F.xxhash64("doc.doc_id", "copy", F.lit(seed))
-    piece = (F.col("to") * pieces + F.pmod(order, F.lit(pieces))).cast("int")
-    rows = taken.select("doc", F.posexplode("shards").alias("copy", "to"))
-    return rows.repartitionById(shards * pieces, piece).sortWithinPartitions(order).select("doc.*")
+    return measure_and_plan(docs, *args, **kwargs).draw(docs)
