@@ -23,8 +23,8 @@ LETTERS = np.isin(np.arange(256), [*range(97, 123), *range(128, 256)])
 FEATURES = 1 << 16
 #: Words that are worked on together. Longer texts are several such parts, joined exactly.
 PART = 128
-#: Most texts that a model is fitted to, and the longest of them in bytes.
-TRAINING_ROWS, TRAINING_BYTES = 1500, 1 << 16
+#: Most texts that a model is fitted to.
+TRAINING_ROWS = 1500
 
 
 def word_features(data: np.ndarray, begin: np.ndarray, end: np.ndarray, lexicon: np.ndarray, meaning: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,12 +134,12 @@ def _lexicon(hashes: np.ndarray, texts: np.ndarray, language: np.ndarray, labels
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, rounds: int = 4) -> LanguageModel | None:
     """Fit a model to the ``text`` and ``lang`` of ``docs``; every word counts as being in its text's language.
 
-    At most ``rows`` documents, picked by a hash of ``doc_id``, are used, and
-    none over ``TRAINING_BYTES``. Null texts and languages are passed over;
-    None if nothing is left.
+    At most ``rows`` documents, picked by a hash of ``doc_id``, are used, each
+    with its whole text. Null texts and languages are passed over; None if
+    nothing is left.
     """
     picked = docs.where("lang is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
-    texts = docs.where(f"lang is not null and octet_length(text) between 1 and {TRAINING_BYTES}").select("doc_id", "text", "lang")
+    texts = docs.where("lang is not null and text != ''").select("doc_id", "text", "lang")
     sample = texts.join(F.broadcast(picked), "doc_id").toPandas().sort_values(["doc_id", "text", "lang"])
     languages = sorted(set(sample["lang"]))
     if not languages:

@@ -246,6 +246,17 @@ def test_the_mix_meets_its_targets(spark):
     assert mix_documents(docs.limit(0)).count() == 0
 
 
+def test_languages_are_learned_from_long_texts_alone(spark):
+    rng = random.Random(9)
+    said = {"en": ["the", "and", "thing", "with"], "fr": ["les", "avec", "une", "très"]}
+    rows = [(k, " ".join(rng.choices(said[lang], k=20_000)), lang) for k, lang in enumerate(["en", "fr"] * 3)]
+    assert min(len(t) for _, t, _ in rows) > 1 << 16
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "the thing", None), (2, "avec les", None), (3, "", None)], "doc_id long, text string, lang string")
+    found = identify_languages(asked, fit_languages(docs))
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {1: "en", 2: "fr", 3: "und"}
+
+
 def test_words_taken_are_counted_in_the_stored_mix(spark, scratch, monkeypatch):
     rng = random.Random(4)
     table(spark, [None, *[words(rng, rng.randrange(1, 30)) for _ in range(300)]], [7, *range(300)]).write.parquet(f"{scratch}/documents.parquet")
@@ -253,7 +264,7 @@ def test_words_taken_are_counted_in_the_stored_mix(spark, scratch, monkeypatch):
     planned = plan_documents(spark.read.parquet(f"{scratch}/documents.parquet")).select("doc.*", F.size("shards").alias("copies")).toPandas()
     want = [(r.doc_id, len((r.text or "").split()), len((r.text or "").split()) * r.copies) for r in planned.itertuples()]
     assert sorted(zip(rows["doc_id"], rows["size"], rows["taken"])) == sorted(want)
-    monkeypatch.setattr(jobs, "mix_documents", lambda docs: docs.where("doc_id < 100"))
+    monkeypatch.setattr("paceline.llm.mixing.Mix.draw", lambda mix, docs: docs.where("doc_id < 100"))
     rows = jobs.source_mix(spark, scratch).toPandas()
     assert (rows["taken"] == rows["size"].where(rows["doc_id"] < 100, 0)).all()
 
