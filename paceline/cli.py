@@ -110,12 +110,13 @@ def upsert_survey(spark, source: str, table: str) -> None:
 
 
 def train_tree(spark, source: str, kind: str, model_out: str, fmt: str = "parquet") -> None:
-    """Fit one of the treatment trees, save it, print sample predictions and the report."""
+    """Fit one of the treatment trees, save it, print predictions for rows held out from training, and the report."""
     t = read_csv_inferred(spark, source) if fmt == "csv" else spark.read.parquet(source)
     fit = {"onehot": models.one_hot_report, "indexed": models.indexed_report, "tuned": models.tuned_report}[kind]
     report, model = fit(t)
     model.write().overwrite().save(model_out)
-    models.predict(model, t).select("prediction", "indexedLabel", models.LABEL, "features").show(5, truncate=False)
+    held_out = models.train_test_split(t, models.HELD_OUT[kind])[1]
+    models.predict(model, held_out).show(5, truncate=False)
     report.show(truncate=False)
 
 

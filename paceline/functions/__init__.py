@@ -2,7 +2,6 @@
 
 from paceline.functions.times import (
     duration_seconds,
-    duration_hours,
     chip_seconds,
     bucket_index,
     mean_rounded,

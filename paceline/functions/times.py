@@ -39,11 +39,6 @@ def duration_seconds(c) -> Column:
     return F.when(c.rlike(HMS_PATTERN), secs)
 
 
-def duration_hours(c) -> Column:
-    """``duration_seconds`` divided by 3600, as a double."""
-    return duration_seconds(c) / F.lit(3600.0)
-
-
 def chip_seconds(c) -> Column:
     """Seconds in an ``m:ss`` or ``h:mm:ss`` chip time with an optional fraction."""
     c = _col(c)

@@ -89,7 +89,9 @@ def treatment_holdout_predictions(spark, root):
     """What each of the three trees predicts for the rows held out from its training."""
     t = _t(spark, root)
     fitted = {
-        "onehot": (models.one_hot_report(t)[1], 0.3), "indexed": (models.indexed_report(t)[1], 0.1), "tuned": (_tuned_model(spark, root), 0.1),
+        "onehot": (models.one_hot_report(t)[1], models.HELD_OUT["onehot"]),
+        "indexed": (models.indexed_report(t)[1], models.HELD_OUT["indexed"]),
+        "tuned": (_tuned_model(spark, root), models.HELD_OUT["tuned"]),
     }
     return models.holdout_predictions(t, fitted)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paceline import session
 from paceline.plans import forecast, races, runner_matches, year_spans
-from paceline.session import work_dir
 from paceline.sources.tables import read_table
 
 
@@ -170,6 +170,6 @@ def runner_previous_result(spark, root):
 
 def runners_by_year_span(spark, root):
     """Approximate number of different runners over every span of race years, from stored yearly summaries."""
-    folder = work_dir(spark, "year-summaries")
+    folder = session.work_dir(spark, "year-summaries")
     year_spans.add_year_summaries(_r(spark, root), folder)
     return year_spans.runners_by_year_span(year_spans.read_year_summaries(spark, folder))

@@ -19,31 +19,11 @@ def _cols(keys) -> list:
     return list(keys)
 
 
-def group_count(df: DataFrame, keys, name: str = "cnt") -> DataFrame:
-    """Rows per group; NULL is a group of its own."""
-    return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))
-
-
-def count_non_null(df: DataFrame, keys, col: str, name: str = "cnt") -> DataFrame:
-    """Non-NULL values of ``col`` per group; grouping by ``col`` gives its NULL group 0."""
-    return df.groupBy(*_cols(keys)).agg(F.count(F.col(col)).alias(name))
-
-
-def group_mean(df: DataFrame, keys, value: Column, name: str) -> DataFrame:
-    """Mean of an expression per group, skipping NULLs."""
-    return df.groupBy(*_cols(keys)).agg(F.avg(value).alias(name))
-
-
 def conditional_rate(predicate: Column) -> Column:
     """Aggregate: matching rows over all rows (0..1); NULL answers stay in the denominator."""
     return F.count_if(F.coalesce(predicate, F.lit(False))) / F.count(F.lit(1))
 
 
-def having_count(df: DataFrame, keys, more_than: int, name: str = "cnt") -> DataFrame:
-    """Groups with strictly more than ``more_than`` rows."""
-    return group_count(df, keys, name).where(F.col(name) > more_than)
-
-
 def share_of_group(counts: DataFrame, group, count_col: str = "cnt", name: str = "pct") -> DataFrame:
     """Each count's truncated whole percent of its group total.
 
@@ -103,7 +83,3 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.union(d)
     return out
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    return union_all(*dfs).distinct()

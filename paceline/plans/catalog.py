@@ -290,9 +290,10 @@ def event_standings(results: DataFrame) -> DataFrame:
         F.col("chip_seconds").isNotNull()
     )
     fields = ["page_no", "pos", "gender", "chip_seconds"]
-    firsts = timed.where(F.col("result_id") != "").groupBy(*ev, "result_id").agg(F.min(F.struct(*fields)).alias("_f"))
-    once = firsts.select(*ev, "result_id", *[F.col(f"_f.{c}").alias(c) for c in fields]).unionByName(timed.where(F.col("result_id") == ""))
-    once = materialize(once)
+    # Results without an id are told apart by their place on the pages.
+    place = F.when(F.col("result_id") == "", F.struct("page_no", "pos")).alias("_place")
+    firsts = timed.where(F.col("result_id").isNotNull()).groupBy(*ev, "result_id", place).agg(F.min(F.struct(*fields)).alias("_f"))
+    once = materialize(firsts.select(*ev, "result_id", *[F.col(f"_f.{c}").alias(c) for c in fields]))
     counts = once.groupBy(*ev, "gender", "chip_seconds").agg(F.count(F.lit(1)).alias("_n"))
     faster = Window.partitionBy(*ev).orderBy("chip_seconds").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     peers = Window.partitionBy(*ev, "chip_seconds")

@@ -228,19 +228,23 @@ def _report(t: DataFrame, test_fraction: float, fit) -> tuple[DataFrame, Pipelin
     return report, model
 
 
+#: Share of rows held out from the training of each tree.
+HELD_OUT = {"onehot": 0.3, "indexed": 0.1, "tuned": 0.1}
+
+
 def one_hot_report(t: DataFrame):
     """(report, model) for the one-hot tree on a 70/30 split."""
-    return _report(t, 0.3, tree_one_hot)
+    return _report(t, HELD_OUT["onehot"], tree_one_hot)
 
 
 def indexed_report(t: DataFrame):
     """(report, model) for the category-set tree on a 90/10 split."""
-    return _report(t, 0.1, tree_indexed)
+    return _report(t, HELD_OUT["indexed"], tree_indexed)
 
 
 def tuned_report(t: DataFrame, depths=DEPTHS, bins=BINS, parallelism: int = 16):
     """(report, model) for the grid-tuned tree on a 90/10 split."""
-    report, model = _report(t, 0.1, lambda tr, lb: tree_cross_validated(tr, lb, depths, bins, parallelism=parallelism))
+    report, model = _report(t, HELD_OUT["tuned"], lambda tr, lb: tree_cross_validated(tr, lb, depths, bins, parallelism=parallelism))
     best: DecisionTreeClassificationModel = model.stages[-1]
     report = report.select(
         F.lit(best.getMaxDepth()).cast("int").alias("best_max_depth"),

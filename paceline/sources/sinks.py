@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paceline.operators.relational import latest_per_key
+from paceline.session import materialize, path_exists
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
@@ -57,47 +59,35 @@ def write_partitioned(df: DataFrame, path: str, by: str = "year", replace_only_w
     df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(by).parquet(path)
 
 
-#: Buckets of a keyed table. Stored tables depend on this number.
+#: Buckets of a keyed table, its partitions. Stored tables depend on this number.
 KEY_BUCKETS = 64
 
 
-def _buckets(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, str]]:
-    """The number of the next merge, and the newest complete folder of each bucket."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path(table_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def numbered(folder: str, name: str) -> list[tuple[int, str]]:
-        names = [f.getPath().getName() for f in fs.listStatus(path(folder))]
-        return sorted((int(n.partition("=")[2]), f"{folder}/{n}") for n in names if n.startswith(f"{name}="))
-
-    merges = numbered(table_dir, "merge") if fs.exists(path(table_dir)) else []
-    complete = [(n, folder) for n, folder in merges if fs.exists(path(f"{folder}/_SUCCESS"))]
-    newest = {bucket: where for _, folder in complete for bucket, where in numbered(folder, "key_bucket")}
-    return (complete[-1][0] + 1 if complete else 0), newest
-
-
 def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The rows of a keyed table, or None if nothing was merged into it yet."""
-    _, buckets = _buckets(spark, table_dir)
-    return spark.read.parquet(*buckets.values()) if buckets else None
+    return spark.read.parquet(table_dir).drop("key_bucket") if path_exists(spark, table_dir) else None
 
 
 def upsert(spark: SparkSession, table_dir: str, fresh: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``fresh`` rows into a keyed table, rewriting only the buckets that their keys fall into.
+    """Merge ``fresh`` rows into a table partitioned by a hash of ``keys``, rewriting only the partitions they fall into.
 
     ``merge`` turns stored and fresh rows together into one row per key, with
-    the columns of ``fresh``. Rewritten buckets go to a new folder, which
-    counts once it is complete, so readers never see half a merge and keep
-    the files that they have opened.
+    the columns of ``fresh``. The merged rows are written to the session's
+    checkpoint folder first, because they replace files that they come from.
+    A DataFrame over the table that was made before a merge must be made anew.
     """
-    number, buckets = _buckets(spark, table_dir)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
-    touched = [buckets[r[0]] for r in fresh.select(bucket).distinct().collect() if r[0] in buckets]  # one row a bucket
-    rows = spark.read.schema(fresh.schema).parquet(*touched).unionByName(fresh) if touched else fresh
-    merged = merge(rows).select(*fresh.columns).withColumn("key_bucket", bucket).hint("rebalance", "key_bucket")
-    merged.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{table_dir}/merge={number}")
-    found = read_keyed(spark, table_dir)
-    return fresh.limit(0) if found is None else found
+    touched = [r[0] for r in fresh.select(bucket).distinct().collect()]  # one row a bucket
+    if not touched:
+        found = read_keyed(spark, table_dir)
+        return fresh if found is None else found
+    rows = fresh
+    if path_exists(spark, table_dir):
+        stored = spark.read.schema(T.StructType([*fresh.schema.fields, T.StructField("key_bucket", T.IntegerType())])).parquet(table_dir)
+        rows = stored.where(F.col("key_bucket").isin(touched)).drop("key_bucket").unionByName(fresh)
+    merged = materialize(merge(rows).select(*fresh.columns).withColumn("key_bucket", bucket).hint("rebalance", "key_bucket"))
+    write_partitioned(merged, table_dir, "key_bucket")
+    return read_keyed(spark, table_dir)
 
 
 def upsert_latest(

@@ -57,12 +57,17 @@ def test_catalogue_and_result_outputs(spark, odd, scratch):
     assert sorted(map(repr, t.select(*want.columns).withColumn("fetches", t["fetches"].cast("long")).collect())) == sorted(map(repr, want.collect()))
 
 
-def test_train_tree_saves_a_model(spark, odd, scratch):
+def test_train_tree_saves_a_model_and_shows_held_out_rows(spark, odd, scratch, monkeypatch):
     from pyspark.ml import PipelineModel
 
+    from paceline.plans import models
+
+    shown, predict = [], models.predict
+    monkeypatch.setattr(models, "predict", lambda model, rows: shown.append(rows) or predict(model, rows))
     cli.train_tree(spark, table_path(odd, "survey_stat"), "indexed", f"{scratch}/model")
     model = PipelineModel.load(f"{scratch}/model")
     assert len(model.stages) == 4
+    assert shown[-1].count() > 0 and shown[-1].where(~models.split_flag(test_fraction=0.1)).count() == 0
 
 
 def test_every_job_is_runnable_by_name(spark, odd, scratch):

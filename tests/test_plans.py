@@ -4,6 +4,7 @@ import pytest
 
 import paceline.jobs.races as race_jobs
 import paceline.jobs.survey as survey_jobs
+from paceline.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -65,3 +66,17 @@ def test_pages_are_parsed_where_they_are_read(spark, sf001, scratch):
     pages.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
     for stored in (pages, spark.read.schema(pages.schema).parquet(many)):
         assert "RoundRobinPartitioning" not in _plan(catalog.results_table(stored))
+
+
+def test_standings_parse_each_page_once(spark, sf001, monkeypatch):
+    from paceline.plans import catalog
+
+    plans = []
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(catalog, "materialize", seen)
+    catalog.event_standings(catalog.results_table(read_table(spark, sf001, "result_pages")))
+    assert [plan.count("MapInPandas") for plan in plans] == [1]

@@ -50,7 +50,8 @@ def test_survey_table_is_recreated_with_text_columns(spark, odd):
 def test_upsert_keeps_latest_and_is_idempotent(spark, odd, scratch):
     s = read_table(spark, odd, "survey_responses")
     table = os.path.join(scratch, "latest")
-    first = upsert_latest(spark, table, s, ["response_id"], ["submitted_at"])
+    # A merge replaces files, so what the first one gave is read before the second.
+    first = upsert_latest(spark, table, s, ["response_id"], ["submitted_at"]).checkpoint()
     second = upsert_latest(spark, table, s, ["response_id"], ["submitted_at"])
     assert first.count() == s.select("response_id").distinct().count()
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
