@@ -21,7 +21,8 @@ def connected(edges: DataFrame) -> DataFrame:
     Alternates two steps until all components are stars around their smallest
     node: each node hangs its larger, then its smaller neighbours on its
     smallest one. Both are a grouped minimum and a join, so no task holds the
-    neighbours of a node. Returns ``node`` and ``component``; loops and edges
+    neighbours of a node; the minimum is stored first, because Spark splits a
+    node with very many neighbours only between two shuffled tables. Returns ``node`` and ``component``; loops and edges
     with a null end are ignored.
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
@@ -30,8 +31,10 @@ def connected(edges: DataFrame) -> DataFrame:
     while not _settled(pairs):
         both = pairs.union(pairs.select("low", "high")).toDF("node", "near")
         least = both.groupBy("node").agg(F.min("near").alias("least")).withColumn("least", F.least("node", "least"))
+        least = stored(least, "components")
         larger = both.join(least, "node").where("near > node").select(F.col("near").alias("node"), F.col("least").alias("near")).distinct()
-        least = larger.groupBy("node").agg(F.min("near").alias("least"))
+        larger = stored(larger, "components")
+        least = stored(larger.groupBy("node").agg(F.min("near").alias("least")), "components")
         smaller = larger.join(least, "node").where("near > least").select("near", "least")
         pairs = stored(smaller.union(least).toDF("high", "low").distinct(), "components")
     roots = pairs.select("low").distinct()

@@ -86,7 +86,8 @@ def drop_repeated_lines(docs: DataFrame, least: int = 20, documents: int = 3, ba
     runs = LineRuns()
     for k in range(batches):
         runs.add(hashed.where(F.col("batch") == k).select("doc_id", F.explode("lines").alias("line")))
-    repeated = runs.merged().where(F.col("docs") >= documents)
+    # Stored first, because Spark splits a very common line only between two shuffled tables.
+    repeated = stored(runs.merged().where(F.col("docs") >= documents), "repeated-lines")
     dropped = (
         hashed.select("doc_id", F.explode("lines").alias("line")).join(repeated, "line").where("doc_id < last_doc")
         .groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
