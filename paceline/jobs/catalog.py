@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from paceline.plans import catalog
-from paceline.session import materialize
+from paceline.plans import catalog, result_history
+from paceline.session import materialize, work_dir
 from paceline.sources.tables import read_table
 
 
@@ -105,3 +105,10 @@ def runner_race_history(spark, root):
         read_table(spark, root, "marathon_results"), catalog.results_table(_results(spark, root)),
         catalog.races_from_parsed(races), catalog.events_from_parsed(races),
     )
+
+
+def event_results_history(spark, root):
+    """Every version of each crawled result with the time it stood."""
+    table = work_dir(spark, "result-history")
+    result_history.merge_result_history(_results(spark, root), table)
+    return result_history.read_result_history(spark, table)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline import session
-from paceline.plans import forecast, races, runner_matches, year_spans
+from paceline.plans import forecast, pacing_styles as styles, races, runner_matches, year_effects, year_spans
 from paceline.sources.tables import read_table
 
 
@@ -173,3 +173,13 @@ def runners_by_year_span(spark, root):
     folder = session.work_dir(spark, "year-summaries")
     year_spans.add_year_summaries(_r(spark, root), folder)
     return year_spans.runners_by_year_span(year_spans.read_year_summaries(spark, folder))
+
+
+def year_adjusted_times(spark, root):
+    """Each result with the difficulty of its year and its runner's time in an average year."""
+    return year_effects.year_adjusted_times(_r(spark, root))
+
+
+def pacing_styles(spark, root):
+    """Each result's shape of segment paces, and which of four pacing styles it belongs to."""
+    return styles.pacing_styles(_r(spark, root))

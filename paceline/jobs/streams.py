@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from paceline.session import work_dir
 from paceline.sources.tables import table_path
-from paceline.streaming import marathon_pages, result_pages, survey
+from paceline.streaming import marathon_pages, result_pages, stalled_events, survey
 
 
 def stream_marathon_pages_ingest(spark, root):
@@ -37,3 +37,10 @@ def stream_survey_treatment_counts(spark, root):
     out = work_dir(spark, "stream_survey_treatment_counts")
     survey.start_treatment_counts(spark, table_path(root, "survey_responses"), out)
     return survey.current_treatment_counts(spark, out)
+
+
+def stream_stalled_events(spark, root):
+    """Events whose result pages stopped arriving before the last one was reached."""
+    out = work_dir(spark, "stream_stalled_events")
+    stalled_events.start(spark, table_path(root, "result_pages"), out, parse_partitions=spark.sparkContext.defaultParallelism)
+    return stalled_events.current_stalled_events(spark, out)

@@ -198,6 +198,7 @@ def results_enriched(results: DataFrame, races: DataFrame, events: DataFrame) ->
     The race and event dimensions are reduced to one row per id (the first
     listing in page order); adaptive execution broadcasts them at run time
     when their measured size is small and keeps a shuffle join otherwise.
+    They are stored first, so that a shuffle join can split a hot race.
     """
     race_dim = races.groupBy("race_id").agg(F.min(F.struct("page_no", "pos", "name", "state")).alias("_r")).select(
         "race_id", F.col("_r.name").alias("race_name"), F.col("_r.state").alias("state")
@@ -206,7 +207,7 @@ def results_enriched(results: DataFrame, races: DataFrame, events: DataFrame) ->
         F.min(F.struct("page_no", "race_pos", "event_pos", "name", "distance")).alias("_e")
     ).select("race_id", "event_id", F.col("_e.name").alias("event_name"), F.col("_e.distance").alias("distance"))
     res = results.select("race_id", "event_id", "page_no", "pos", "result_id", "chip_time")
-    out = res.join(race_dim, "race_id", "left").join(event_dim, ["race_id", "event_id"], "left")
+    out = res.join(materialize(race_dim), "race_id", "left").join(materialize(event_dim), ["race_id", "event_id"], "left")
     return out.select(
         "race_id", "event_id", "page_no", "pos", "result_id", "race_name", "state", "event_name", "distance",
         chip_seconds("chip_time").alias("chip_seconds"),

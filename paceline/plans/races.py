@@ -23,6 +23,7 @@ from paceline.operators.segments import (
     unpivot_segments,
     with_split_seconds,
 )
+from paceline.session import materialize
 
 SEC = duration_seconds
 
@@ -360,8 +361,9 @@ def runner_identity_links(r: DataFrame) -> DataFrame:
     birth year b+1, so the components are runs of consecutive active hubs,
     labelled by one ordered window pass over at most one row per birth year of
     a block. A block holding a large share of all rows is thus reduced by
-    partial aggregation before any window runs; only the final joins touch
-    every node, and adaptive execution splits a skewed key there.
+    partial aggregation before any window runs. Only the final joins touch
+    every node; their sides are stored first, because Spark splits a hot key
+    only between two tables that are shuffled for the join.
     """
     nodes = r.select("year", "bib", "fname", "lname", "country", "age").distinct()
     linkable = F.col("fname").isNotNull() & F.col("lname").isNotNull() & F.col("country").isNotNull() & F.col("age").isNotNull()
@@ -372,6 +374,7 @@ def runner_identity_links(r: DataFrame) -> DataFrame:
         F.when(linkable, F.col("country")).alias("_co"),
         F.when(linkable, F.col("year") - F.col("age")).alias("_b"),
     )
+    nodes = materialize(nodes)
     blk = ["_fn", "_ln", "_co"]
     per_b = (
         nodes.where(F.col("_b").isNotNull())
@@ -392,15 +395,15 @@ def runner_identity_links(r: DataFrame) -> DataFrame:
     # Nodes of birth year b belong to hub b-1 (if active) or hub b (if active);
     # both share the running island number, which only grows at a new run.
     member = numbered.select(*blk, "_b", F.when(F.col("_prev") | F.col("_active"), F.col("_island")).alias("_island"))
-    labelled = nodes.join(member, [*blk, "_b"], "left")
+    labelled = nodes.join(materialize(member), [*blk, "_b"], "left")
     comp = F.when(
         F.col("_island").isNotNull(),
         F.to_json(F.struct(*[F.col(c) for c in blk], F.col("_island"))),
     ).otherwise(F.concat(F.lit("node:"), F.col("year").cast("string"), F.lit("/"), F.col("bib")))
-    labelled = labelled.select("year", "bib", comp.alias("_comp"))
-    summary = labelled.groupBy("_comp").agg(
+    labelled = materialize(labelled.select("year", "bib", comp.alias("_comp")))
+    summary = materialize(labelled.groupBy("_comp").agg(
         F.min(F.struct("year", "bib")).alias("_first"), F.count(F.lit(1)).alias("members")
-    )
+    ))
     return labelled.join(summary, "_comp").select(
         "year", "bib",
         F.concat(F.col("_first.year").cast("string"), F.lit("/"), F.col("_first.bib")).alias("person"),
