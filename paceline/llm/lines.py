@@ -1,11 +1,13 @@
 """Removing lines that many documents repeat.
 
-Line hashes are kept in sorted runs on levels. Each batch of documents adds a
-run to the lowest level; when a level is full, its runs are merged into one on
-the next, so there are only ever a few runs, and each hash is rewritten once a
-level. Whether a line stays depends on documents of later batches too: on how
-many hold it, and which has the largest id. So all runs are summed at the end,
-and joined once with the lines to find those to drop.
+Line hashes are kept in sorted runs on levels, each hash in one run only. A new
+batch of documents is merge-joined with the runs. Lines not found there are new
+and become a run on the lowest level; lines found again are noted beside the
+runs. When a level is full, its runs are merged into one on the next, so there
+are only ever a few runs, and each hash is rewritten once a level. Whether a
+line stays depends on how many documents hold it, in all batches, and which of
+them has the largest id. Only lines found again, or often within one batch, are
+counted for that.
 """
 
 from __future__ import annotations
@@ -32,33 +34,47 @@ def line_hash(line: str, least: int) -> bytes | None:
 
 @dataclass
 class LineRuns:
-    """Levelled runs of line hashes: ``line``, in how many documents, and the largest ``doc_id`` among them.
+    """Levelled runs of line hashes: ``line``, in how many documents of its first batch, and the largest ``doc_id`` among them.
 
-    ``levels`` holds the runs of each level as DataFrames over stored files.
+    ``levels`` holds the runs of each level, and ``again`` what later batches
+    found there, as DataFrames over stored files.
     """
 
     fan_in: int = 4
     levels: list[list[DataFrame]] = field(default_factory=list)
+    again: list[DataFrame] = field(default_factory=list)
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch: ``doc_id``, ``line``, each pair once. A document belongs to one batch."""
-        self._put(0, lines.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_doc")))
+        batch = lines.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_doc"))
+        runs = [run for level in self.levels for run in level]
+        if runs:
+            known = reduce(DataFrame.unionByName, runs).toDF("line", "known_docs", "known_last")
+            batch = stored(batch.join(known, "line", "left").sortWithinPartitions("line"), "line-batch")
+            self.again.append(batch.where(F.col("known_docs").isNotNull()))
+            batch = batch.where(F.col("known_docs").isNull()).select("line", "docs", "last_doc")
+        else:
+            batch = stored(batch.sortWithinPartitions("line"), "line-batch")
+        self._put(0, batch)
 
     def _put(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(stored(run.sortWithinPartitions("line"), "line-run"))
+        self.levels[level].append(run)
         if len(self.levels[level]) == self.fan_in:
             full, self.levels[level] = self.levels[level], []
-            self._put(level + 1, self._merged(full))
+            merged = reduce(DataFrame.unionByName, full).repartition("line").sortWithinPartitions("line")
+            self._put(level + 1, stored(merged, "line-run"))
 
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy("line").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
-
-    def merged(self) -> DataFrame:
-        """All runs as one."""
-        return self._merged([run for level in self.levels for run in level])
+    def repeated(self, documents: int) -> DataFrame:
+        """``line`` and ``last_doc`` of all lines that at least ``documents`` documents hold."""
+        often = [run.where(F.col("docs") >= documents) for level in self.levels for run in level]
+        if self.again:
+            found = reduce(DataFrame.unionByName, self.again).groupBy("line").agg(
+                (F.sum("docs") + F.max("known_docs")).alias("docs"), F.greatest(F.max("last_doc"), F.max("known_last")).alias("last_doc")
+            )
+            often.append(found.where(F.col("docs") >= documents))
+        return reduce(DataFrame.unionByName, often).groupBy("line").agg(F.max("last_doc").alias("last_doc"))
 
 
 def _hashed(docs: DataFrame, least: int) -> DataFrame:
@@ -72,7 +88,7 @@ def _hashed(docs: DataFrame, least: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lines array<binary>")
 
 
-def drop_repeated_lines(docs: DataFrame, least: int = 20, documents: int = 3, batches: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least: int = 20, documents: int = 3, batches: int = 5, runs: LineRuns | None = None) -> DataFrame:
     """Drop lines of ``least`` characters or more that ``documents`` documents or more hold.
 
     The document with the largest ``doc_id`` keeps its own. Lines are compared
@@ -80,14 +96,15 @@ def drop_repeated_lines(docs: DataFrame, least: int = 20, documents: int = 3, ba
     ``text`` (the other lines, joined again), ``n_lines`` and ``n_dropped``
     for every row. A null or empty text is one empty line. Rows that repeat a
     ``doc_id`` count as documents of their own, and lines of a row without
-    ``doc_id`` count, but stay.
+    ``doc_id`` count, but stay. With the ``runs`` of earlier calls, lines of
+    the documents given there count too; what those calls returned stands.
     """
     hashed = stored(_hashed(docs, least).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))), "lines")
-    runs = LineRuns()
+    runs = LineRuns() if runs is None else runs
     for k in range(batches):
         runs.add(hashed.where(F.col("batch") == k).select("doc_id", F.explode("lines").alias("line")))
     # Stored first, because Spark splits a very common line only between two shuffled tables.
-    repeated = stored(runs.merged().where(F.col("docs") >= documents), "repeated-lines")
+    repeated = stored(runs.repeated(documents), "repeated-lines")
     dropped = (
         hashed.select("doc_id", F.explode("lines").alias("line")).join(repeated, "line").where("doc_id < last_doc")
         .groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))

@@ -21,7 +21,7 @@ from paceline.llm.tables import stored
 #: Vectors that centroids are fitted to, lists, and the share of lists that a query probes.
 SAMPLE_ROWS, LISTS, PROBED = 10_000, 32, 0.8
 #: Columns in a block, and how sure the test is (larger: fewer candidates are given up).
-BLOCK, SURENESS = 16, 2.1
+BLOCK, SURENESS = 16, 1.0
 #: Vectors and queries of a list that meet in one group, about.
 GROUP_VECTORS, GROUP_QUERIES = 4096, 256
 
@@ -49,31 +49,43 @@ def fit_centroids(vectors: np.ndarray, lists: int, rounds: int = 8) -> np.ndarra
     return centroids
 
 
-def scan(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def scan(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, float]:
     """Pairs (query, vector) of unit vectors that may be among the query's ``k`` nearest here.
 
     The first vectors are read whole and set each query's limit. The others
-    are read block by block, only as long as the test lets them.
+    come in portions, each four times as large as all before. They are read
+    block by block, only as long as the test lets them, and what is left of a
+    portion tightens the limits for the next. Also returns the share of all
+    columns that was read.
     """
     size, turn = queries.shape[1], rotation(queries.shape[1])
     near, far = queries @ turn, vectors @ turn
-    first = min(len(vectors), max(4 * k, 64))
-    start = 2 - 2 * near @ far[:first].T
-    limit = np.partition(start, k - 1, axis=1)[:, k - 1] if first > k else np.full(len(near), np.inf)
-    q, v = np.nonzero(start <= limit[:, None] + 1e-9)
-    asked, found = np.repeat(np.arange(len(near)), len(far) - first), np.tile(np.arange(first, len(far)), len(near))
-    partial = np.zeros(len(asked))
-    for at in range(0, size, BLOCK):
-        columns, read = slice(at, at + BLOCK), min(at + BLOCK, size)
-        if at == 0:
-            a, b = near[:, columns], far[first:, columns]
-            partial = (np.square(a).sum(axis=1)[:, None] + np.square(b).sum(axis=1)[None] - 2 * a @ b.T).ravel()
-        else:
-            partial += np.square(near[asked, columns] - far[found, columns]).sum(axis=1)
-        slack = (1 + SURENESS / np.sqrt(read)) ** 2 if read < size else 1.0
-        stay = partial * size / read <= limit[asked] * slack + 1e-9
-        asked, found, partial = asked[stay], found[stay], partial[stay]
-    return np.concatenate([q, asked]), np.concatenate([v, found])
+    done = min(len(vectors), max(4 * k, 64))
+    best = 2 - 2 * near @ far[:done].T
+    q, v = np.nonzero(best <= (np.partition(best, k - 1, axis=1)[:, k - 1, None] if done > k else np.inf) + 1e-9)
+    pairs, columns_read = [(q, v)], best.size * size
+    while done < len(far):
+        best = np.partition(best, k - 1, axis=1)[:, :k]
+        limit, portion = best.max(axis=1), far[done : 5 * done]
+        asked, found, partial = np.repeat(np.arange(len(near)), len(portion)), np.tile(np.arange(len(portion)), len(near)), None
+        for at in range(0, size, BLOCK):
+            columns, read = slice(at, at + BLOCK), min(at + BLOCK, size)
+            columns_read += len(asked) * (read - at)
+            if at == 0:
+                a, b = near[:, columns], portion[:, columns]
+                partial = (np.square(a).sum(axis=1)[:, None] + np.square(b).sum(axis=1)[None] - 2 * a @ b.T).ravel()
+            else:
+                partial += np.square(near[asked, columns] - portion[found, columns]).sum(axis=1)
+            # The fewer columns are unread, the less the whole distance can differ from the estimate.
+            slack = (1 + SURENESS * np.sqrt((1 - read / size) / read)) ** 2
+            stay = partial * size / read <= limit[asked] * slack + 1e-9
+            asked, found, partial = asked[stay], found[stay], partial[stay]
+        pairs.append((asked, found + done))
+        whole = np.full((len(near), len(portion)), np.inf)
+        whole[asked, found] = partial
+        best, done = np.concatenate([best, whole], axis=1), done + len(portion)
+    q, v = (np.concatenate(side) for side in zip(*pairs))
+    return q, v, columns_read / (len(near) * len(far) * size)
 
 
 def _best(frame: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -151,7 +163,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, lists
             return pd.DataFrame({"query": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
         candidates = candidates.sort_values("vec_id")
         a, b = unit(np.stack(wanted["embedding"])), unit(np.stack(candidates["embedding"]))
-        q, v = scan(a, b, min(k + 1, len(b)))
+        q, v, _ = scan(a, b, min(k + 1, len(b)))
         found = pd.DataFrame({"query": wanted["vec_id"].to_numpy()[q], "vec_id": candidates["vec_id"].to_numpy()[v], "score": (a[q] * b[v]).sum(axis=1)})
         return _best(found, k + 1)
 

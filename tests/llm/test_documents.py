@@ -12,7 +12,7 @@ from paceline.llm import jobs
 from paceline.llm.decontamination import benchmark_hits, cut_benchmark_text, drop_contaminated, is_contaminated
 from paceline.llm.graph import connected
 from paceline.llm.languages import fit_languages, forward_backward, identify_languages
-from paceline.llm.lines import drop_repeated_lines
+from paceline.llm.lines import LineRuns, drop_repeated_lines
 from paceline.llm.mixing import draw_blocks, mix_documents, plan_documents, split_quotas, target_sizes
 from paceline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from paceline.llm.quality import fit_quality, keep_good, score_quality
@@ -173,6 +173,27 @@ def test_repeated_lines_match_plain_python(spark):
     assert drop_repeated_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_runs_of_lines_take_later_batches(spark):
+    rng = random.Random(11)
+    held, runs = {}, LineRuns(fan_in=2)
+    for batch in range(7):
+        rows = [(doc, b"%d" % line) for doc in range(batch, 70, 7) for line in rng.sample(range(60), 3)]
+        for doc, line in rows:
+            held.setdefault(line, set()).add(doc)
+        runs.add(spark.createDataFrame(rows, "doc_id long, line binary"))
+        assert {(bytes(r["line"]), r["last_doc"]) for r in runs.repeated(3).collect()} == {(k, max(v)) for k, v in held.items() if len(v) > 2}
+    assert [len(level) for level in runs.levels] == [1, 1, 1]
+    assert sum(run.count() for level in runs.levels for run in level) == len(held)
+
+
+def test_lines_of_earlier_documents_count(spark):
+    line, runs = "All rights reserved, really", LineRuns()
+    first = drop_repeated_lines(spark.createDataFrame([(1, line), (2, line)], "doc_id long, text string"), runs=runs)
+    assert {r["n_dropped"] for r in first.collect()} == {0}
+    later = drop_repeated_lines(spark.createDataFrame([(3, line), (4, f"{line}\nNews")], "doc_id long, text string"), runs=runs)
+    assert {(r["doc_id"], r["text"]) for r in later.collect()} == {(3, ""), (4, f"{line}\nNews")}
+
+
 def test_shards_are_even_and_positions_gapless(spark):
     rng = random.Random(9)
     texts = [None, "", "é" * 50, *[words(rng, rng.randrange(1, 60)) for _ in range(900)]]

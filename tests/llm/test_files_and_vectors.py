@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from paceline.llm.captures import KEY, archive_pages, merge_runs, read_captures, url_key
-from paceline.llm.neighbours import nearest_neighbours
+from paceline.llm.neighbours import nearest_neighbours, scan, unit
 from paceline.llm.token_files import TokenFile, read_token_files, store_tokens
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -98,6 +98,15 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_most_candidates_are_given_up_early():
+    vectors = unit(np.random.default_rng(3).normal(size=(4096, 64)))
+    queries, v, share = scan(vectors[:200], vectors, 6)
+    near = np.argsort(-(vectors[:200] @ vectors.T), axis=1)[:, :6]
+    found = set(zip(queries.tolist(), v.tolist()))
+    assert share < 0.55 and len(found) < 0.05 * 200 * 4096
+    assert np.mean([(q, x) in found for q, row in enumerate(near.tolist()) for x in row]) > 0.95
+
+
 def test_neighbours_of_very_few_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest_neighbours(table, table.where("vec_id = 1")).collect()] == [(1, 1, 2, 0.0)]
