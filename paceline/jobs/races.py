@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline import session
-from paceline.plans import forecast, pacing_styles as styles, races, runner_matches, year_effects, year_spans
+from paceline.plans import companions, forecast, pacing_styles as styles, races, runner_matches, year_effects, year_spans
 from paceline.sources.tables import read_table
 
 
@@ -183,3 +183,8 @@ def year_adjusted_times(spark, root):
 def pacing_styles(spark, root):
     """Each result's shape of segment paces, and which of four pacing styles it belongs to."""
     return styles.pacing_styles(_r(spark, root))
+
+
+def runners_together(spark, root):
+    """Pairs of runners who were within 20 seconds of each other at every checkpoint of a race."""
+    return companions.runners_together(_r(spark, root))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paceline.plans import survey, survey_factors
+from paceline.plans import rate_intervals, survey, survey_factors
 from paceline.sources.tables import read_table
 
 
@@ -122,3 +122,8 @@ def survey_treatment_factors(spark, root):
 def treatment_answer_patterns(spark, root):
     """Answers that at least a tenth of respondents share, and how often those sought treatment."""
     return survey_factors.answer_patterns(_s(spark, root))
+
+
+def state_share_intervals(spark, root):
+    """The shares of every US state, each with the interval that its number of respondents supports."""
+    return rate_intervals.state_share_intervals(_t(spark, root))

@@ -220,3 +220,14 @@ FROM (SELECT age, year, {_sec('time_half')} AS h, {_sec('time_total')} AS t FROM
 WHERE h IS NOT NULL AND t IS NOT NULL AND h > 0
 GROUP BY 1, 2
 """
+
+_GAPS = [f"abs(a.{c} - b.{c})" for c in [*_ORDERED[:9], "time_total"]]
+
+RUNNERS_TOGETHER_SQL = (
+    "WITH t AS (SELECT DISTINCT year, bib, " + ", ".join(f"{_sec(c)} AS {c}" for c in [*_ORDERED[:9], "time_total"]) + " FROM marathon_results) "
+    "SELECT a.year, a.bib, b.bib AS other_bib, " + " + ".join(f"CAST({g} IS NOT NULL AS INTEGER)" for g in _GAPS) + " AS checkpoints, "
+    f"greatest({', '.join(_GAPS)}) AS largest_gap "
+    "FROM t a JOIN t b ON a.year = b.year AND a.bib < b.bib "
+    "WHERE a.time_half + b.time_half + a.time_total + b.time_total IS NOT NULL "
+    f"AND greatest({', '.join(_GAPS)}) <= 20"
+)

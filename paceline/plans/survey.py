@@ -68,6 +68,10 @@ def _high():
     return F.col("company_support") == "High"
 
 
+#: Columns of ``survey_state_summary``, and which respondents each one counts.
+STATE_SHARES = {"oftensometimespercent": _often, "treatpercent": _treated, "highsupportpercent": _high}
+
+
 def interference_rate_by_state(t: DataFrame) -> DataFrame:
     return us_states(t).groupBy("state").agg(conditional_rate(_often()).alias("oftensometimespercent"))
 
@@ -83,10 +87,7 @@ def high_support_rate_by_state(t: DataFrame) -> DataFrame:
 def survey_state_summary(t: DataFrame) -> DataFrame:
     """All three state shares in one aggregate (one scan, one shuffle)."""
     return us_states(t).groupBy("state").agg(
-        F.count(F.lit(1)).alias("respondents"),
-        conditional_rate(_often()).alias("oftensometimespercent"),
-        conditional_rate(_treated()).alias("treatpercent"),
-        conditional_rate(_high()).alias("highsupportpercent"),
+        F.count(F.lit(1)).alias("respondents"), *[conditional_rate(matches()).alias(name) for name, matches in STATE_SHARES.items()]
     )
 
 
