@@ -8,14 +8,18 @@ window around it compared, word for word. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.llm.tables import stored
+
 #: Anything but digits, ASCII letters and non-ASCII characters parts words.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 IN_WORD = BETWEEN.replace("[", "[^")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: More benchmark windows than this are joined by shuffle.
+#: About as many windows are broadcast at a time; more are looked up in several rounds.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -43,35 +47,44 @@ def benchmark_windows(benchmark: DataFrame, length: int) -> DataFrame:
     )
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
-    """Find the words of each document that lie in benchmark text.
-
-    Returns ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside any
-    occurrence of a benchmark window), ``spans`` (those occurrences: index of
-    the first word, words) and ``items`` (the benchmark items they come from).
-    Rows equal in ``doc_id`` and text are one document and give one row. A
-    null or empty text has no words. Items without an ``item_id`` mark words
-    but aren't listed.
-    """
-    grams = benchmark_windows(benchmark, length)
-    few = grams.count() <= BROADCAST_ROWS
-    # The '' after each text finds this row, so that every document comes through the join.
-    always = docs.sparkSession.range(1).select(*[F.lit("" if f.name == "anchor" else None).cast(f.dataType).alias(f.name) for f in grams.schema])
-    grams = grams.unionByName(always)
+def _occurrences(docs: DataFrame, grams: DataFrame) -> DataFrame:
+    """Where the windows ``grams``, which are broadcast, occur in the texts of ``docs``."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _parts("text").alias("parts"))
     starts_between = (F.element_at("parts", 1) == "").cast("int")
     looked_up = (
         texts.select("doc_id", "text_hash", "parts", starts_between.alias("lead"), F.posexplode_outer("parts").alias("at", "word"))
         .withColumn("anchor", F.lower("word"))
-        .join(F.broadcast(grams) if few else grams, "anchor")
+        .join(F.broadcast(grams), "anchor")
     )
     first = F.col("at") - F.col("place")
     # No lambda here: with one, Spark would copy all words of a text for each of them.
     around = F.when(first >= 0, F.translate(F.array_join(F.slice("parts", first + 1, F.col("length")), " "), UPPER, LOWER))
-    found = looked_up.where(F.col("gram").isNull() | (around == F.col("gram"))).select(
+    return looked_up.where(F.col("gram").isNull() | (around == F.col("gram"))).select(
         "doc_id", "text_hash", (F.size("parts") - 1 - F.col("lead")).cast("long").alias("n_words"), "items",
         F.when(F.col("gram").isNotNull(), F.struct((first - F.col("lead")).alias("at"), "length")).alias("span"),
     )
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
+    """Find the words of each document that lie in benchmark text.
+
+    Returns ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside any
+    occurrence of a benchmark window), ``spans`` (those occurrences: index of
+    the first word, words) and ``items`` (the benchmark items they come from).
+    Rows equal in ``doc_id`` and text are one document and give one row. A
+    null or empty text has no words. Items without an ``item_id`` mark words
+    but aren't listed.
+    """
+    grams = benchmark_windows(benchmark, length)
+    blocks = -(-grams.count() // BROADCAST_ROWS)
+    if blocks > 1:
+        grams = stored(grams, "benchmark-windows")
+    in_block = F.pmod(F.xxhash64("gram"), F.lit(max(blocks, 1)))
+    # The '' after each text finds this row, so that every document comes through the first round.
+    always = docs.sparkSession.range(1).select(*[F.lit("" if f.name == "anchor" else None).cast(f.dataType).alias(f.name) for f in grams.schema])
+    first = grams.where(in_block == 0) if blocks > 1 else grams
+    rounds = [first.unionByName(always), *[grams.where(in_block == k) for k in range(1, blocks)]]
+    found = reduce(DataFrame.unionByName, [_occurrences(docs, some) for some in rounds])
     hits = found.groupBy("doc_id", "text_hash", "n_words").agg(
         F.array_sort(F.collect_set("span")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")
     )

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.session import work_dir
+from paceline.session import path_exists, work_dir
 
 #: Virtual slots; also the most rows that the slot map can have.
 SLOTS = 4096
@@ -74,12 +74,33 @@ def read_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.schema("slot int, shard int").parquet(f"{path}/version={version}")
 
 
-def balanced_map(docs: DataFrame, shards: int, path: str | None = None, slots: int = SLOTS) -> DataFrame:
-    """Measure the bytes in each slot and store a map that spreads them evenly.
+def newest_map(spark: SparkSession, path: str, shards: int, slots: int = SLOTS) -> tuple[int, np.ndarray]:
+    """The newest version stored at ``path`` and its map, for ``shards`` shards.
 
-    Version 0 deals the slots out in turn; version 1 is that map, rebalanced.
-    ``path`` defaults to a new folder in the session's checkpoint folder.
-    Returns version 1 with the slot's ``bytes`` and ``rows``.
+    Without one, version -1 deals the slots out in turn. Slots of shards that
+    are no longer wanted are dealt out as well; new shards begin empty.
+    """
+    dealt = np.arange(slots) % shards
+    if not path_exists(spark, path):
+        return -1, dealt
+    stored = spark.read.schema("slot int, shard int, version int").parquet(path)
+    version = stored.agg(F.max("version")).first()[0]
+    rows = read_map(spark, path, version).orderBy("slot").collect()  # a row for each slot
+    if len(rows) != slots:
+        raise ValueError(f"the map at {path} has {len(rows)} slots, not {slots}")
+    owner = np.array([row["shard"] for row in rows])
+    return version, np.where(owner < shards, owner, dealt)
+
+
+def balanced_map(docs: DataFrame, shards: int, path: str | None = None, slots: int = SLOTS, tolerance: float = 0.001) -> DataFrame:
+    """Measure the bytes in each slot, and edit the map at ``path`` until it spreads them evenly.
+
+    The edit starts from the newest stored version, so only slots that even
+    the shards out, or fill new ones, change their shard; a higher
+    ``tolerance`` moves fewer. The result is stored as the next version. Of two
+    runs that edit the same version, one fails. ``path`` defaults to a new
+    folder in the session's checkpoint folder. Returns the new version with
+    each slot's ``bytes`` and ``rows``.
     """
     spark = docs.sparkSession
     path = path or work_dir(spark, "slot-map")
@@ -88,20 +109,20 @@ def balanced_map(docs: DataFrame, shards: int, path: str | None = None, slots: i
     weights = np.zeros(slots)
     for row in found:
         weights[row["slot"]] = row["bytes"]
-    owner = np.arange(slots) % shards
-    write_map(spark, path, 0, owner)
-    write_map(spark, path, 1, rebalance(weights, owner, shards))
+    version, owner = newest_map(spark, path, shards, slots)
+    write_map(spark, path, version + 1, rebalance(weights, owner, shards, tolerance))
     measured = spark.createDataFrame(found, "slot int, bytes long, rows long")
-    return read_map(spark, path, 1).join(F.broadcast(measured), "slot", "left").fillna(0)
+    return read_map(spark, path, version + 1).join(F.broadcast(measured), "slot", "left").fillna(0)
 
 
-def shard_documents(docs: DataFrame, shards: int, path: str | None = None) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int, path: str | None = None, tolerance: float = 0.001) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1), near equal in bytes; texts aren't shuffled.
 
-    An input column called ``shard`` is replaced. Rows that repeat a
-    ``doc_id`` share a shard; an empty table gives no rows.
+    Given the ``path`` of an earlier call, most documents stay in their shard
+    (see ``balanced_map``). An input column called ``shard`` is replaced. Rows
+    that repeat a ``doc_id`` share a shard; an empty table gives no rows.
     """
-    slot_map = balanced_map(docs, shards, path).select("slot", "shard")
+    slot_map = balanced_map(docs, shards, path, tolerance=tolerance).select("slot", "shard")
     rows = docs.select(slot_of().alias("slot"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"]).alias("doc"))
     return rows.join(F.broadcast(slot_map), "slot").select("doc.*", "shard")
 

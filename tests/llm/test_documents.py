@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.llm import jobs
+from paceline.llm import decontamination, jobs
 from paceline.llm.decontamination import benchmark_hits, cut_benchmark_text, drop_contaminated, is_contaminated
 from paceline.llm.graph import connected
 from paceline.llm.languages import fit_languages, forward_backward, identify_languages
@@ -16,7 +16,7 @@ from paceline.llm.lines import LineRuns, drop_repeated_lines
 from paceline.llm.mixing import draw_blocks, mix_documents, plan_documents, split_quotas, target_sizes
 from paceline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from paceline.llm.quality import fit_quality, keep_good, score_quality
-from paceline.llm.sharding import rebalance, shard_documents, shard_positions
+from paceline.llm.sharding import newest_map, read_map, rebalance, shard_documents, shard_positions
 
 DOCS = "doc_id long, text string, lang string, source string, shard string, slot int"
 
@@ -111,7 +111,9 @@ def test_connected_components_of_a_long_chain(spark):
     assert got == {x: min(part) for part in (order[:40], order[40:]) for x in part}
 
 
-def test_benchmark_hits_match_plain_python(spark):
+@pytest.mark.parametrize("at_a_time", [decontamination.BROADCAST_ROWS, 20])
+def test_benchmark_hits_match_plain_python(spark, monkeypatch, at_a_time):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", at_a_time)
     rng = random.Random(5)
     items = [words(rng, n, 60) for n in (1, 5, 13, 14, 40)] + ["", None, "Été à la mer"]
     texts = [None, "", "...", "été à la mer", " ÉTÉ à la mer!"]
@@ -211,6 +213,29 @@ def test_shards_are_even_and_positions_gapless(spark):
     assert shard_positions(docs.limit(0), 7).count() == 0
 
 
+def test_later_calls_edit_the_stored_map(spark, scratch):
+    rng = random.Random(3)
+    texts, path = [words(rng, rng.randrange(1, 60)) for _ in range(3000)], f"{scratch}/map"
+
+    def shards(n, count, **how):
+        docs = shard_documents(table(spark, texts[:n]), count, path, **how)
+        rows = docs.select("doc_id", "shard", F.octet_length("text").alias("size")).toPandas().set_index("doc_id")
+        loads = (rows["size"] + 16).groupby(rows["shard"]).sum()
+        assert len(loads) == count and loads.max() - loads.min() <= how.get("tolerance", 0.01) * loads.mean() + 100
+        return rows["shard"]
+
+    first = shards(2700, 5)
+    assert (shards(2700, 5) == first).all()
+    more = shards(3000, 5, tolerance=0.05)
+    assert (more[:2700] != first).mean() < 0.05
+    grown = shards(3000, 6)
+    assert 0.1 < (grown != more).mean() < 0.3
+    assert set(shards(3000, 4)) == set(range(4))
+    assert [newest_map(spark, path, 4)[0], len(set(read_map(spark, path, 1).toPandas()["shard"]))] == [4, 5]
+    with pytest.raises(ValueError, match="slots"):
+        newest_map(spark, path, 4, slots=10)
+
+
 def test_rebalancing_moves_few_slots():
     weights = np.random.default_rng(0).integers(90, 110, 1000).astype(float)
     owner = np.arange(1000) % 10
