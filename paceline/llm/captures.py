@@ -12,25 +12,30 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.dataset as ds
 import zlib
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.files import new_file, open_file
+from paceline.llm.tables import stored
 from paceline.llm.text_arrays import slices
 from paceline.session import work_dir
 
 ENTRY = "url_key string, captured string, page_id long, file string, at long, size long"
 KEY = ("url_key", "captured", "page_id")
 RECORD_ID = "urn:x-page:"
+#: The time of a page that has none.
+NO_TIME = "1970-01-01T00:00:00Z"
 #: Runs that one merge reads; more are merged in several rounds.
 FAN_IN = 64
-#: Entries whose keys set the borders between merge tasks, and entries per task.
+#: About as many entries set the borders between merge tasks, and entries per task.
 SAMPLE_ROWS, PART_ROWS = 5000, 100_000
 
 
@@ -85,16 +90,18 @@ def parse(data: bytes) -> dict:
     return {"page_id": page("WARC-Record-ID"), "payload_bytes": size, "payload_digest": digest, "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To")}
 
 
-def write_archives(pages: DataFrame, folder: str, captured: str, least: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, captured: str | Column, least: int = 0) -> DataFrame:
     """Write every page to an archive in ``folder``; returns the index runs, one file each, as a stored table.
 
     Of pages whose payloads are equal and have ``least`` bytes or more, the
     one with the largest ``page_id`` is stored whole, and the others refer to it.
+    Spark can deal a very common payload to several tasks, each with an archive of its own.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"), F.sha1(html.cast("binary")).alias("same"))
-    last = rows.groupBy("same").agg(F.max("page_id").alias("first"))
-    joined = rows.join(last, "same").select("page_id", "url", "html", F.when(F.octet_length("html") >= least, F.col("first")).otherwise(F.col("page_id")).alias("first"))
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"), F.coalesce(F.lit(captured), F.lit(NO_TIME)).alias("captured"), F.sha1(html.cast("binary")).alias("same"))
+    # Stored first, because Spark splits a hot key only between two tables that are shuffled for the join.
+    last = stored(rows.groupBy("same").agg(F.max("page_id").alias("first")), "payloads")
+    joined = rows.join(last, "same").select("page_id", "url", "html", "captured", F.when(F.octet_length("html") >= least, F.col("first")).otherwise(F.col("page_id")).alias("first"))
 
     def run(batches):
         from pyspark import TaskContext
@@ -106,9 +113,9 @@ def write_archives(pages: DataFrame, folder: str, captured: str, least: int = 0)
         with new_file(file) as out:
             for batch in slices((b for group in ([first], batches) for b in group), "html"):
                 for row in batch.to_pylist():
-                    data = record(row["url"], row["page_id"], captured, row["html"].encode(), row["first"])
+                    data = record(row["url"], row["page_id"], row["captured"], row["html"].encode(), row["first"])
                     out.write(data)
-                    entries.append((url_key(row["url"]), captured, row["page_id"], file, at, len(data)))
+                    entries.append((url_key(row["url"]), row["captured"], row["page_id"], file, at, len(data)))
                     at += len(data)
         entries.sort(key=lambda e: e[:3])
         for k in range(0, len(entries), 5000):
@@ -162,6 +169,8 @@ def merge_index(runs: DataFrame, folder: str) -> DataFrame:
     """Merge stored index runs into one index in global order of URL key, time and page.
 
     Its files, in order of name, continue each other; ``part`` numbers them.
+    Above ``FAN_IN`` runs, groups of runs are merged first. Every task merges
+    one range of keys of one group, about ``PART_ROWS`` entries in each round.
     """
     spark, schema = runs.sparkSession, f"part long, {ENTRY}"
 
@@ -169,7 +178,7 @@ def merge_index(runs: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for job in batch.to_pylist():
                 low, high = (tuple(job[b].values()) if job[b] else None for b in ("low", "high"))
-                merged, rows = merge_runs([_entries(p, low, high) for p in job["files"]]), []
+                merged, rows = merge_runs([chain.from_iterable(_entries(p, low, high) for p in files) for files in job["runs"]]), []
                 for entry in merged:
                     rows.append((job["part"], *entry))
                     if len(rows) == 5000:
@@ -180,21 +189,39 @@ def merge_index(runs: DataFrame, folder: str) -> DataFrame:
 
     names = ["part", "url_key", "captured", "page_id", "file", "at", "size"]
     key = "struct<url_key:string,captured:string,page_id:long>"
-    files, level = sorted(runs.inputFiles()), 0
 
     def merged(jobs: list[tuple], name: str) -> DataFrame:
         path = f"{folder}/{name}"
-        todo = spark.createDataFrame(jobs, f"part long, files array<string>, low {key}, high {key}")
-        todo.repartitionById(max(1, len(jobs)), F.col("part").cast("int")).mapInArrow(run, schema).write.parquet(path)
+        todo = spark.createDataFrame(jobs, f"part long, runs array<array<string>>, low {key}, high {key}")
+        todo.repartitionById(len(jobs), F.col("part").cast("int")).mapInArrow(run, schema).write.parquet(path)
         return spark.read.schema(schema).parquet(path)
 
-    while len(files) > FAN_IN:
-        groups = [files[k : k + FAN_IN] for k in range(0, len(files), FAN_IN)]
-        files, level = sorted(merged([(k, g, None, None) for k, g in enumerate(groups)], f"level-{level}").inputFiles()), level + 1
-    sample = sorted(map(tuple, runs.select(*KEY).orderBy(F.xxhash64("page_id")).limit(SAMPLE_ROWS).collect()))
-    parts = max(1, min(len(sample), -(-runs.count() // PART_ROWS)))
-    borders = [None, *(sample[len(sample) * k // parts] for k in range(1, parts)), None]
-    return merged([(k, files, borders[k], borders[k + 1]) for k in range(parts)], "index")
+    rows = runs.count()
+    thinned = runs.where(F.pmod(F.xxhash64("file", "at"), F.lit(max(1, rows // SAMPLE_ROWS))) == 0)
+    sample = sorted(map(tuple, thinned.select(*KEY).collect()))
+    parts = max(1, min(len(sample), -(-rows // PART_ROWS)))
+
+    def ranges(n: int) -> list[tuple]:
+        borders = [None, *(sample[len(sample) * k // n] for k in range(1, n)), None]
+        return list(zip(borders, borders[1:]))
+
+    def meet(a: tuple, b: tuple) -> bool:
+        return all(low is None or high is None or low < high for low, high in [(a[0], b[1]), (b[0], a[1])])
+
+    # A run is a list of files that continue each other, each with its range of keys.
+    held, level = [[(file, (None, None))] for file in sorted(runs.inputFiles())], 0
+    while True:
+        groups = [held[k : k + FAN_IN] for k in range(0, len(held), FAN_IN)] or [[]]
+        cuts = ranges(-(-parts // len(groups)))
+        wanted = [([[file for file, keys in one if meet(keys, cut)] for one in group], *cut) for group in groups for cut in cuts]
+        index = merged([(k, *job) for k, job in enumerate(wanted)], "index" if len(groups) == 1 else f"level-{level}")
+        if len(groups) == 1:
+            return index
+        written = defaultdict(list)  # by the task that wrote them; tasks without entries may write none
+        for file in sorted(index.inputFiles()):
+            written[int(re.search(r"part-(\d+)-[^/]*$", file)[1])].append(file)
+        held = [[(file, cut) for k, cut in enumerate(cuts, g * len(cuts)) for file in written[k]] for g in range(len(groups))]
+        level += 1
 
 
 def read_captures(index: DataFrame) -> DataFrame:
@@ -218,10 +245,11 @@ def read_captures(index: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
-def archive_pages(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z", folder: str | None = None, least: int = 0) -> DataFrame:
+def archive_pages(pages: DataFrame, captured: str | Column = NO_TIME, folder: str | None = None, least: int = 0) -> DataFrame:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) and return the merged index.
 
-    All pages get the time ``captured``. A null ``html`` is an empty payload,
+    ``captured`` is the time of all pages, or a column with the time of each,
+    as text like ``NO_TIME``, which stands for a null. A null ``html`` is an empty payload,
     and a null ``url`` is left out of its record. Rows without ``page_id``
     can't be referred to and aren't archived. If the largest ``page_id`` of
     equal payloads occurs in several rows, each of them is a response.

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paceline.llm.captures import KEY, archive_pages, merge_runs, read_captures, url_key
 from paceline.llm.neighbours import nearest_neighbours, scan, unit
@@ -37,10 +38,11 @@ def test_token_files_give_back_every_text(spark):
     assert read_token_files(empty, dictionary).count() == 0
 
 
-def test_archives_give_back_every_page(spark, monkeypatch):
+@pytest.mark.parametrize("fan_in", [2, 3, 64])
+def test_archives_give_back_every_page(spark, monkeypatch, fan_in):
     from paceline.llm import captures
 
-    monkeypatch.setattr(captures, "FAN_IN", 3)
+    monkeypatch.setattr(captures, "FAN_IN", fan_in)
     monkeypatch.setattr(captures, "PART_ROWS", 20)
     rng = random.Random(2)
     urls = [None, "", "http://[bad", *[f"https://www.{h}.example:80/{p}?q=1#x" for h in "ab" for p in "xyz"]]
@@ -61,6 +63,22 @@ def test_archives_give_back_every_page(spark, monkeypatch):
     assert read_captures(archive_pages(pages.limit(0))).count() == 0
 
 
+def test_captures_of_a_page_are_in_order_of_time(spark, monkeypatch):
+    from paceline.llm import captures
+
+    monkeypatch.setattr(captures, "FAN_IN", 2)
+    monkeypatch.setattr(captures, "PART_ROWS", 10)
+    rng = random.Random(5)
+    rows = [(k, f"http://{rng.choice('ab')}.example/", f"<p>{k % 9}</p>", rng.choice([None, f"2024-0{rng.randrange(1, 10)}-01T00:00:00Z"])) for k in range(80)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, seen string").repartition(6)
+    index = archive_pages(pages, F.col("seen"))
+    parts = {r["part"]: [] for r in index.select("part").distinct().collect()}
+    for r in index.collect():
+        parts[r["part"]].append(tuple(r[c] for c in KEY))
+    assert len(parts) > 3 and [e for k in sorted(parts) for e in parts[k]] == sorted((url_key(url), seen or captures.NO_TIME, k) for k, url, _, seen in rows)
+    assert read_captures(index).count() == 80
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(3)
     for k in range(9):
