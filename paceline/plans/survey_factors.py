@@ -11,7 +11,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +21,10 @@ from paceline.session import materialize
 from paceline.sources.schemas import SURVEY_ANSWERS
 
 QUESTIONS = [q for q in SURVEY_ANSWERS if q != "treatment"]
-#: Patterns that are counted in one pass over the respondents.
+#: Patterns that are made longer in one pass over the respondents.
 PASS_PATTERNS = 200_000
+#: Respondents in a block that is counted at once.
+BLOCK_ROWS = 1 << 16
 
 
 def chi_square_tail(chi2: float, dof: int) -> float:
@@ -80,32 +82,66 @@ def treatment_factors(s: DataFrame) -> DataFrame:
     )
 
 
-def _count_treated(rows: DataFrame, patterns: list[list[str]]) -> DataFrame:
-    """``pattern`` (its answers, as in ``rows.items``) and ``treated``, the rows that hold all of it."""
-    patterns = sorted(patterns)  # neighbours then share their first answers
-    number = {item: k for k, item in enumerate(sorted({i for p in patterns for i in p}))}
+def _blocks(rows: DataFrame, answers: list[str]) -> DataFrame:
+    """Blocks of respondents who were all ``treated`` or all not, with a bit for each of them under every one of ``answers``."""
 
     def run(batches):
-        totals = np.zeros(len(patterns), np.int64)
+        kept = {True: [], False: []}
+
+        def block(side):
+            bits = np.concatenate(kept[side], axis=1)
+            kept[side] = []
+            return pa.RecordBatch.from_arrays([pa.array([side]), pa.array([[b.tobytes() for b in bits]], pa.list_(pa.binary()))], ["treated", "held"])
+
+        for batch in batches:
+            given = batch["items"].flatten()
+            number = pc.fill_null(pc.index_in(given, value_set=pa.array(answers, given.type)), -1).to_numpy()
+            row = pc.list_parent_indices(batch["items"]).to_numpy()
+            held = np.zeros((len(answers), len(batch)), bool)
+            held[number[number >= 0], row[number >= 0]] = True
+            treated = batch["treated"].to_numpy(zero_copy_only=False)
+            for side in kept:
+                of_side = held[:, treated == side]
+                # Whole words of 64 bits; those at the end that stand for nobody are 0.
+                kept[side].append(np.packbits(np.pad(of_side, ((0, 0), (0, -of_side.shape[1] % 64))), axis=1))
+                if 8 * sum(b.shape[1] for b in kept[side]) >= BLOCK_ROWS:
+                    yield block(side)
+        for side in kept:
+            if kept[side]:
+                yield block(side)
+
+    return rows.select("items", "treated").mapInArrow(run, "treated boolean, held array<binary>")
+
+
+def _count_longer(blocks: DataFrame, groups: list[tuple[list[int], list[int]]]) -> DataFrame:
+    """Who gives each pattern that is made of two from the same group: ``pattern``, ``respondents``, ``treated``.
+
+    The patterns of a group are alike but for their last answer: a group is
+    the answers they share, and those last ones in ascending order.
+    """
+
+    def run(batches):
+        sizes = [len(last) * (len(last) - 1) // 2 for _, last in groups]
+        totals = np.zeros((2, sum(sizes)), np.int64)
         for batch in batches:
-            held = np.zeros((len(number), len(batch)), bool)
-            for row, items in enumerate(batch["items"].to_pylist()):
-                held[[number[i] for i in items if i in number], row] = True
-            held = np.packbits(held, axis=1)
-            path, common = [], []
-            for k, pattern in enumerate(patterns):
-                same = 0
-                while same < min(len(path), len(pattern) - 1) and path[same] == pattern[same]:
-                    same += 1
-                path, common = path[:same], common[:same]
-                for item in pattern[same:]:
-                    rows_of = held[number[item]]
-                    common.append(common[-1] & rows_of if common else rows_of)
-                    path.append(item)
-                totals[k] += int(np.bitwise_count(common[-1]).sum(dtype=np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(patterns, pa.list_(pa.string())), pa.array(totals)], ["pattern", "treated"])
-
-    return rows.select("items").mapInArrow(run, "pattern array<string>, treated long").groupBy("pattern").agg(F.sum("treated").alias("treated"))
+            for treated, held in zip(batch["treated"].to_pylist(), batch["held"]):
+                held = np.stack([np.frombuffer(b.as_buffer(), np.uint64) for b in held.values])
+                at = 0
+                for shared, last in groups:
+                    of_group = held[last]
+                    if shared:
+                        of_group &= np.bitwise_and.reduce(held[shared])
+                    for k in range(len(last) - 1):
+                        both = np.bitwise_count(of_group[k] & of_group[k + 1 :]).sum(axis=1, dtype=np.int64)
+                        totals[int(treated), at : at + len(both)] += both
+                        at += len(both)
+        patterns = [[*shared, a, b] for shared, last in groups for k, a in enumerate(last) for b in last[k + 1 :]]
+        columns = [pa.array(patterns, pa.list_(pa.int32())), pa.array(totals.sum(axis=0)), pa.array(totals[1])]
+        found = pa.RecordBatch.from_arrays(columns, ["pattern", "respondents", "treated"])
+        yield found.filter(pc.greater(found["respondents"], 0))
+
+    counts = blocks.mapInArrow(run, "pattern array<int>, respondents long, treated long")
+    return counts.groupBy("pattern").agg(F.sum("respondents").alias("respondents"), F.sum("treated").alias("treated"))
 
 
 def answer_patterns(s: DataFrame, min_share: float = 0.1, questions: list[str] = QUESTIONS) -> DataFrame:
@@ -115,26 +151,40 @@ def answer_patterns(s: DataFrame, min_share: float = 0.1, questions: list[str] =
     in the order of ``questions``: the number of its ``answers``,
     ``respondents`` who give them all, how many of those were ``treated``, and
     ``lift``, their share of treated over that of everyone (NULL if nobody
-    was). Frequent patterns are mined over all respondents; those treated are
-    then counted, ``PASS_PATTERNS`` patterns in a pass.
+    was). Respondents are packed into bits once. Patterns then grow by an answer
+    at a time: one can only be frequent if it is so without either of its last
+    two answers, so just those are counted, ``PASS_PATTERNS`` patterns in a pass.
     """
+    spark = s.sparkSession
     # A number before each answer keeps the questions in order.
     answers = [F.when(F.col(q).isNotNull(), F.concat(F.lit(f"{k:03d}{q}="), F.col(q))) for k, q in enumerate(questions)]
     treated = F.coalesce(F.col("treatment") == "Yes", F.lit(False))
     rows = materialize(latest_responses(s).select(F.array_compact(F.array(*answers)).alias("items"), treated.alias("treated")))
     total, all_treated = rows.agg(F.count("*"), F.count_if("treated")).first()
     least = max(1, math.ceil(min_share * total - 1e-6))
-    if total == 0:
-        return s.sparkSession.createDataFrame([], "pattern string, answers int, respondents long, treated long, lift double")
-    mined = FPGrowth(itemsCol="items", minSupport=max(0.0, (least - 0.5) / total)).fit(rows).freqItemsets
-    patterns = materialize(mined.where(F.col("freq") >= least).select(F.array_sort("items").alias("pattern"), F.col("freq").alias("respondents")))
-    passes = max(1, math.ceil(patterns.count() / PASS_PATTERNS))
-    counted = [
-        _count_treated(rows.where("treated"), [r[0] for r in patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(passes)) == k).select("pattern").collect()])
-        for k in range(passes)
-    ]
-    found = patterns.join(union_all(*counted), "pattern", "left").fillna(0, ["treated"])
-    return found.select(
-        F.array_join(F.transform("pattern", lambda x: F.substring(x, 4, 1 << 30)), " & ").alias("pattern"), F.size("pattern").alias("answers"), "respondents", "treated",
-        F.try_divide(F.col("treated") / F.col("respondents"), F.lit(all_treated / total)).alias("lift"),
+    counts = rows.select(F.explode("items").alias("item"), "treated").groupBy("item").agg(F.count("*").alias("respondents"), F.count_if("treated").alias("treated"))
+    single = sorted(counts.where(F.col("respondents") >= least).collect())  # each question has 1 / min_share of them at most
+    names = [r["item"] for r in single]
+    level = spark.createDataFrame([([k], r["respondents"], r["treated"]) for k, r in enumerate(single)], "pattern array<int>, respondents long, treated long")
+    levels, size = [level], len(single)
+    blocks = materialize(_blocks(rows, names)) if size > 1 else None
+    while size > 1:
+        shared = F.slice("pattern", 1, F.size("pattern") - 1).alias("shared")
+        groups = level.groupBy(shared).agg(F.array_sort(F.collect_list(F.element_at("pattern", -1))).alias("last")).where(F.size("last") > 1)
+        passes = math.ceil(size / PASS_PATTERNS)
+        counted = []
+        for k in range(passes):
+            some = groups.where(F.pmod(F.xxhash64("shared"), F.lit(passes)) == k).collect()
+            if some:
+                counted.append(_count_longer(blocks, [(list(g["shared"]), list(g["last"])) for g in some]).where(F.col("respondents") >= least))
+        if not counted:
+            break
+        level = materialize(union_all(*counted))
+        levels.append(level)
+        size = level.count()
+    named = union_all(*levels).crossJoin(F.broadcast(spark.createDataFrame([(names,)], "names array<string>")))
+    texts = F.transform("pattern", lambda k: F.substring(F.get("names", k), 4, 1 << 30))
+    return named.select(
+        F.array_join(texts, " & ").alias("pattern"), F.size("pattern").alias("answers"), "respondents", "treated",
+        F.try_divide(F.col("treated") / F.col("respondents"), F.lit(all_treated / total if total else None).cast("double")).alias("lift"),
     )

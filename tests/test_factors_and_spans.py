@@ -74,6 +74,23 @@ def test_patterns_match_a_count_over_all_subsets(spark, monkeypatch):
     assert answer_patterns(s.limit(0)).count() == 0
 
 
+def test_respondents_are_counted_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(survey_factors, "BLOCK_ROWS", 64)
+    rng = random.Random(5)
+    asked = QUESTIONS[:3] + QUESTIONS[-3:]
+    rows = [{q: rng.choice("aab") for q in asked} | {"treatment": rng.choice(["Yes", "No"])} for _ in range(700)]
+    s = submissions(spark, [(k, 1, r) for k, r in enumerate(rows)]).repartition(3)
+    got = {r["pattern"]: (r["respondents"], r["treated"]) for r in answer_patterns(s, 0.05).collect()}
+    want = collections.defaultdict(lambda: [0, 0])
+    for r in rows:
+        for size in range(1, 7):
+            for some in itertools.combinations(asked, size):
+                pattern = " & ".join(f"{q}={r[q]}" for q in some)
+                want[pattern][0] += 1
+                want[pattern][1] += r["treatment"] == "Yes"
+    assert got == {p: tuple(n) for p, n in want.items() if n[0] >= 35}
+
+
 def test_spans_count_runners_once_and_years_are_added_alone(spark, data_dir, scratch):
     r = read_table(spark, f"{data_dir}/sf0.01", "marathon_results")
     folder = f"{scratch}/summaries"
