@@ -4,9 +4,11 @@ import html
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField
 
 from paceline.plans import catalog, marathon_ingest
 from paceline.sources.html_pages import table_rows
+from paceline.sources.parsed_pages import PAGES_AT_ONCE, map_pages
 from paceline.sources.schemas import MARATHON_PAGES, RACE_PAGES, RESULT_FIELDS, RESULT_PAGES
 from paceline.sources.tables import read_table
 from paceline.sources.xml_pages import page_status, parse_result_page
@@ -190,6 +192,27 @@ def test_result_fields_last_wins_and_half_formed_ignored(spark):
     assert (per["pages"], per["results"], per["distinct_ids"]) == (2, 2, 2)
 
 
+def test_only_a_few_parsed_pages_are_held_at_a_time(spark):
+    """The most parsed pages alive at once, as each of them counts the others."""
+    count = 20 * PAGES_AT_ONCE
+    pages = spark.createDataFrame([(k, str(k)) for k in range(count)], "page_id long, body string").coalesce(1)
+
+    class Parsed(dict):
+        alive = 0
+
+        def __init__(self, body):
+            super().__init__(copy=body)
+            Parsed.alive += 1
+            self["alive"] = Parsed.alive
+
+        def __del__(self):
+            Parsed.alive -= 1
+
+    got = map_pages(pages, [StructField("copy", StringType()), StructField("alive", LongType())], Parsed).collect()
+    assert [(r["page_id"], r["copy"]) for r in got] == [(k, str(k)) for k in range(count)]
+    assert max(r["alive"] for r in got) <= 2 * PAGES_AT_ONCE
+
+
 def test_result_caps_are_exact_per_event(spark):
     rows = []
     pid = 0
