@@ -24,6 +24,8 @@ LABEL = "treatment"
 DEPTHS = [2, 5, 10, 20, 30]
 BINS = [10, 20, 40, 80, 100]
 SEED = 12345
+#: Counted combinations of answers that one task of the tuning search takes.
+COMBINATIONS_PER_TASK = 50_000
 
 
 class FeatureCardinalityError(ValueError):
@@ -141,9 +143,24 @@ def feature_indexer(cols=FEATURES, handle_invalid: str = "keep") -> StringIndexe
     )
 
 
+def counted_answers(train: DataFrame, *keys: str) -> DataFrame:
+    """Each combination of answers (and ``keys``) with the ``weight`` of its rows.
+
+    Trees fitted on it equal those fitted on all rows, but the work and the
+    task results of every level are bounded by the categories. One row of each
+    combination stands alone: a tree needs more rows than a feature has
+    categories, and so finds them here wherever ``train`` has them.
+    """
+    counts = train.groupBy(*FEATURES, LABEL, *keys).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    one = F.lit(1.0)
+    weights = F.when(F.col("_n") > 1, F.array(one, F.col("_n") - 1)).otherwise(F.array(one))
+    return counts.select(*FEATURES, LABEL, *keys, F.explode(weights).alias("weight"))
+
+
 def tree(max_depth: int = 5, max_bins: int = 32) -> DecisionTreeClassifier:
+    """A Gini tree for the rows of ``counted_answers``."""
     return DecisionTreeClassifier(
-        labelCol="indexedLabel", featuresCol="features", impurity="gini",
+        labelCol="indexedLabel", featuresCol="features", weightCol="weight", impurity="gini",
         maxDepth=max_depth, maxBins=max_bins, seed=SEED,
     )
 
@@ -169,14 +186,15 @@ def tree_one_hot(train: DataFrame, labels) -> PipelineModel:
         VectorAssembler(inputCols=[f"{c}_vec" for c in FEATURES], outputCol="features"),
         tree(),
     ]
-    return Pipeline(stages=stages).fit(train)
+    return Pipeline(stages=stages).fit(counted_answers(train))
 
 
 def tree_indexed(train: DataFrame, labels) -> PipelineModel:
     """Index and assemble without one-hot: the tree splits on category sets."""
     check_feature_cardinality(train, tree().getMaxBins())
-    stages = [labels, feature_indexer(), VectorAssembler(inputCols=[f"{c}_idx" for c in FEATURES], outputCol="features"), tree()]
-    return Pipeline(stages=stages).fit(train)
+    indexer = feature_indexer().fit(train)
+    stages = [labels, indexer, VectorAssembler(inputCols=[f"{c}_idx" for c in FEATURES], outputCol="features"), tree()]
+    return Pipeline(stages=stages).fit(counted_answers(train))
 
 
 def tree_cross_validated(
@@ -185,23 +203,24 @@ def tree_cross_validated(
     """Grid-search depth x bins by mean k-fold accuracy and refit the best on all training rows.
 
     Indexers are fitted once, outside the folds; folds come from a hash of
-    ``response_id``; the training rows are persisted during the search and
-    the fold fits run ``parallelism`` at a time.
+    ``response_id``; the counted answers of every fold are persisted during the
+    search and the fold fits run ``parallelism`` at a time.
     """
     check_feature_cardinality(train, min(bins))
     prep = Pipeline(
         stages=[labels, feature_indexer(), VectorAssembler(inputCols=[f"{c}_idx" for c in FEATURES], outputCol="features")]
     ).fit(train)
-    data = prep.transform(train).withColumn("fold", fold_column(folds=folds)).persist()
+    data = prep.transform(counted_answers(train.withColumn("fold", fold_column(folds=folds)), "fold")).persist()
     try:
         dt = tree()
         grid = ParamGridBuilder().addGrid(dt.maxDepth, list(depths)).addGrid(dt.maxBins, list(bins)).build()
         cv = CrossValidator(
             estimator=dt, estimatorParamMaps=grid,
-            evaluator=MulticlassClassificationEvaluator(labelCol="indexedLabel", metricName="accuracy"),
+            evaluator=MulticlassClassificationEvaluator(labelCol="indexedLabel", weightCol="weight", metricName="accuracy"),
             numFolds=folds, foldCol="fold", parallelism=parallelism, seed=SEED,
         )
-        best = cv.fit(data).bestModel
+        # Every level of every fit runs a task for each partition, so a partition holds many combinations.
+        best = cv.fit(data.coalesce(1 + data.count() // COMBINATIONS_PER_TASK)).bestModel
     finally:
         data.unpersist()
     return PipelineModel(stages=list(prep.stages) + [best])
@@ -304,7 +323,7 @@ def tree_nodes(spark, model: PipelineModel, path: str) -> DataFrame:
         F.get(labels, F.col("prediction").cast("int")).alias("prediction"),
         F.col("impurity").alias("impurity"),
         F.when(~is_leaf, F.col("gain")).alias("gain"),
-        F.col("rawCount").cast("long").alias("instances"),
+        F.aggregate("impurityStats", F.lit(0.0), lambda a, b: a + b).cast("long").alias("instances"),
     )
 
 

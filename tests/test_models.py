@@ -1,4 +1,5 @@
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from paceline.plans import models, models_sql
@@ -73,6 +74,20 @@ def test_trees_beat_the_majority_class(spark, sf001):
     assert abs(r["test_rows"] / t.count() - 0.3) <= 0.03
 
 
+def test_counted_answers_give_the_tree_of_all_rows(spark, sf001, scratch):
+    t = read_table(spark, sf001, "survey_stat")
+    many = t.unionByName(t.withColumn("response_id", -F.col("response_id") - 1))
+    counted, combinations = models.counted_answers(many), t.select(*models.FEATURES, models.LABEL).distinct().count()
+    assert counted.agg(F.sum("weight")).first()[0] == many.count()
+    assert counted.count() == 2 * combinations < many.count()
+
+    model = models.tree_indexed(many, models.label_indexer(many))
+    rows = PipelineModel(model.stages[:-1]).transform(many.withColumn("weight", F.lit(1.0)))
+    plain = PipelineModel([*model.stages[:-1], models.tree().fit(rows)])
+    nodes = [models.tree_nodes(spark, m, f"{scratch}/{k}").orderBy("id").collect() for k, m in enumerate((model, plain))]
+    assert nodes[0] == nodes[1] and len(nodes[0]) > 3
+
+
 def test_tuned_tree_unseen_values_and_nodes(spark, sf001, scratch):
     t = read_table(spark, sf001, "survey_stat")
     report, model = models.tuned_report(t, depths=[2, 5], bins=[10, 20], parallelism=4)
