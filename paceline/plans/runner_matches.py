@@ -6,6 +6,10 @@ of the same town, country, gender and about the same birth year are only
 compared if they have such a group in common, at about the same place. Results
 are first reduced to one row for each name, with the years it ran in, so a
 frequent name isn't paired with itself.
+
+Every runner is sent to the place of each such group, so these rows are kept
+few and short: only the longer of two names looks for the other, places are
+numbers, and the results of the longer name are fetched once a match is found.
 """
 
 from __future__ import annotations
@@ -14,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.text import casefold, unicode_strip
+from paceline.session import materialize
 
 ERRORS = 2
 GROUPS = ERRORS + 1
+#: Birth years that meet at one place.
+SPAN = 5
 
 
 def _cut(length: Column, group: int) -> tuple[Column, Column]:
@@ -35,13 +42,13 @@ def stored_groups(name: Column) -> Column:
 
 
 def searched_groups(name: Column) -> Column:
-    """The letter groups that a similar name can have in common with ``name``.
+    """The letter groups that a similar name, no longer than ``name``, can have in common with it.
 
     For each length that the other name may have, a group is looked for only
     as far from its place as the errors before and after it can move it.
     """
     length, found = F.length(name), []
-    for longer in range(-ERRORS, ERRORS + 1):
+    for longer in range(ERRORS + 1):
         other = length - longer
         for k in range(GROUPS):
             begin, size = _cut(other, k)
@@ -52,12 +59,60 @@ def searched_groups(name: Column) -> Column:
     return F.array_compact(F.array(*found))
 
 
+def _places(groups: Column, *births: Column) -> Column:
+    """A number for each letter group in a town and a span of birth years, for the spans that hold ``births``."""
+    spans = F.array_distinct(F.array(*[F.floor(b / SPAN) for b in births]))
+    return F.array_distinct(F.flatten(F.transform(spans, lambda s: F.transform(groups, lambda g: F.xxhash64("gender", "country", "city", s, g)))))
+
+
 def _best_before(year: Column, held: Column, errors: Column) -> Column:
     """Of ``held`` results (``year``, ``bib``), the latest before ``year``, as a struct whose smallest is the best match."""
     earlier = F.filter(held, lambda h: h["year"] < year)
     return F.array_min(F.transform(earlier, lambda h: F.struct((-h["year"]).alias("ago"), errors.alias("errors"), h["bib"].alias("bib"))))
 
 
+def _same_names(results: DataFrame) -> DataFrame:
+    """The best earlier result under the same name, for each name, birth year and ``year``."""
+    name = ["gender", "country", "name"]
+    # One result for each birth year and year is enough, so a frequent name's list stays short.
+    years = results.dropna(subset=[*name, "born"]).groupBy(*name, "born", "year").agg(F.min("bib").alias("bib"))
+    names = years.groupBy(*name).agg(F.collect_list(F.struct("born", "year", "bib")).alias("held"))
+
+    def match(own: Column) -> Column:
+        near = F.filter("held", lambda h: F.abs(h["born"] - own["born"]) <= 1)
+        return F.struct(own["born"].alias("born"), own["year"].alias("year"), _best_before(own["year"], near, F.lit(0)).alias("exact"))
+
+    return names.select(*name, F.inline(F.transform("held", match))).where("exact is not null")
+
+
+def _misspelt_names(results: DataFrame) -> DataFrame:
+    """The best earlier result under a similar name of the same town, for each runner and ``year``."""
+    town = ["gender", "country", "city"]
+    runner = [*town, "born", "name"]
+    known = results.dropna(subset=runner)
+    years = known.groupBy(*runner, "year").agg(F.min("bib").alias("bib"))
+    runners = years.groupBy(*runner).agg(F.collect_list(F.struct("year", "bib")).alias("held"))
+
+    born, name = F.col("born"), F.col("name")
+    longer = known.select(*runner).distinct().select(
+        name.alias("long_name"), born.alias("long_born"), F.explode(_places(searched_groups(name), born)).alias("place")
+    )
+    shorter = runners.select(*runner, "held", F.explode(_places(stored_groups(name), born - 1, born + 1)).alias("place"))
+    errors = F.levenshtein("long_name", "name", ERRORS)
+    similar = longer.join(shorter, "place").where((F.abs(F.col("long_born") - born) <= 1) & (F.col("long_name") != name) & (errors >= 0))
+    similar = similar.select(*runner, "held", "long_name", "long_born", errors.alias("errors"))
+    # Towns are compared here, as two places could have the same number.
+    others = runners.select(*town, born.alias("long_born"), name.alias("long_name"), F.col("held").alias("long_held"))
+    pairs = similar.join(others, [*town, "long_born", "long_name"])
+
+    def side(born: str, name: str, held: str, other: str) -> Column:
+        return F.struct(F.col(born).alias("born"), F.col(name).alias("name"), F.col(held).alias("held"), F.col(other).alias("other"))
+
+    sides = F.array(side("born", "name", "held", "long_held"), side("long_born", "long_name", "long_held", "held"))
+    per_year = pairs.select(*town, "errors", F.inline(sides)).select(*runner, "errors", "other", F.explode("held.year").alias("year"))
+    return per_year.groupBy(*runner, "year").agg(F.min(_best_before(F.col("year"), F.col("other"), F.col("errors"))).alias("misspelt"))
+
+
 def runner_previous_result(r: DataFrame) -> DataFrame:
     """Each result's most recent earlier result of the same runner.
 
@@ -70,33 +125,9 @@ def runner_previous_result(r: DataFrame) -> DataFrame:
     case and outer blanks. A missing value matches nothing.
     """
     name = F.concat(casefold(unicode_strip("fname")), F.lit(" "), casefold(unicode_strip("lname")))
-    results = r.select("year", "bib", "gender", "country", (F.col("year") - F.col("age")).alias("born"), name.alias("name"), casefold(unicode_strip("city")).alias("city")).distinct()
-
-    def by_runner(*keys: str) -> DataFrame:
-        """One row for each runner that ``keys`` tell apart, with the smallest bib of every year."""
-        years = results.dropna(subset=list(keys)).groupBy(*keys, "year").agg(F.min("bib").alias("bib"))
-        return years.groupBy(*keys).agg(F.collect_list(F.struct("year", "bib")).alias("held"))
-
-    near = F.explode(F.array(*[F.col("born") + k for k in (-1, 0, 1)]))
-
-    def best(pairs: DataFrame, keys: list[str], errors: Column, column: str) -> DataFrame:
-        per_year = pairs.select(*keys, errors.alias("errors"), "other", F.explode("held.year").alias("year"))
-        match = _best_before(F.col("year"), F.col("other"), F.col("errors"))
-        return per_year.groupBy(*keys, "year").agg(F.min(match).alias(column))
-
-    same = ["gender", "country", "name", "born"]
-    runners = by_runner(*same)
-    others = runners.select("gender", "country", "name", near.alias("born"), F.col("held").alias("other"))
-    exact = best(runners.join(others, same), same, F.lit(0), "exact")
-
-    town = ["gender", "country", "city", "born"]
-    runners = by_runner(*town, "name")
-    asked = runners.select(*town, "name", "held", F.explode(searched_groups(F.col("name"))).alias("group"))
-    others = runners.select("gender", "country", "city", near.alias("born"), F.col("name").alias("other_name"), F.col("held").alias("other"), F.explode(stored_groups(F.col("name"))).alias("group"))
-    errors = F.levenshtein("name", "other_name", ERRORS)
-    similar = asked.join(others, [*town, "group"]).where((F.col("name") != F.col("other_name")) & (errors >= 0))
-    misspelt = best(similar, [*town, "name"], errors, "misspelt")
-
-    found = results.join(exact, [*same, "year"], "left").join(misspelt, [*town, "name", "year"], "left")
+    results = r.select("year", "bib", "gender", "country", (F.col("year") - F.col("age")).alias("born"), name.alias("name"), casefold(unicode_strip("city")).alias("city"))
+    results = materialize(results.distinct())
+    found = results.join(_same_names(results), ["gender", "country", "name", "born", "year"], "left")
+    found = found.join(_misspelt_names(results), ["gender", "country", "city", "born", "name", "year"], "left")
     match = F.least("exact", "misspelt")
     return found.select("year", "bib", (-match["ago"]).cast("int").alias("previous_year"), match["bib"].alias("previous_bib"), match["errors"].cast("int").alias("errors"))
